@@ -248,3 +248,37 @@ def load_incremental(
     newest = newest_loaded(spark, target_path, schema, spec.version_col)
     begin = newest if newest is not None else start
     return load_subject(spark, feed, target_path, spec, begin, now - delay, loaded_at)
+
+
+def route(df: DataFrame, steps: list[tuple[list | None, Callable[[DataFrame], DataFrame]]], col: str = "site_id") -> DataFrame:
+    """P14: bind transforms to site lists and union the results by name.
+
+    ``None`` as a site list means every site.  A site may be in several lists
+    and then goes through each of their transforms.
+    """
+    out = None
+    for sites, step in steps:
+        part = df if sites is None else df.where(F.col(col).isin(*sites))
+        part = step(part)
+        out = part if out is None else out.unionByName(part, allowMissingColumns=True)
+    return out
+
+
+def load_routed(
+    spark: SparkSession,
+    feed: DataFrame,
+    target_path: str,
+    spec: SubjectSpec,
+    steps: list[tuple[list | None, Callable[[DataFrame], DataFrame]]],
+    start: dt.datetime | str | None,
+    end: dt.datetime | str | None,
+    loaded_at: Column,
+) -> DataFrame:
+    """D1 with several loaders: each loader's transform runs on its sites, then one upsert."""
+    rows = in_window(
+        feed, spec.version_col, ts_lit(start) if start is not None else None, ts_lit(end) if end is not None else None
+    )
+    routed = route(trim_stage(rows), steps)
+    batch = prepare(routed, spec, None, None, loaded_at)
+    schema = central_schema(spec, feed.schema)
+    return upsert_table(spark, target_path, schema, batch, list(spec.key), list(spec.partition_by))

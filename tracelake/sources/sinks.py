@@ -136,6 +136,7 @@ def recluster(
     partition_by: list[str],
     order_by: list[str],
     target_file_bytes: int = 512 * 1024 * 1024,
+    transform=None,
 ) -> DataFrame:
     """Rewrite a table into fewer, larger files ordered by its filter columns (S11).
 
@@ -145,6 +146,8 @@ def recluster(
     table's size, so large partitions still get several files of bounded size.
     """
     table = read_path(spark, path, schema)
+    if transform is not None:
+        table = transform(table)
     size = _folder_bytes(spark, path)
     ranges = max(1, math.ceil(size / target_file_bytes))
     ordered = table.repartitionByRange(ranges, *partition_by, *order_by).sortWithinPartitions(

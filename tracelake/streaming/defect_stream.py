@@ -1,0 +1,79 @@
+"""The recurring defect load as a restartable Structured Streaming job (T3).
+
+The feed folder is read as a file stream with the declared schema (nothing is
+inferred).  Each micro-batch drops rows without a version time, trims the
+stage, keeps the newest version per business key and upserts into the
+central table, replacing a stored row only when the incoming version is not
+older; so batches may arrive in any order and a replayed batch changes
+nothing.  The merged partitions of each batch are written under its batch id
+and then swapped into the central table.  The stream's checkpoint replaces the
+job-control tables: a restart resumes after the last committed batch.
+"""
+
+from __future__ import annotations
+
+import datetime as dt
+
+from pyspark.sql import DataFrame, SparkSession
+
+from tracelake.plans import loads as L
+from tracelake.plans import schemas
+from tracelake.session import ts_lit
+from tracelake.sources import sinks
+from tracelake.sources.tables import read_path
+from tracelake.streaming.batches import batch_path, stream_path
+
+
+def defect_batch_step(spark: SparkSession, table: str, batches: str, now: dt.datetime):
+    """The foreachBatch function: dedup one micro-batch and upsert it into ``table``."""
+    spec = L.SUBJECTS["defect"]
+    feed_schema = schemas.schema("defect_feed")
+    schema = L.central_schema(spec, feed_schema)
+    partition_by = list(spec.partition_by)
+    run = ts_lit(now)
+
+    def step(batch: DataFrame, batch_id: int) -> None:
+        rows = L.prepare(batch, spec, None, None, run)
+        if not sinks.exists(spark, table):
+            sinks.create_like(spark, schema, table, partition_by)
+        target = read_path(spark, table, schema)
+        rows = rows.select(*schema.fieldNames())
+        old = L.touched(target, rows, partition_by)
+        policy = L.not_older(spec.version_col, schema.fieldNames())
+        merged = L.M.upsert(old, rows, list(spec.key), update=policy, null_safe=True).drop(L.M.ORIGIN)
+        out = batch_path(batches, batch_id)
+        sinks.overwrite(merged, out, partition_by)
+        settled = read_path(spark, out, schema)
+        (
+            settled.write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic")
+            .partitionBy(*partition_by)
+            .parquet(table)
+        )
+
+    return step
+
+
+def stream_defect_load(
+    spark: SparkSession,
+    feed_path: str,
+    table: str,
+    batches: str,
+    checkpoint: str,
+    now: dt.datetime,
+    max_files_per_trigger: int | None = None,
+) -> DataFrame:
+    """Run the defect stream until no input remains, then return the central table."""
+    reader = spark.readStream.schema(schemas.schema("defect_feed"))
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    stream = reader.parquet(stream_path(feed_path))
+    query = (
+        stream.writeStream.foreachBatch(defect_batch_step(spark, table, batches, now))
+        .option("checkpointLocation", checkpoint)
+        .trigger(availableNow=True)
+        .start()
+    )
+    query.awaitTermination()
+    spec = L.SUBJECTS["defect"]
+    return read_path(spark, table, L.central_schema(spec, schemas.schema("defect_feed")))
