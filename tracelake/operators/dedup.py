@@ -3,9 +3,10 @@
 Site feeds send several versions of a business key; the newest one by a
 version time wins, and a full tiebreak (all columns compared as text in table
 order, NULL lowest) makes the pick deterministic, so reruns and retried tasks
-choose the same row.  ``row_number() == 1`` lets Spark plan a partial
-``WindowGroupLimit`` before the shuffle, which keeps one candidate per key and
-map task: a key with millions of versions still ships only a handful of rows.
+choose the same row.  Ranking by version first lets Spark plan a partial
+``WindowGroupLimit`` before the shuffle, which keeps only the newest
+candidates per key and map task: a key with millions of versions still ships
+only a handful of rows, and only those are compared as text.
 """
 
 from __future__ import annotations
@@ -22,8 +23,13 @@ def newest_per_key(df: DataFrame, key: list[str], order_col: str) -> DataFrame:
     NULL key parts group together.  Rows with a NULL ``order_col`` rank last;
     callers that must drop them filter first.
     """
-    w = Window.partitionBy(*key).orderBy(F.col(order_col).desc_nulls_last(), *text_order_desc(df.columns))
-    return df.withColumn("_version_rank", F.row_number().over(w)).where("_version_rank = 1").drop("_version_rank")
+    # Step one ranks by version only: cheap sort keys, and a partial group limit before the shuffle.
+    by_version = Window.partitionBy(*key).orderBy(F.col(order_col).desc_nulls_last())
+    newest = df.withColumn("_version_rank", F.rank().over(by_version)).where("_version_rank = 1").drop("_version_rank")
+    # Step two breaks the remaining ties by the row as text; it reuses the key partitioning
+    # (no second shuffle) and casts only the few surviving rows to text.
+    by_text = Window.partitionBy(*key).orderBy(*text_order_desc(df.columns))
+    return newest.withColumn("_text_rank", F.row_number().over(by_text)).where("_text_rank = 1").drop("_text_rank")
 
 
 def latest_batch(df: DataFrame, key: list[str], order_col: str) -> DataFrame:

@@ -245,8 +245,10 @@ def incoming(
         rows = newest_rows(df)
         if stamp_times:
             rows = restamp_remapped(stamp(rows, stage, now), stage, now)
-        frames[stage] = conform(rows, MASTER_SCHEMA)
-    return consolidate(frames, MASTER_NAMES).drop("stages")
+        frames[stage] = rows
+    # Each stage brings only its own columns; the master's other columns are added once, at the end.
+    names = [c for c in MASTER_NAMES if any(c in f.columns for f in frames.values())]
+    return conform(consolidate(frames, names).drop("stages"), MASTER_SCHEMA)
 
 
 def merge_all(master: DataFrame, stage_tables: dict[str, DataFrame], now: Column) -> DataFrame:
