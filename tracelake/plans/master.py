@@ -15,7 +15,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tracelake.functions.text import text_order_desc
@@ -303,10 +303,11 @@ def route_rows(stage_tables: dict[str, DataFrame]) -> DataFrame:
     frames = {}
     for stage, df in stage_tables.items():
         fab = f"{stage.lower()}_fab_code"
-        live = df.where(F.col("event_dtm").isNotNull()).select(KEY, "event_dtm", fab, "create_dtm")
-        from pyspark.sql import Window
-
-        w = Window.partitionBy(KEY).orderBy(F.col("event_dtm").desc(), F.col(fab).desc_nulls_last())
+        live = df.where(F.col("event_dtm").isNotNull())
+        # Newest event first, then the greatest fab code; remaining ties go to the greatest row as text.
+        w = Window.partitionBy(KEY).orderBy(
+            F.col("event_dtm").desc(), F.col(fab).desc_nulls_last(), *text_order_desc(df.columns)
+        )
         frames[stage] = (
             live.withColumn("_r", F.row_number().over(w)).where("_r = 1").select(KEY, fab, "create_dtm")
         )
