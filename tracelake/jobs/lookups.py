@@ -166,14 +166,25 @@ def late_rows_by_site(spark: SparkSession, folder: str, late_after_hours: int =
     )
 
 
-def approx_chips_per_site_day(spark: SparkSession, folder: str, rsd: float = 0.01) -> DataFrame:
-    """Approximate distinct panels per site and day (HyperLogLog++, mergeable partial sketches)."""
-    df = read_table(spark, folder, "defect_feed").where(F.col(KEY).isNotNull() & F.col("test_time").isNotNull())
-    return df.groupBy("site_id", F.to_date("test_time").alias("day")).agg(
-        F.approx_count_distinct(KEY, rsd).cast("double").alias("approx_chips")
+def chip_sketches(df: DataFrame, lg_k: int = 14) -> DataFrame:
+    """One mergeable HLL sketch of chip keys per site and day.
+
+    DataSketches HLL keeps small groups in list/set mode (practically exact)
+    and large groups near 0.8% relative error at lg_k 14.  Sketches merge with
+    ``hll_union_agg``, so a dashboard can store them per day and roll up.
+    """
+    live = df.where(F.col(KEY).isNotNull() & F.col("test_time").isNotNull())
+    return live.groupBy("site_id", F.to_date("test_time").alias("day")).agg(
+        F.hll_sketch_agg(F.col(KEY).cast("string"), lg_k).alias("chip_sketch")
     )
 
 
+def approx_chips_per_site_day(spark: SparkSession, folder: str, lg_k: int = 14) -> DataFrame:
+    """Approximate distinct panels per site and day, from mergeable sketches built map-side."""
+    sketches = chip_sketches(read_table(spark, folder, "defect_feed"), lg_k)
+    return sketches.select("site_id", "day", F.hll_sketch_estimate("chip_sketch").cast("double").alias("approx_chips"))
+
+
 def fact_orphans(spark: SparkSession, folder: str) -> DataFrame:
     """Per subject: fact rows whose chip key is NULL or unknown to the master and every stage table."""
     known = read_table(spark, folder, "panel_master").select(KEY)
