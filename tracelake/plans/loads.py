@@ -29,7 +29,7 @@ from tracelake.functions.text import trim_stage
 from tracelake.operators import merge as M
 from tracelake.operators.dedup import newest_per_key
 from tracelake.plans import schemas
-from tracelake.session import ts_lit
+from tracelake.session import delete_own, new_location, ts_lit
 from tracelake.sources import sinks
 from tracelake.sources.tables import read_path
 
@@ -153,19 +153,36 @@ def upsert_table(
     key: list[str],
     partition_by: list[str],
     update: dict[str, M.Policy] | None = None,
+    merged_path: str | None = None,
 ) -> DataFrame:
     """Upsert ``batch`` into the partitioned table at ``path`` and return the table read back.
 
     A matched key takes every column from the incoming row (unless ``update``
     says otherwise); stored rows of untouched keys and partitions stay.
+
+    The batch is computed once: it is staged partitioned like the target, so
+    listing its partitions is cheap and the merge reads the staged copy.  The
+    merged partitions are written to ``merged_path`` (a fresh folder when not
+    given) and swapped into the target with a dynamic partition overwrite.
     """
     if not sinks.exists(spark, path):
         sinks.create_like(spark, schema, path, partition_by)
     target = read_path(spark, path, schema)
-    batch = batch.select(*schema.fieldNames())
-    old = touched(target, batch, partition_by)
-    merged = M.upsert(old, batch, key, update=update, null_safe=True).drop(M.ORIGIN)
-    sinks.rewrite(spark, merged, path, partition_by, dynamic=True)
+    staged_batch, batch_loc = sinks.staged(spark, batch.select(*schema.fieldNames()), "batch", partition_by)
+    old = touched(target, staged_batch, partition_by)
+    merged = M.upsert(old, staged_batch, key, update=update, null_safe=True).drop(M.ORIGIN)
+    out = merged_path or new_location(spark, "merged")
+    sinks.overwrite(merged, out, partition_by)
+    (
+        read_path(spark, out, schema)
+        .write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy(*partition_by)
+        .parquet(path)
+    )
+    delete_own(spark, batch_loc)
+    if merged_path is None:
+        delete_own(spark, out)
     return read_path(spark, path, schema)
 
 

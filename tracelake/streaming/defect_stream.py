@@ -19,7 +19,6 @@ from pyspark.sql import DataFrame, SparkSession
 from tracelake.plans import loads as L
 from tracelake.plans import schemas
 from tracelake.session import ts_lit
-from tracelake.sources import sinks
 from tracelake.sources.tables import read_path
 from tracelake.streaming.batches import batch_path, stream_path
 
@@ -34,21 +33,9 @@ def defect_batch_step(spark: SparkSession, table: str, batches: str, now: dt.dat
 
     def step(batch: DataFrame, batch_id: int) -> None:
         rows = L.prepare(batch, spec, None, None, run)
-        if not sinks.exists(spark, table):
-            sinks.create_like(spark, schema, table, partition_by)
-        target = read_path(spark, table, schema)
-        rows = rows.select(*schema.fieldNames())
-        old = L.touched(target, rows, partition_by)
         policy = L.not_older(spec.version_col, schema.fieldNames())
-        merged = L.M.upsert(old, rows, list(spec.key), update=policy, null_safe=True).drop(L.M.ORIGIN)
-        out = batch_path(batches, batch_id)
-        sinks.overwrite(merged, out, partition_by)
-        settled = read_path(spark, out, schema)
-        (
-            settled.write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy(*partition_by)
-            .parquet(table)
+        L.upsert_table(
+            spark, table, schema, rows, list(spec.key), partition_by, policy, merged_path=batch_path(batches, batch_id)
         )
 
     return step
