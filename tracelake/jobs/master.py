@@ -26,10 +26,15 @@ def stage_tables(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
     return {stage: read_table(spark, folder, name) for stage, name in schemas.STAGE_TABLES.items()}
 
 
-def _write_master(spark: SparkSession, merged: DataFrame, name: str) -> DataFrame:
-    """Stage the merge result (lineage cut), write the master from it, return the result."""
+# Buckets of the stored master; the chip key hashes into them, so the next merge
+# joins without shuffling the stored side.  Size it so one bucket is a few hundred MB.
+MASTER_BUCKETS = 64
+
+
+def _write_master(spark: SparkSession, merged: DataFrame, name: str, buckets: int = MASTER_BUCKETS) -> DataFrame:
+    """Stage the merge result (lineage cut), write the master bucketed by chip key, return the result."""
     result, _ = sinks.staged(spark, merged, f"{name}-merge")
-    sinks.overwrite(result.drop(ORIGIN), new_location(spark, name))
+    sinks.save_bucketed(spark, result.drop(ORIGIN), new_location(spark, name), KEY, buckets)
     return result
 
 

@@ -166,3 +166,24 @@ def _folder_bytes(spark: SparkSession, path: str) -> int:
 
 def exists(spark: SparkSession, path: str) -> bool:
     return path_exists(spark, path)
+
+
+def save_bucketed(
+    spark: SparkSession, df: DataFrame, path: str, key: str, buckets: int, name: str | None = None
+) -> DataFrame:
+    """Write ``df`` bucketed and sorted by ``key`` as an external catalog table at ``path``.
+
+    Joins on ``key`` with a table stored this way need no shuffle of the
+    stored side: the other side is hashed into the same buckets.  Returns the
+    table as read through the catalog (which carries the bucket spec).
+    """
+    table = name or "tl_" + path.rstrip("/").rsplit("/", 1)[-1].replace("-", "_")
+    (
+        df.write.mode("overwrite")
+        .bucketBy(buckets, key)
+        .sortBy(key)
+        .option("path", path)
+        .format("parquet")
+        .saveAsTable(table)
+    )
+    return spark.table(table)
