@@ -97,9 +97,7 @@ def audit_defect_vs_legacy(spark: SparkSession, folder: str) -> DataFrame:
 
 def mismatch_counts_defect(spark: SparkSession, folder: str) -> DataFrame:
     """Failing legacy/central defect pairs per fab, site and stage."""
-    return _failing_pairs(spark, folder).groupBy("fab_code", "site_id", "process_stage").agg(
-        F.count(F.lit(1)).alias("n")
-    )
+    return R.mismatch_counts(_failing_pairs(spark, folder), ["fab_code", "site_id", "process_stage"])
 
 
 def drill_down_mismatches(spark: SparkSession, folder: str, n: int = 5) -> DataFrame:
@@ -184,19 +182,15 @@ def pair_legacy_sentinel(spark: SparkSession, folder: str) -> DataFrame:
     new = load_central(spark, folder, "defect")
     legacy = trim_stage(read_table(spark, folder, "defect_legacy"))
     plain = ["fab_code", "process_stage", "tft_chip_id_rrn", "test_type", "test_time", "test_signal_no", "test_gate_no"]
-    sentinel = ["defect_code", "test_position"]
-    lg = legacy.select(*[F.col(c).alias(f"l_{c}") for c in plain + sentinel], F.col("grade").alias("legacy_grade"), F.lit(True).alias("_matched"))
-    cond = [F.col(c) == F.col(f"l_{c}") for c in plain]
-    cond += [(F.col(c) == F.col(f"l_{c}")) | ((F.col(f"l_{c}") == "-") & F.col(c).isNull()) for c in sentinel]
-    joined = new.join(lg, [c for c in cond], "left")
-    return joined.select(
+    paired = R.pair_with_sentinel(new, legacy, plain, ["defect_code", "test_position"], {"grade": "legacy_grade"})
+    return paired.select(
         *plain[:5],
         "defect_code",
         *plain[5:],
         "test_position",
         F.col("grade").alias("new_grade"),
         "legacy_grade",
-        F.coalesce("_matched", F.lit(False)).alias("matched"),
+        "matched",
     )
 
 

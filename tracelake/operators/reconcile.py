@@ -194,3 +194,39 @@ def profile_mismatches(
     return paired.withColumn("_p", F.explode(F.array(*entries))).where("_p.mismatch").withColumn(
         "profile", F.col("_p.profile")
     ).drop("_p")
+
+
+def pair_with_sentinel(
+    new: DataFrame,
+    legacy: DataFrame,
+    key: list[str],
+    sentinel_cols: list[str],
+    legacy_cols: dict[str, str],
+    sentinel: str = "-",
+) -> DataFrame:
+    """J7: left join driven by ``new``; in ``sentinel_cols`` a legacy sentinel also matches a new NULL.
+
+    The match is one-directional: a legacy NULL never matches and a new
+    sentinel matches only a legacy sentinel.  ``key`` parts stay equi-join
+    keys (NULL never matches) and the sentinel parts are a residual
+    condition, so the join remains a hash or sort-merge join.  ``legacy_cols``
+    maps legacy columns to output names; ``matched`` marks a paired row.
+    """
+    lg = legacy.select(
+        *[F.col(c).alias(f"_l_{c}") for c in key + sentinel_cols],
+        *[F.col(c).alias(alias) for c, alias in legacy_cols.items()],
+        F.lit(True).alias("_l_matched"),
+    )
+    cond = [F.col(c) == F.col(f"_l_{c}") for c in key]
+    cond += [
+        (F.col(c) == F.col(f"_l_{c}")) | ((F.col(f"_l_{c}") == sentinel) & F.col(c).isNull()) for c in sentinel_cols
+    ]
+    joined = new.join(lg, functools.reduce(lambda a, b: a & b, cond), "left")
+    return joined.withColumn("matched", F.coalesce("_l_matched", F.lit(False))).drop(
+        *[f"_l_{c}" for c in key + sentinel_cols], "_l_matched"
+    )
+
+
+def mismatch_counts(failing: DataFrame, by: list[str]) -> DataFrame:
+    """A4: failing rows per group (fab, site, stage, ...); groups without failures do not appear."""
+    return failing.groupBy(*by).agg(F.count(F.lit(1)).alias("n"))

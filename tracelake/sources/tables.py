@@ -11,6 +11,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tracelake.operators.sets import union_widen
 from tracelake.plans import schemas
 
 
@@ -68,7 +69,40 @@ def scan_available(
         report.append((name, "read"))
     if not frames:
         return None, report
-    out = frames[0]
-    for df in frames[1:]:
-        out = out.unionByName(df, allowMissingColumns=True)
-    return out, report
+    return union_widen(frames), report
+
+
+def scan_sites(
+    sources: dict[str, tuple[DataFrame, object]],
+    stages: tuple[str, ...],
+    start,
+    end,
+    key: list[str],
+    order_col: str = "update_dtm",
+    fab_col: str = "fab_code",
+    time_col: str = "update_dtm",
+) -> DataFrame:
+    """S2: per site keep its own fab code, the stages and ``[start, end)``, then the newest row per key.
+
+    ``sources`` maps a site name to (its rows, its fab code).  Sites hold
+    disjoint fab codes, so the union needs no de-duplication; one window over
+    the union picks the newest version per key.  Stages are trimmed first, so
+    stored padding never hides a row from the stage filter.
+    """
+    from tracelake.operators.dedup import newest_per_key
+    from tracelake.session import ts_lit
+
+    parts = []
+    for _, (df, fab) in sources.items():
+        rows = df.withColumn("process_stage", F.trim(F.col("process_stage")))
+        rows = rows.where(
+            (F.col(fab_col) == F.lit(fab))
+            & F.col("process_stage").isin(*stages)
+            & (F.col(time_col) >= ts_lit(start))
+            & (F.col(time_col) < ts_lit(end))
+        )
+        parts.append(rows)
+    union = parts[0]
+    for p in parts[1:]:
+        union = union.unionByName(p)
+    return newest_per_key(union, key, order_col)
