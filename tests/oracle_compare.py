@@ -1,4 +1,4 @@
-"""Compare a job's result with its DuckDB reference SQL as multisets of rows."""
+"""Compare a job's result with its DuckDB DuckDB SQL as multisets of rows."""
 
 from __future__ import annotations
 

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tracelake.functions import ids
 from tracelake.jobs import identifiers as J
 
-# Hand-worked vectors: lot, chip, wrapped key, unified ID.
+# Hand-worked vectors (lots and chips made up for the test): lot, chip, wrapped key, unified ID.
 VECTORS = [
     ("AB1234", "C2D3E4F", "1046736404143935", "AB1C2D3E4FZZ"),
     ("AB12H4", "C2D3E4F", "1046736404143935", "AB2C2D3E4FZZ"),
@@ -159,7 +159,7 @@ def test_relabel(spark):
     assert [r[0] for r in df.select(ids.relabel(F.col("l"))).collect()] == ["09H", "1", None, "0"]
 
 
-# Sheet expansion: one invented site per class of rules (lot AB1234).
+# Sheet expansion: one site per class of rules; sites, lot and sheets are made up for the test.
 SHEETS = [
     ("SITE_A", [1, 5], "ABCDEFGHJ-K12", "01", ["ABCDEFGHJAK1201"], [1]),
     ("SITE_B", [1, 4], "ABCDEFG", "A-01", ["ABCDEFA", "AB1ABCDEF01"], [1, 2]),

@@ -1,4 +1,4 @@
-"""Subject loads: reference SQL, idempotence, incremental convergence and key uniqueness."""
+"""Subject loads: DuckDB SQL, idempotence, incremental convergence and key uniqueness."""
 
 from importlib import resources
 
@@ -26,7 +26,7 @@ def load_sql(name):
 
 @pytest.mark.parametrize("folder", ["sf0.001", "odd"])
 @pytest.mark.parametrize("name", sorted(LOADS))
-def test_load_matches_reference_sql(spark, data_root, folder, name):
+def test_load_matches_duckdb_sql(spark, data_root, folder, name):
     path = f"{data_root}/{folder}"
     out = LOADS[name](spark, path)
     assert out.select("loaded_at").distinct().count() == 1

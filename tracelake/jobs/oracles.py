@@ -1,4 +1,4 @@
-"""Reference SQL for DuckDB, one ``.sql`` file per job beside the job modules.
+"""DuckDB SQL, one ``.sql`` file per job beside the job modules.
 
 Each file states, over the input tables registered as views under their own
 names, what a job returns.  Jobs whose output holds a run time (such as

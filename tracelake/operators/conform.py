@@ -1,4 +1,4 @@
-"""Shaping batches to a table's schema (P1, P2)."""
+"""Shaping batches to a table's schema."""
 
 from __future__ import annotations
 
@@ -36,7 +36,7 @@ def project(
     renames: dict[str, str] | None = None,
     first: list[str] | None = None,
 ) -> DataFrame:
-    """Rename columns and move the given (key) columns to the front (P1)."""
+    """Rename columns and move the given (key) columns to the front."""
     if renames:
         df = df.withColumnsRenamed(renames)
     first = first or []

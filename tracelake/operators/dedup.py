@@ -1,4 +1,4 @@
-"""Newest version per key (W1 and W2).
+"""Newest version per key.
 
 Site feeds send several versions of a business key; the newest one by a
 version time wins, and a full tiebreak (all columns compared as text in table
@@ -33,7 +33,7 @@ def newest_per_key(df: DataFrame, key: list[str], order_col: str) -> DataFrame:
 
 
 def latest_batch(df: DataFrame, key: list[str], order_col: str) -> DataFrame:
-    """All distinct rows at each key's newest ``order_col``; NULL times are dropped (W2)."""
+    """All distinct rows at each key's newest ``order_col``; NULL times are dropped."""
     live = df.where(F.col(order_col).isNotNull())
     w = Window.partitionBy(*key).orderBy(F.col(order_col).desc())
     return live.withColumn("_batch_rank", F.rank().over(w)).where("_batch_rank = 1").drop("_batch_rank").distinct()

@@ -1,4 +1,4 @@
-"""Row filters and key fills (P3 to P9)."""
+"""Row filters and key fills."""
 
 from __future__ import annotations
 
@@ -18,19 +18,19 @@ STAGE_GROUPS = {
 
 
 def in_window(df: DataFrame, col: str, start, end, closed: bool = False) -> DataFrame:
-    """P3: ``col`` in ``[start, end)``, or ``[start, end]`` when ``closed``; NULL never qualifies."""
+    """Rows with ``col`` in ``[start, end)``, or ``[start, end]`` when ``closed``; NULL never qualifies."""
     upper = F.col(col) <= ts_lit(end) if closed else F.col(col) < ts_lit(end)
     return df.where((F.col(col) >= ts_lit(start)) & upper)
 
 
 def loaded_by(df: DataFrame, col: str, cutoff, inclusive: bool = True) -> DataFrame:
-    """P4: hide rows loaded after the cutoff (``<=`` when inclusive, else ``<``)."""
+    """Hide rows loaded after the cutoff (``<=`` when inclusive, else ``<``)."""
     c = F.col(col)
     return df.where(c <= ts_lit(cutoff) if inclusive else c < ts_lit(cutoff))
 
 
 def in_stages(df: DataFrame, group: str, col: str = "process_stage") -> DataFrame:
-    """P5: the trimmed stage is in a group (CELL means BEOL, FEOL or CELL)."""
+    """The trimmed stage is in a group (CELL means BEOL, FEOL or CELL)."""
     return df.where(F.trim(F.col(col)).isin(*STAGE_GROUPS[group]))
 
 
@@ -41,7 +41,7 @@ def in_sites(
     not_null: list[str] | tuple = (),
     col: str = "fab_code",
 ) -> DataFrame:
-    """P6: fab allow and deny lists plus required columns; a NULL fab fails both lists."""
+    """Fab allow and deny lists plus required columns; a NULL fab fails both lists."""
     cond: Column = F.lit(True)
     if include is not None:
         cond = cond & F.coalesce(F.col(col).isin(*include), F.lit(False))
@@ -53,10 +53,10 @@ def in_sites(
 
 
 def lookup(df: DataFrame, keys: DataFrame, on: list[str]) -> DataFrame:
-    """P8: rows whose key is among ``keys`` (a semi join, so rows are never multiplied)."""
+    """Rows whose key is among ``keys`` (a semi join, so rows are never multiplied)."""
     return df.join(keys.select(*on).where(F.col(on[0]).isNotNull()), on, "left_semi")
 
 
 def fill_keys(df: DataFrame, cols: list[str], sentinel: str = "-") -> DataFrame:
-    """P9: a NULL string key part becomes the sentinel; '' and white space stay."""
+    """A NULL string key part becomes the sentinel; '' and white space stay."""
     return df.withColumns({c: F.coalesce(F.col(c), F.lit(sentinel)) for c in cols})

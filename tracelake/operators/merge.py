@@ -1,4 +1,4 @@
-"""Upsert and per-column merge policies (M1 to M9).
+"""Upsert and per-column merge policies.
 
 ``upsert`` is a full outer join of the stored table (t) and the incoming rows
 (s) with presence markers, followed by one ``select``: matched keys apply the
@@ -22,7 +22,7 @@ ORIGIN = "_origin"
 
 
 def take_source(col: str) -> Policy:
-    """M2: the incoming value, even when NULL."""
+    """The incoming value, even when NULL."""
     return lambda S, T: S(col)
 
 
@@ -32,17 +32,17 @@ def keep_target(col: str) -> Policy:
 
 
 def fill_once(col: str) -> Policy:
-    """M3: the incoming value only where nothing is stored."""
+    """The incoming value only where nothing is stored."""
     return lambda S, T: F.coalesce(T(col), S(col))
 
 
 def fill_placeholder(col: str, placeholder: str = "-") -> Policy:
-    """M4: the incoming value where the stored one is NULL or a placeholder."""
+    """The incoming value where the stored one is NULL or a placeholder."""
     return lambda S, T: F.when(T(col).isNull() | (T(col) == placeholder), S(col)).otherwise(T(col))
 
 
 def guard_null(col: str, ev: str = "event_dtm") -> Policy:
-    """M5: keep the stored value only if the incoming one is NULL and not older.
+    """Keep the stored value only if the incoming one is NULL and not older.
 
     An older event overwrites, even with NULL.
     """
@@ -50,7 +50,7 @@ def guard_null(col: str, ev: str = "event_dtm") -> Policy:
 
 
 def newest(col: str, ev: str = "event_dtm", strict: bool = False) -> Policy:
-    """M6: the incoming value if nothing is stored or its event is newer (or equal)."""
+    """The incoming value if nothing is stored or its event is newer (or equal)."""
 
     def pick(S: Accessor, T: Accessor) -> Column:
         newer = S(ev) > T(ev) if strict else S(ev) >= T(ev)
@@ -60,7 +60,7 @@ def newest(col: str, ev: str = "event_dtm", strict: bool = False) -> Policy:
 
 
 def own_clock(flag: str, dtm: str) -> dict[str, Policy]:
-    """M7: a flag and its own time move together when the incoming time is later."""
+    """A flag and its own time move together when the incoming time is later."""
 
     def moved(S: Accessor, T: Accessor) -> Column:
         return (S(dtm) > T(dtm)) | (S(dtm).isNotNull() & T(dtm).isNull())
@@ -72,12 +72,12 @@ def own_clock(flag: str, dtm: str) -> dict[str, Policy]:
 
 
 def carry_previous(col: str, other: str, ev: str = "event_dtm") -> Policy:
-    """M8: store the old ``t.other`` if it is set and the event is not older, else keep t."""
+    """Store the old ``t.other`` if it is set and the event is not older, else keep t."""
     return lambda S, T: F.when(T(other).isNotNull() & (S(ev) >= T(ev)), T(other)).otherwise(T(col))
 
 
 def grade_move(cell_grade: Column, module_grade: Column) -> Column:
-    """M9: DOWN from a Z/P cell grade to an N/V/U/S module grade, UP the reverse.
+    """DOWN from a Z/P cell grade to an N/V/U/S module grade, UP the reverse.
 
     First letters only, case-sensitive; NULL if either grade is NULL.  An
     empty grade is inside every class (``instr(x, '')`` is 1).
@@ -94,7 +94,7 @@ def grade_move(cell_grade: Column, module_grade: Column) -> Column:
 
 
 def grade_change(cell: str = "cell_final_grade", module: str = "module_final_grade") -> Policy:
-    """M9 as a policy: computed from the stored grades, so it lags one merge."""
+    """The grade move as a policy: computed from the stored grades, so it lags one merge."""
     return lambda S, T: grade_move(T(cell), T(module))
 
 
@@ -107,7 +107,7 @@ def upsert(
     null_safe: bool = True,
     default_update: str = "source",
 ) -> DataFrame:
-    """M1: merge ``source`` into ``target`` by ``key``; returns the merged table.
+    """Merge ``source`` into ``target`` by ``key``; returns the merged table.
 
     Matched keys apply ``update`` (columns it does not list take the incoming
     value when ``default_update='source'``, else keep the stored one). New keys

@@ -1,4 +1,4 @@
-"""Reconciling two versions of a table, row by row and column by column (R1 to R6).
+"""Reconciling two versions of a table, row by row and column by column.
 
 T is the expected side (the legacy or earlier copy), S the actual side.  A
 diff pairs the sides with one join driven by T, flags every compared column
@@ -28,7 +28,7 @@ OK, NG, NULL = "OK", "NG", "NULL"
 
 
 def normalize(df: DataFrame, as_text: list[str] | tuple = ()) -> DataFrame:
-    """P10: make two loads comparable.
+    """Make two loads comparable.
 
     Columns in ``as_text`` (keys) become strings first.  Strings: NULL becomes
     '' and every '-' is removed.  Floating numbers are rounded half away from
@@ -60,7 +60,7 @@ def is_text_like(dtype) -> bool:
 
 
 def verdict(t: Column, s: Column, dtype) -> Column:
-    """R1: 'OK', 'NG' or 'NULL' for one column of a pair (T expected, S actual).
+    """The 'OK', 'NG' or 'NULL' verdict of one column of a pair (T expected, S actual).
 
     Text-like columns: both NULL gives 'NULL', one NULL or different values
     'NG'.  Timestamps compare truncated to seconds.  Numbers: both NULL is
@@ -93,7 +93,7 @@ def pair(
     null_safe: bool = True,
     how: str = "left",
 ) -> DataFrame:
-    """J5/J6: join T and S on ``key``; columns come back as ``t__<name>`` and ``s__<name>``.
+    """Join T and S on ``key``; columns come back as ``t__<name>`` and ``s__<name>``.
 
     ``how='left'`` drives the pairing by T: unpaired T rows pair with NULLs
     and S-only rows are dropped.  ``s__present`` marks a paired row.
@@ -105,12 +105,12 @@ def pair(
 
 
 def flag_columns(paired: DataFrame, columns: list[str], types: dict) -> dict[str, Column]:
-    """R1 over a paired frame: the verdict column of each compared column."""
+    """Verdicts over a paired frame: the verdict column of each compared column."""
     return {c: verdict(F.col(f"t__{c}"), F.col(f"s__{c}"), types[c]) for c in columns}
 
 
 def failing_list(verdicts: dict[str, Column]) -> Column:
-    """A5: the compared columns whose verdict is 'NG', in declared order."""
+    """The compared columns whose verdict is 'NG', in declared order."""
     return F.array_compact(F.array(*[F.when(v == NG, F.lit(c)) for c, v in verdicts.items()]))
 
 
@@ -121,7 +121,7 @@ def diff(
     columns: list[str],
     null_safe: bool = True,
 ) -> DataFrame:
-    """R2: pairs with at least one failing column; T's columns plus ``failing``."""
+    """Pairs with at least one failing column; T's columns plus ``failing``."""
     types = {f.name: f.dataType for f in expected.schema.fields}
     paired = pair(expected, actual, key, null_safe)
     failing = failing_list(flag_columns(paired, columns, types))
@@ -130,19 +130,19 @@ def diff(
 
 
 def missing_rows(source: DataFrame, target: DataFrame, key: list[str]) -> DataFrame:
-    """J4: source rows with no target row equal on ``key``; a NULL key part never matches."""
+    """Source rows with no target row equal on ``key``; a NULL key part never matches."""
     t = target.select(*[F.col(k).alias(f"_t_{k}") for k in key])
     cond = functools.reduce(lambda a, b: a & b, [F.col(k) == F.col(f"_t_{k}") for k in key])
     return source.join(t, cond, "left_anti")
 
 
 def key_counts(df: DataFrame, key: list[str], name: str) -> DataFrame:
-    """A2: rows per business key."""
+    """Rows per business key."""
     return df.groupBy(*key).agg(F.count(F.lit(1)).alias(name))
 
 
 def multiplicity_diff(expected: DataFrame, actual: DataFrame, key: list[str]) -> DataFrame:
-    """R4: keys whose row counts differ between the sides (0 when absent); NULL parts group."""
+    """Keys whose row counts differ between the sides (0 when absent); NULL parts group."""
     e = key_counts(expected, key, "expected_rows")
     a = key_counts(actual, key, "actual_rows")
     joined = e.join(
@@ -159,7 +159,7 @@ def multiplicity_diff(expected: DataFrame, actual: DataFrame, key: list[str]) ->
 
 
 def count_parity(expected: DataFrame, actual: DataFrame) -> DataFrame:
-    """A1: total row counts of both sides in one row, and whether they are equal."""
+    """Total row counts of both sides in one row, and whether they are equal."""
     tagged = expected.select(F.lit(True).alias("_e")).unionByName(actual.select(F.lit(False).alias("_e")))
     counts = tagged.agg(
         F.count_if(F.col("_e")).alias("expected_rows"), F.count_if(~F.col("_e")).alias("actual_rows")
@@ -168,7 +168,7 @@ def count_parity(expected: DataFrame, actual: DataFrame) -> DataFrame:
 
 
 def tag_segments(df: DataFrame, segments: list[tuple[str, Column]]) -> DataFrame:
-    """P7: one row per (row, segment) whose predicate holds; NULL counts as false."""
+    """One row per (row, segment) whose predicate holds; NULL counts as false."""
     tags = F.array_compact(F.array(*[F.when(F.coalesce(p, F.lit(False)), F.lit(name)) for name, p in segments]))
     return df.withColumn("segment", F.explode(tags))
 
@@ -176,7 +176,7 @@ def tag_segments(df: DataFrame, segments: list[tuple[str, Column]]) -> DataFrame
 def profile_mismatches(
     paired: DataFrame, profiles: dict[str, list[str]], second_cols: set[str] | None = None
 ) -> DataFrame:
-    """R6: explode each pair into its profiles, keeping those where any column differs.
+    """Explode each pair into its profiles, keeping those where any column differs.
 
     Columns compare null-safely (NULL equals NULL); timestamps in
     ``second_cols`` compare truncated to the second.
@@ -204,7 +204,7 @@ def pair_with_sentinel(
     legacy_cols: dict[str, str],
     sentinel: str = "-",
 ) -> DataFrame:
-    """J7: left join driven by ``new``; in ``sentinel_cols`` a legacy sentinel also matches a new NULL.
+    """Left join driven by ``new``; in ``sentinel_cols`` a legacy sentinel also matches a new NULL.
 
     The match is one-directional: a legacy NULL never matches and a new
     sentinel matches only a legacy sentinel.  ``key`` parts stay equi-join
@@ -228,5 +228,5 @@ def pair_with_sentinel(
 
 
 def mismatch_counts(failing: DataFrame, by: list[str]) -> DataFrame:
-    """A4: failing rows per group (fab, site, stage, ...); groups without failures do not appear."""
+    """Failing rows per group (fab, site, stage, ...); groups without failures do not appear."""
     return failing.groupBy(*by).agg(F.count(F.lit(1)).alias("n"))

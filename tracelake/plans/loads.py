@@ -1,4 +1,4 @@
-"""Loading site feeds into the central fact tables (D1, D2, T1).
+"""Loading site feeds into the central fact tables.
 
 A load takes the feed rows of a window (by version time ``update_dtm``),
 trims the stage names, keeps the newest version per business key and upserts
@@ -7,7 +7,7 @@ the result into a central table partitioned by (process_stage, fab_code).
 Scale: the dedup is one window partitioned by the business key (with a
 partial ``WindowGroupLimit`` before the shuffle).  The upsert reads only the
 target partitions the batch touches: the batch's distinct (stage, fab) pairs
-are bounded by the number of sites, so they are listed on the driver and
+are bounded by the number of sites, so the Spark driver lists them and
 turned into a partition filter that prunes the scan.  The merged partitions
 are staged under the work root and swapped in with a dynamic partition
 overwrite; partitions the batch does not touch are never read or written.
@@ -99,7 +99,7 @@ def central_schema(spec: SubjectSpec, feed_schema: StructType) -> StructType:
 
 
 def in_window(df: DataFrame, col: str, start: Column | None, end: Column | None) -> DataFrame:
-    """P3: rows with ``col`` in ``[start, end)``; NULL never qualifies."""
+    """Rows with ``col`` in ``[start, end)``; NULL never qualifies."""
     cond = F.col(col).isNotNull()
     if start is not None:
         cond = cond & (F.col(col) >= start)
@@ -206,7 +206,7 @@ def load_subject(
     end: dt.datetime | str | None,
     loaded_at: Column,
 ) -> DataFrame:
-    """D1: load one subject's window for all sites by upsert; returns the central table."""
+    """Load one subject's window for all sites by upsert; returns the central table."""
     batch = prepare(feed, spec, start, end, loaded_at)
     schema = central_schema(spec, feed.schema)
     return upsert_table(spark, target_path, schema, batch, list(spec.key), list(spec.partition_by))
@@ -223,7 +223,7 @@ def load_staged(
     loaded_at: Column,
     empty_slices: list[dict[str, object]] | tuple = (),
 ) -> DataFrame:
-    """D2: each (fab, stage) slice of the window replaces its staging slice, then one upsert.
+    """Staged load: each (fab, stage) slice of the window replaces its staging slice, then one upsert.
 
     The staging table is partitioned by fab and stage; the central table
     receives the newest version per business key of everything in staging.
@@ -256,7 +256,7 @@ def load_incremental(
     loaded_at: Column,
     start: dt.datetime | None = None,
 ) -> DataFrame:
-    """T1: load ``[newest update time in the target, now - delay)``; a rerun changes nothing.
+    """Incremental load of ``[newest update time in the target, now - delay)``; a rerun changes nothing.
 
     An empty target loads everything before ``now - delay`` unless ``start``
     gives a backfill start.
@@ -268,7 +268,7 @@ def load_incremental(
 
 
 def route(df: DataFrame, steps: list[tuple[list | None, Callable[[DataFrame], DataFrame]]], col: str = "site_id") -> DataFrame:
-    """P14: bind transforms to site lists and union the results by name.
+    """Bind transforms to site lists and union the results by name.
 
     ``None`` as a site list means every site.  A site may be in several lists
     and then goes through each of their transforms.
@@ -291,7 +291,7 @@ def load_routed(
     end: dt.datetime | str | None,
     loaded_at: Column,
 ) -> DataFrame:
-    """D1 with several loaders: each loader's transform runs on its sites, then one upsert."""
+    """A subject load with several loaders: each loader's transform runs on its sites, then one upsert."""
     rows = in_window(
         feed, spec.version_col, ts_lit(start) if start is not None else None, ts_lit(end) if end is not None else None
     )

@@ -90,7 +90,7 @@ def _group(col: str) -> str:
     return "untouched"
 
 
-# Carried columns store the previous value of another column (M8).
+# Carried columns store the previous value of another column.
 CARRIED_FROM = {"cell_source_fab_code": "beol_fab_code", "cell_input_part_no": "beol_part_no"}
 
 
@@ -172,18 +172,18 @@ def stage_plan(stage: str, now: Column) -> tuple[dict[str, M.Policy], dict[str,
 
 
 def newest_rows(df: DataFrame) -> DataFrame:
-    """Each chip's snapshot row at its newest non-NULL event time (W2 with a full tiebreak)."""
+    """Each chip's snapshot row at its newest non-NULL event time, ties broken by the row as text."""
     return newest_stage_rows(df, KEY, "event_dtm")
 
 
 def stamp(df: DataFrame, stage: str, now: Column) -> DataFrame:
-    """P11: the run time (local wall clock) as update time and date, and the stage's own update time."""
+    """The run time (local wall clock) as update time and date, and the stage's own update time."""
     own = f"{stage.lower()}_update_dtm"
     return df.withColumns({"update_dtm": now, "update_date": F.to_date(now), own: now})
 
 
 def restamp_remapped(df: DataFrame, stage: str, now: Column) -> DataFrame:
-    """P12: where the mapping key differs from the own key, restamp earlier stages' update times.
+    """Where the mapping key differs from the own key, restamp earlier stages' update times.
 
     A NULL mapping key changes nothing.
     """
@@ -200,7 +200,7 @@ def remapped(df: DataFrame) -> Column:
 
 
 def consolidate(stage_frames: dict[str, DataFrame], columns: list[str] | None = None) -> DataFrame:
-    """J1 + P13: one row per key found in any stage; each column's first non-NULL value by stage order.
+    """One row per key found in any stage; each column's first non-NULL value by stage order.
 
     Earliest stage wins, except ``current_stage``, ``event_dtm`` and
     ``tft_sub_sheet_id``, where the latest stage wins.  Order is by stage,
@@ -252,14 +252,14 @@ def incoming(
 
 
 def merge_all(master: DataFrame, stage_tables: dict[str, DataFrame], now: Column) -> DataFrame:
-    """M11: merge all stages' newest rows into the master with a single upsert."""
+    """Merge all stages' newest rows into the master with a single upsert."""
     src = incoming(stage_tables, now, stamp_times=True)
     update, insert = stage_plan("ALL", now)
     return M.upsert(conform(master, MASTER_SCHEMA), src, [KEY], update, insert, null_safe=False, default_update="target")
 
 
 def merge_stage(master: DataFrame, stage_rows: DataFrame, stage: str, now: Column) -> DataFrame:
-    """M10: merge one stage's newest rows into the master with that stage's plan."""
+    """Merge one stage's newest rows into the master with that stage's plan."""
     src = conform(newest_rows(stage_rows), MASTER_SCHEMA)
     update, insert = stage_plan(stage, now)
     return M.upsert(conform(master, MASTER_SCHEMA), src, [KEY], update, insert, null_safe=False, default_update="target")
@@ -275,7 +275,7 @@ BASIC_PLAN: dict[str, M.Policy] = {
 
 
 def stage_presence(stage_tables: dict[str, DataFrame]) -> DataFrame:
-    """J2: per key of the batch, 'Y' or 'N' for each stage that has a row for it."""
+    """Per key of the batch, 'Y' or 'N' for each stage that has a row for it."""
     tagged = None
     for stage, df in stage_tables.items():
         k = df.select(KEY).where(F.col(KEY).isNotNull()).withColumn("_stage", F.lit(stage))
@@ -288,7 +288,7 @@ def stage_presence(stage_tables: dict[str, DataFrame]) -> DataFrame:
 
 
 def merge_presence(master: DataFrame, stage_tables: dict[str, DataFrame]) -> DataFrame:
-    """M12: upsert the batch's stage flags; keys outside the batch keep their stored flags."""
+    """Upsert the batch's stage flags; keys outside the batch keep their stored flags."""
     flags = stage_presence(stage_tables)
     names = list(flags.columns[1:])
     update = {c: M.take_source(c) for c in names}
@@ -318,7 +318,7 @@ def route_rows(stage_tables: dict[str, DataFrame]) -> DataFrame:
 
 
 def merge_route(route: DataFrame, stage_tables: dict[str, DataFrame], now: Column) -> DataFrame:
-    """M13: upsert each stage's latest fab per key; creation time is set on insert only."""
+    """Upsert each stage's latest fab per key; creation time is set on insert only."""
     src = route_rows(stage_tables).withColumn("lm_time", now)
     update = {c: (lambda c: lambda S, T: F.coalesce(S(c), T(c)))(c) for c in ("array_fab_code", "feol_fab_code", "beol_fab_code")}
     update["create_dtm"] = M.keep_target("create_dtm")
@@ -327,7 +327,7 @@ def merge_route(route: DataFrame, stage_tables: dict[str, DataFrame], now: Colum
 
 
 def lineage(route: DataFrame, snapshots: dict[str, DataFrame]) -> DataFrame:
-    """J3: left-join the route to each stage snapshot on (key, that stage's fab).
+    """Left-join the route to each stage snapshot on (key, that stage's fab).
 
     FEOL and BEOL rows join on their mapping key, the key the route knows.
     NULL never matches; one output row per combination of matches.
@@ -367,7 +367,7 @@ def lineage(route: DataFrame, snapshots: dict[str, DataFrame]) -> DataFrame:
 
 
 def creation_index(master: DataFrame, now: Column) -> tuple[DataFrame, DataFrame]:
-    """S10: backfill ``create_date`` from ``create_dtm`` and extract key -> creation time.
+    """Backfill ``create_date`` from ``create_dtm`` and extract key -> creation time.
 
     Returns (master with create_date backfilled, index).
     """
@@ -386,14 +386,14 @@ def round_time(t: dt.datetime, minutes: int) -> dt.datetime:
 
 
 def audit_period(now: dt.datetime, lag: dt.timedelta, span_minutes: int) -> tuple[dt.datetime, dt.datetime]:
-    """T2: the default audit slice ``[round(now - lag - span), round(now - lag))``."""
+    """The default audit slice ``[round(now - lag - span), round(now - lag))``."""
     end = round_time(now - lag, span_minutes)
     start = round_time(now - lag - dt.timedelta(minutes=span_minutes), span_minutes)
     return start, end
 
 
 def audit_day(now: dt.datetime, days_back: int) -> tuple[dt.datetime, dt.datetime]:
-    """T2 for whole days: the calendar day of ``now - days_back`` rounded to the hour."""
+    """The default whole-day audit period: the calendar day of ``now - days_back`` rounded to the hour."""
     t = round_time(now - dt.timedelta(days=days_back), 60)
     start = t.replace(hour=0, minute=0, second=0, microsecond=0)
     return start, start + dt.timedelta(days=1)

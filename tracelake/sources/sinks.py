@@ -20,7 +20,7 @@ from tracelake.sources.tables import read_path
 
 
 def overwrite(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:
-    """Replace a table's rows and schema (S4)."""
+    """Replace a table's rows and schema."""
     writer = df.write.mode("overwrite")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
@@ -28,7 +28,7 @@ def overwrite(df: DataFrame, path: str, partition_by: list[str] | None = None) -
 
 
 def append(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:
-    """Add rows to a table without touching the rows already there (S5)."""
+    """Add rows to a table without touching the rows already there."""
     writer = df.write.mode("append")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
@@ -38,7 +38,7 @@ def append(df: DataFrame, path: str, partition_by: list[str] | None = None) -> N
 def create_like(
     spark: SparkSession, schema: StructType, path: str, partition_by: list[str] | None = None
 ) -> DataFrame:
-    """Drop and recreate an empty table from a declared schema (S8)."""
+    """Drop and recreate an empty table from a declared schema."""
     empty = spark.createDataFrame([], schema)
     overwrite(empty, path, partition_by)
     return read_path(spark, path, schema)
@@ -95,7 +95,7 @@ def replace_slices(
     partition_by: list[str],
     empty_slices: list[dict[str, object]] | tuple = (),
 ) -> None:
-    """Replace whole (fab, stage) slices of a partitioned table (S6).
+    """Replace whole (fab, stage) slices of a partitioned table.
 
     Every slice present in ``feed`` replaces the same slice of the table in one
     job; the other slices stay.  Slices named in ``empty_slices`` are replaced
@@ -122,7 +122,7 @@ def delete_where(
     condition,
     partition_by: list[str] | None = None,
 ) -> DataFrame:
-    """Delete the rows where ``condition`` is true; unknown keeps the row (S7)."""
+    """Delete the rows where ``condition`` is true; unknown keeps the row."""
     table = read_path(spark, path, schema)
     kept = table.where(~F.coalesce(condition, F.lit(False)))
     rewrite(spark, kept, path, partition_by)
@@ -138,7 +138,7 @@ def recluster(
     target_file_bytes: int = 512 * 1024 * 1024,
     transform=None,
 ) -> DataFrame:
-    """Rewrite a table into fewer, larger files ordered by its filter columns (S11).
+    """Rewrite a table into fewer, larger files ordered by its filter columns.
 
     Rows are range-partitioned on (partition columns, order columns), so each
     task writes one file per table partition it covers and the files of one

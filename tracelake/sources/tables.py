@@ -82,7 +82,7 @@ def scan_sites(
     fab_col: str = "fab_code",
     time_col: str = "update_dtm",
 ) -> DataFrame:
-    """S2: per site keep its own fab code, the stages and ``[start, end)``, then the newest row per key.
+    """Per site keep its own fab code, the stages and ``[start, end)``, then the newest row per key.
 
     ``sources`` maps a site name to (its rows, its fab code).  Sites hold
     disjoint fab codes, so the union needs no de-duplication; one window over

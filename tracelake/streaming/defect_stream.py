@@ -1,4 +1,4 @@
-"""The recurring defect load as a restartable Structured Streaming job (T3).
+"""The recurring defect load as a restartable Structured Streaming job.
 
 The feed folder is read as a file stream with the declared schema (nothing is
 inferred).  Each micro-batch drops rows without a version time, trims the
