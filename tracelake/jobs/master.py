@@ -31,11 +31,39 @@ def stage_tables(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
 MASTER_BUCKETS = 64
 
 
-def _write_master(spark: SparkSession, merged: DataFrame, name: str, buckets: int = MASTER_BUCKETS) -> DataFrame:
-    """Stage the merge result (lineage cut), write the master bucketed by chip key, return the result."""
-    result, _ = sinks.staged(spark, merged, f"{name}-merge")
-    sinks.save_bucketed(spark, result.drop(ORIGIN), new_location(spark, name), KEY, buckets)
-    return result
+def _write_master(
+    spark: SparkSession,
+    merged: DataFrame,
+    name: str,
+    stored_keys: DataFrame,
+    incoming_keys: DataFrame,
+    buckets: int = MASTER_BUCKETS,
+) -> DataFrame:
+    """Write the merged master once, bucketed by chip key, and return it with each key's origin.
+
+    The origin ('matched', 'inserted', 'kept') follows from key presence on
+    each side, so it is derived from key-only data instead of storing a second,
+    wide copy of the master.
+    """
+    table = sinks.save_bucketed(spark, merged.drop(ORIGIN), new_location(spark, name), KEY, buckets)
+    stored = stored_keys.select(KEY).where(F.col(KEY).isNotNull()).distinct().withColumn("_in_t", F.lit(True))
+    incoming = incoming_keys.select(KEY).where(F.col(KEY).isNotNull()).distinct().withColumn("_in_s", F.lit(True))
+    flagged = table.join(stored, KEY, "left").join(incoming, KEY, "left")
+    origin = (
+        F.when(F.col("_in_t").isNotNull() & F.col("_in_s").isNotNull(), F.lit("matched"))
+        .when(F.col("_in_s").isNotNull(), F.lit("inserted"))
+        .otherwise(F.lit("kept"))
+    )
+    return flagged.withColumn(ORIGIN, origin).drop("_in_t", "_in_s")
+
+
+def _live_keys(frames: list[DataFrame]) -> DataFrame:
+    """Chip keys of stage rows that take part in a merge (non-NULL event time)."""
+    keys = [f.where(F.col("event_dtm").isNotNull()).select(KEY) for f in frames]
+    out = keys[0]
+    for k in keys[1:]:
+        out = out.unionByName(k)
+    return out
 
 
 def _origin(names: dict[str, str]):
@@ -61,12 +89,10 @@ def panel_stage_after_two_loads(spark: SparkSession, folder: str, split: str = "
     stages = stage_tables(spark, folder)
     first = {s: df.where(F.col("event_dtm") < cut) for s, df in stages.items()}
     second = {s: df.where(F.col("event_dtm") >= cut) for s, df in stages.items()}
-    built = P.conform(P.incoming(first), P.MASTER_SCHEMA)
-    loc1 = new_location(spark, "panel_master_load1")
-    sinks.overwrite(built, loc1)
-    stored = read_path(spark, loc1, P.MASTER_SCHEMA)
+    built = P.incoming(first)
+    stored = sinks.save_bucketed(spark, built, new_location(spark, "panel_master_load1"), KEY, MASTER_BUCKETS)
     merged = P.M.upsert(stored, P.incoming(second), [KEY], P.BASIC_PLAN, null_safe=False, default_update="target")
-    result = _write_master(spark, merged, "panel_master_load2")
+    result = _write_master(spark, merged, "panel_master_load2", stored, _live_keys(list(second.values())))
     return result.select(
         KEY,
         F.trim("current_stage").alias("current_stage"),
@@ -97,8 +123,9 @@ def merge_master_all_stages(spark: SparkSession, folder: str, now: dt.datetime |
     """The main master job: all three stages merged in one upsert with the full column plan."""
     run = ts_lit(now or local_now(spark))
     stored = read_table(spark, folder, "panel_master")
-    merged = P.merge_all(stored, stage_tables(spark, folder), run)
-    result = _write_master(spark, merged, "panel_master")
+    stages = stage_tables(spark, folder)
+    merged = P.merge_all(stored, stages, run)
+    result = _write_master(spark, merged, "panel_master", stored, _live_keys(list(stages.values())))
     return result.select(
         KEY,
         _origin(UPDATED).alias("origin"),
@@ -118,7 +145,7 @@ def _merge_one(spark: SparkSession, folder: str, stage: str, now: dt.datetime |
     stored = read_table(spark, folder, "panel_master")
     rows = read_table(spark, folder, schemas.STAGE_TABLES[stage])
     merged = P.merge_stage(stored, rows, stage, run)
-    result = _write_master(spark, merged, f"panel_master_{stage.lower()}")
+    result = _write_master(spark, merged, f"panel_master_{stage.lower()}", stored, _live_keys([rows]))
     return result.withColumn("origin", _origin(UPDATED)).withColumn("current_stage", F.trim("current_stage"))
 
 
@@ -180,8 +207,10 @@ def merge_master_beol(spark: SparkSession, folder: str, now: dt.datetime | None
 def merge_stage_presence(spark: SparkSession, folder: str) -> DataFrame:
     """Flag which stages the batch touched per panel and upsert the flags into the master."""
     stored = read_table(spark, folder, "panel_master")
-    merged = P.merge_presence(stored, stage_tables(spark, folder))
-    result = _write_master(spark, merged, "panel_master_flags")
+    stages = stage_tables(spark, folder)
+    merged = P.merge_presence(stored, stages)
+    batch_keys = P.stage_presence(stages).select(KEY)
+    result = _write_master(spark, merged, "panel_master_flags", stored, batch_keys)
     return result.select(KEY, "array_update_flag", "feol_update_flag", "beol_update_flag")
 
 
