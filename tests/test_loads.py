@@ -1,4 +1,4 @@
-"""Subject loads: DuckDB SQL, idempotence, incremental convergence and key uniqueness."""
+"""Loads and master merges: DuckDB SQL, idempotence, incremental convergence and key uniqueness."""
 
 from importlib import resources
 
@@ -6,31 +6,38 @@ import pytest
 from pyspark.sql import functions as F
 
 from tracelake.jobs import loads as J
+from tracelake.jobs import master as MJ
 from tracelake.plans import loads as L
 
 from .oracle_compare import compare
 
-LOADS = {
-    "load_defect_central": J.load_defect_central,
-    "load_qa_central": J.load_qa_central,
-    "load_qa_defect_central": J.load_qa_defect_central,
-    "load_scrap_central": J.load_scrap_central,
-    "load_test_central": J.load_test_central,
-    "load_fma_central": J.load_fma_central,
+# Jobs whose output holds one run-time column; their SQL states every other column.
+RUN_TIME_JOBS = {
+    "load_defect_central": (J.load_defect_central, "loaded_at"),
+    "load_qa_central": (J.load_qa_central, "loaded_at"),
+    "load_qa_defect_central": (J.load_qa_defect_central, "loaded_at"),
+    "load_scrap_central": (J.load_scrap_central, "loaded_at"),
+    "load_test_central": (J.load_test_central, "loaded_at"),
+    "load_fma_central": (J.load_fma_central, "loaded_at"),
+    "merge_master_all_stages": (MJ.merge_master_all_stages, "update_dtm"),
+    "merge_master_array": (MJ.merge_master_array, "array_update_dtm"),
 }
 
 
-def load_sql(name):
-    return (resources.files("tracelake.jobs") / "sql_loads" / f"{name}.sql").read_text()
+def run_time_sql(name):
+    return (resources.files("tracelake.jobs") / "sql_run_time" / f"{name}.sql").read_text()
 
 
 @pytest.mark.parametrize("folder", ["sf0.001", "odd"])
-@pytest.mark.parametrize("name", sorted(LOADS))
-def test_load_matches_duckdb_sql(spark, data_root, folder, name):
+@pytest.mark.parametrize("name", sorted(RUN_TIME_JOBS))
+def test_job_matches_duckdb_sql_apart_from_run_time(spark, data_root, folder, name):
     path = f"{data_root}/{folder}"
-    out = LOADS[name](spark, path)
-    assert out.select("loaded_at").distinct().count() == 1
-    ok, message = compare(out.drop("loaded_at"), path, load_sql(name))
+    job, stamp = RUN_TIME_JOBS[name]
+    out = job(spark, path)
+    # Every row a run writes carries the same run time; rows a merge keeps keep theirs.
+    written = out.where("origin <> 'kept'") if "origin" in out.columns else out
+    assert written.select(stamp).distinct().count() == 1
+    ok, message = compare(out.drop(stamp), path, run_time_sql(name))
     assert ok, message
 
 
