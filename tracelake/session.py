@@ -17,12 +17,19 @@ from pyspark.sql import functions as F
 
 
 def build_session(master: str = "local[*]", app: str = "tracelake") -> SparkSession:
-    """A session configured for the jobs: AQE with skew handling, UTC clock."""
+    """A session configured for the jobs: AQE with skew handling and coalescing, UTC clock.
+
+    Shuffle partitions aim at about 256 MB each; adaptive execution merges
+    small ones and splits skewed join partitions at run time.
+    """
     return (
         SparkSession.builder.master(master)
         .appName(app)
         .config("spark.sql.adaptive.enabled", "true")
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
+        .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
+        .config("spark.sql.adaptive.advisoryPartitionSizeInBytes", str(256 * 1024 * 1024))
+        .config("spark.sql.files.maxPartitionBytes", str(256 * 1024 * 1024))
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
