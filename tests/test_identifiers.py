@@ -91,6 +91,76 @@ def py_key(lot, chip, mode="wrap"):
     return py_fold(src, mode)
 
 
+def py_unified(lot, chip):
+    """Plain-Python statement of the unified-ID rules, for checking the Spark expressions."""
+    lot = lot.strip() if lot is not None else None
+    c = chip.strip() if chip is not None else None
+    if not lot or len(lot) < 6 or not c or not re.fullmatch(r"[0-9A-Z-]+", c):
+        return ""
+
+    def n(a, b):
+        s = c[a - 1 : b]
+        return int(s) if re.fullmatch(r"-?[0-9]+", s) else None
+
+    def b(v, k, floor_lead=True):
+        if v is None:
+            return None
+        out = ""
+        for j in range(k - 1, -1, -1):
+            q = v // 34**j
+            if floor_lead and j == k - 1:
+                q = max(q, 0)
+            out += B34[q % 34]
+        return out
+
+    def z(v):
+        return B34[v] if v is not None and 0 <= v <= 33 else "0"
+
+    def cat(*parts):
+        return None if any(p is None for p in parts) else "".join(parts)
+
+    L = len(c)
+    if L == 7:
+        out = lot[:2] + lot[3] + c + "ZZ" if lot[4] == "H" else lot[:3] + c + "ZZ"
+    elif L == 9:
+        out = lot[:3] + c
+    elif L == 10:
+        out = c + "ZY"
+    elif L == 11:
+        out = c + ("X" if c.startswith("S") else "V")
+    elif L == 12:
+        out = c
+    elif L == 15 and c[4] in "HGAN5":
+        out = cat(c[:9], b(n(12, 13), 1, False), c[13:15])
+    elif L == 15 and c[5] in "BGC":
+        out = cat(c[:7], b(n(8, 10), 2), b(n(12, 13), 1, False), c[13:15])
+    elif L == 15 and not re.fullmatch("[A-Z]", c[5]):
+        out = cat(c[:6], b(n(7, 10), 3), b(n(12, 13), 1, False), c[13:15])
+    elif L == 16 and c[5] == "B":
+        out = cat(c[:5], "W", c[6], b(n(8, 10), 2), b(n(12, 13), 1, False), b(n(14, 15), 1, False), c[15])
+    elif L == 16 and c[11] == "-" and c[0] != "H":
+        out = cat(c[:6], b(n(7, 10), 3), z(n(12, 13)), c[14:16])
+    elif L == 16 and c[0] == "H":
+        out = cat(c[:6], b(n(7, 10), 2), z(n(12, 13)), c[13:16])
+    elif L == 17 and c[5] == "B":
+        out = cat(c[:5], "W", c[6], b(n(8, 10), 2), b(n(12, 13), 1, False), c[15:17])
+    elif L == 17:
+        v = n(8, 10)
+        out = cat(c[:6], b(None if v is None else v // 34, 2), b(n(12, 13), 1, False), b(n(15, 15), 1, False), c[15:17])
+    else:
+        out = None
+    return out if out is not None else ""
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_unified_ids_match_plain_python_over_material_rows(spark, data_root, folder):
+    path = f"{data_root}/{folder}"
+    got = sorted((r.array_lot_id or "", r.tft_chip_id or "", r.unified_chip_id) for r in J.unify_chip_ids(spark, path).collect())
+    rows = pq.read_table(f"{path}/material_feed.parquet", columns=["array_lot_id", "tft_chip_id"]).to_pylist()
+    want = sorted((r["array_lot_id"] or "", r["tft_chip_id"] or "", py_unified(r["array_lot_id"], r["tft_chip_id"])) for r in rows)
+    assert got == want
+
+
 @pytest.mark.parametrize("lot,chip,key,uid", VECTORS)
 def test_vectors(spark, lot, chip, key, uid):
     df = spark.createDataFrame([(lot, chip)], "lot string, chip string")
@@ -98,6 +168,7 @@ def test_vectors(spark, lot, chip, key, uid):
     assert (None if out.k is None else str(out.k)) == key
     assert out.u == uid
     assert py_key(lot, chip) == (None if key is None else int(key))
+    assert py_unified(lot, chip) == uid
 
 
 def test_exact_fold_separates_collisions(spark):

@@ -21,6 +21,7 @@ RUN_TIME_JOBS = {
     "load_fma_central": (J.load_fma_central, "loaded_at"),
     "merge_master_all_stages": (MJ.merge_master_all_stages, "update_dtm"),
     "merge_master_array": (MJ.merge_master_array, "array_update_dtm"),
+    "merge_route_fact": (MJ.merge_route_fact, "lm_time"),
 }
 
 
