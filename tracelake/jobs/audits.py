@@ -296,17 +296,25 @@ def audit_master_profiles(
     new_master = P.merge_all(expected, stage_tables(spark, folder), ts_lit(local_now(spark))).drop("_origin")
     types = {f.name: f.dataType for f in expected.schema.fields}
     paired = R.pair(expected, new_master, ["tft_chip_id_rrn"], null_safe=False)
+    profiles = master_profiles()
+    compared = sorted({c for cols in profiles.values() for c in cols})
+    # One projection computes each column's mismatch flag and each profile's window flag once.
+    flags = paired.select(
+        *[
+            ((F.col(f"t__{t}") >= ts_lit(start)) & (F.col(f"t__{t}") < ts_lit(end))).alias(f"in__{p}")
+            for p, t in MASTER_PROFILE_TIMES.items()
+        ],
+        *[(R.verdict(F.col(f"t__{c}"), F.col(f"s__{c}"), types[c]) == R.NG).alias(f"ng__{c}") for c in compared],
+    )
     aggs = []
     labels = []
-    for profile, cols in master_profiles().items():
-        tcol = F.col(f"t__{MASTER_PROFILE_TIMES[profile]}")
-        inside = (tcol >= ts_lit(start)) & (tcol < ts_lit(end))
+    for profile, cols in profiles.items():
+        inside = F.col(f"in__{profile}")
         aggs.append(F.count_if(inside).alias(f"{profile}__pairs"))
         for c in cols:
-            ng = R.verdict(F.col(f"t__{c}"), F.col(f"s__{c}"), types[c]) == R.NG
-            aggs.append(F.count_if(inside & ng).alias(f"{profile}__{c}"))
+            aggs.append(F.count_if(inside & F.col(f"ng__{c}")).alias(f"{profile}__{c}"))
             labels.append((profile, c))
-    totals = paired.agg(*aggs)
+    totals = flags.agg(*aggs)
     rows = [
         F.struct(
             F.lit(p).alias("profile"),
