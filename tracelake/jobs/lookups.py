@@ -194,13 +194,16 @@ def fact_orphans(spark: SparkSession, folder: str) -> DataFrame:
     out = None
     for subject in ("defect", "test", "qa", "fma", "scrap"):
         feed = read_table(spark, folder, SUBJECTS[subject].feed).select(KEY)
-        orphans = feed.join(known, KEY, "left_anti")
-        counted = orphans.agg(
+        # NULL keys are orphans by definition; counting them apart keeps them out of the
+        # anti join, where they would all hash into one shuffle partition.
+        nulls = feed.where(F.col(KEY).isNull())
+        unknown = feed.where(F.col(KEY).isNotNull()).join(known, KEY, "left_anti")
+        row = nulls.unionByName(unknown).agg(
             F.count(F.lit(1)).alias("n_rows"),
             F.count_if(F.col(KEY).isNull()).alias("n_null"),
             F.count_distinct(KEY).alias("n_keys"),
         ).select(F.lit(subject).alias("subject"), "*")
-        out = counted if out is None else out.unionByName(counted)
+        out = row if out is None else out.unionByName(row)
     return out
 
 
