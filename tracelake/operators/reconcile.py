@@ -133,7 +133,11 @@ def missing_rows(source: DataFrame, target: DataFrame, key: list[str]) -> DataFr
     """Source rows with no target row equal on ``key``; a NULL key part never matches."""
     t = target.select(*[F.col(k).alias(f"_t_{k}") for k in key])
     cond = functools.reduce(lambda a, b: a & b, [F.col(k) == F.col(f"_t_{k}") for k in key])
-    return source.join(t, cond, "left_anti")
+    # Rows with a NULL key part are missing by definition; they skip the anti join, where
+    # many of them would hash into the same shuffle partition.
+    any_null = functools.reduce(lambda a, b: a | b, [F.col(k).isNull() for k in key])
+    keyed = source.where(~any_null).join(t, cond, "left_anti")
+    return keyed.unionByName(source.where(any_null))
 
 
 def key_counts(df: DataFrame, key: list[str], name: str) -> DataFrame:
