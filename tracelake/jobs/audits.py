@@ -163,6 +163,49 @@ def completeness_material(
     return R.missing_rows(newest, central, match).select(*match, "update_dtm")
 
 
+def completeness_subject(
+    spark: SparkSession,
+    folder: str,
+    subject: str,
+    central_end: str,
+    start: str,
+    end: str,
+) -> DataFrame:
+    """Newest site rows of a period (per business key) that an earlier central load does not hold.
+
+    The central table is the subject's load with its window ending at
+    ``central_end``; a source row is missing when no central row equals it on
+    the business key, and a NULL key part never matches.
+    """
+    spec = SUBJECTS[subject]
+    key = list(spec.key)
+    central = load_central(spark, folder, subject, WINDOW_START, central_end)
+    source = trim_stage(FL.in_window(read_table(spark, folder, spec.feed), "update_dtm", start, end))
+    newest = newest_per_key(source, key, "update_dtm")
+    return R.missing_rows(newest, central, key).select(*key, "update_dtm")
+
+
+def completeness_test(spark: SparkSession, folder: str) -> DataFrame:
+    """Newest test site rows of two days that the central test load up to the first day's end lacks."""
+    return completeness_subject(
+        spark, folder, "test", "2026-03-12 00:00:00", "2026-03-11 00:00:00", "2026-03-13 00:00:00"
+    )
+
+
+def completeness_fma(spark: SparkSession, folder: str) -> DataFrame:
+    """Newest failure-analysis site rows of two days that an earlier central FMA load lacks."""
+    return completeness_subject(
+        spark, folder, "fma", "2026-03-12 00:00:00", "2026-03-11 00:00:00", "2026-03-13 00:00:00"
+    )
+
+
+def completeness_scrap(spark: SparkSession, folder: str) -> DataFrame:
+    """Newest scrap site rows of two days that an earlier central scrap load lacks."""
+    return completeness_subject(
+        spark, folder, "scrap", "2026-03-12 00:00:00", "2026-03-11 00:00:00", "2026-03-13 00:00:00"
+    )
+
+
 def multiplicity_qa(spark: SparkSession, folder: str) -> DataFrame:
     """QA keys (with judge criterion) whose row counts differ between site rows and the central table."""
     key = ["fab_code", "process_stage", "tft_chip_id_rrn", "test_time", "judge_crit"]
