@@ -72,3 +72,30 @@ def test_load_writes_partitions_by_stage_and_fab(spark, data_root, tmp_path):
     J.load_central(spark, f"{data_root}/sf0.001", "scrap", target=target)
     stages = {p.name for p in tmp_path.joinpath("central_scrap").iterdir() if p.is_dir()}
     assert stages and all(s.startswith("process_stage=") for s in stages)
+
+
+def test_material_load_keys_match_plain_python(spark, data_root):
+    """Business keys and their newest version times, derived independently from the feed."""
+    import datetime as dt
+
+    import pyarrow.parquet as pq
+
+    from .test_identifiers import py_key
+
+    path = f"{data_root}/odd"
+    out = J.load_material_central(spark, path)
+    got = sorted(
+        tuple(map(repr, (r.fab_code, r.process_stage, None if r.tft_chip_id_rrn is None else int(r.tft_chip_id_rrn),
+                         r.tft_chip_id, r.material_type, r.update_dtm)))
+        for r in out.select(*L.SUBJECTS["material"].key, "update_dtm").collect()
+    )
+    start, end = dt.datetime(2026, 2, 1), dt.datetime(2026, 5, 1)
+    newest: dict = {}
+    for r in pq.read_table(f"{path}/material_feed.parquet").to_pylist():
+        if r["update_dtm"] is None or not (start <= r["update_dtm"] < end):
+            continue
+        stage = r["process_stage"].strip(" ") if r["process_stage"] is not None else None
+        k = (r["fab_code"], stage, py_key(r["array_lot_id"], r["tft_chip_id"]), r["tft_chip_id"], r["material_type"])
+        newest[k] = max(newest.get(k, r["update_dtm"]), r["update_dtm"])
+    want = sorted(tuple(map(repr, (*k, v))) for k, v in newest.items())
+    assert got == want
