@@ -9,6 +9,7 @@ overwrite.  Partitioned tables rewrite only the partitions they touch.
 
 from __future__ import annotations
 
+import hashlib
 import math
 
 from pyspark.sql import DataFrame, SparkSession
@@ -168,6 +169,23 @@ def exists(spark: SparkSession, path: str) -> bool:
     return path_exists(spark, path)
 
 
+def bucketed_name(path: str) -> str:
+    """The catalog name a bucketed table written at ``path`` is registered under."""
+    return "tl_" + hashlib.sha1(path.rstrip("/").encode()).hexdigest()[:20]
+
+
+def read_bucketed(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """A table written by ``save_bucketed``: through the catalog (bucket spec kept) when registered.
+
+    After a restart the catalog may not know the table; the files are then
+    read as plain Parquet, which is correct but loses the bucket layout.
+    """
+    name = bucketed_name(path)
+    if spark.catalog.tableExists(name):
+        return spark.table(name).select(*schema.fieldNames())
+    return read_path(spark, path, schema)
+
+
 def save_bucketed(
     spark: SparkSession, df: DataFrame, path: str, key: str, buckets: int, name: str | None = None
 ) -> DataFrame:
@@ -177,7 +195,7 @@ def save_bucketed(
     stored side: the other side is hashed into the same buckets.  Returns the
     table as read through the catalog (which carries the bucket spec).
     """
-    table = name or "tl_" + path.rstrip("/").rsplit("/", 1)[-1].replace("-", "_")
+    table = name or bucketed_name(path)
     (
         df.write.mode("overwrite")
         .bucketBy(buckets, key)

@@ -27,7 +27,7 @@ from tracelake.streaming.batches import batch_path, finished_batches, previous_b
 MERGED_SCHEMA = schemas.schema_of(schemas.MASTER_COLUMNS + [(ORIGIN, "string")])
 
 
-def master_batch_step(spark: SparkSession, initial_master: str, root: str, now: dt.datetime):
+def master_batch_step(spark: SparkSession, initial_master: str, root: str, now: dt.datetime, buckets: int = 64):
     run = ts_lit(now)
 
     def step(batch: DataFrame, batch_id: int) -> None:
@@ -35,13 +35,14 @@ def master_batch_step(spark: SparkSession, initial_master: str, root: str, now:
         if prev is None:
             stored = read_path(spark, initial_master, P.MASTER_SCHEMA)
         else:
-            stored = read_path(spark, batch_path(root, prev), MERGED_SCHEMA).drop(ORIGIN)
+            stored = sinks.read_bucketed(spark, batch_path(root, prev), MERGED_SCHEMA).drop(ORIGIN)
         stages = {}
         for stage, cols in schemas.STAGE_COLUMNS.items():
             rows = batch.where(F.col("_stage") == stage).select(*[c for c, _ in cols])
             stages[stage] = rows
         merged = P.merge_all(stored, stages, run)
-        sinks.overwrite(merged, batch_path(root, batch_id))
+        # Bucketed by chip key, so the next batch merges without shuffling this master.
+        sinks.save_bucketed(spark, merged, batch_path(root, batch_id), P.KEY, buckets)
 
     return step
 
@@ -69,4 +70,4 @@ def stream_master_merge(
     )
     query.awaitTermination()
     last = finished_batches(spark, root)[-1]
-    return read_path(spark, batch_path(root, last), MERGED_SCHEMA)
+    return sinks.read_bucketed(spark, batch_path(root, last), MERGED_SCHEMA)
