@@ -266,3 +266,12 @@ def test_key_sheet_chips_marks_known_panels(spark, data_root):
     out = J.key_sheet_chips(spark, f"{data_root}/sf0.001")
     assert out.where("tft_chip_id_rrn IS NULL AND in_master").count() == 0
     assert out.count() == J.expand_sheet_chips(spark, f"{data_root}/sf0.001").count()
+
+
+def test_key_sheet_chips_in_master_is_key_membership(spark, data_root):
+    path = f"{data_root}/odd"
+    known = {r[0] for r in pq.read_table(f"{path}/panel_master.parquet", columns=["tft_chip_id_rrn"]).to_pylist()
+             for r in [tuple(r.values())]}
+    rows = J.key_sheet_chips(spark, path).collect()
+    assert rows and all(r.in_master == (r.tft_chip_id_rrn is not None and r.tft_chip_id_rrn in known) for r in rows)
+    assert len(rows) == J.expand_sheet_chips(spark, path).count()
