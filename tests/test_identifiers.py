@@ -1,6 +1,5 @@
 """Chip keys, unified IDs, quarantine reasons, relabelling and sheet expansion."""
 
-import decimal
 import re
 
 import pyarrow.parquet as pq

@@ -113,3 +113,15 @@ def test_late_rows_use_whole_seconds(spark):
     df = spark.createDataFrame([(dt.datetime(2026, 3, 1), dt.datetime(2026, 3, 2, 0, 0, 1, 900000))], "a timestamp_ntz, b timestamp_ntz")
     us = df.select(F.timestamp_diff("MICROSECOND", F.col("a"), F.col("b"))).first()[0]
     assert us // 1_000_000 == 86401
+
+
+def test_latest_batch_keeps_every_distinct_row_at_the_newest_time(spark):
+    from tracelake.operators.dedup import latest_batch
+
+    t1, t2 = dt.datetime(2026, 3, 1), dt.datetime(2026, 3, 2)
+    df = spark.createDataFrame(
+        [(1, t1, "a"), (1, t2, "b"), (1, t2, "c"), (1, t2, "c"), (2, None, "n"), (2, t1, "d")],
+        "k int, ev timestamp_ntz, v string",
+    )
+    got = sorted((r.k, r.v) for r in latest_batch(df, ["k"], "ev").collect())
+    assert got == [(1, "b"), (1, "c"), (2, "d")]

@@ -125,24 +125,6 @@ def _lot_ok(lot: Column) -> Column:
     return lot.isNotNull() & (F.length(lot) >= 6)
 
 
-def chip_key(lot_id: Column, chip_id: Column, mode: str = "wrap") -> Column:
-    """The numeric chip key (decimal(30,0)) of a lot and chip ID; NULL when invalid.
-
-    NULL when the lot is missing, blank or shorter than 6, the chip is blank,
-    the folded string has a character outside 0-9, A-Z and '-', or no rule
-    fits the chip's length.
-    """
-    lot, chip = strip(lot_id), strip(chip_id)
-    src = key_source(lot, chip)
-    n = F.length(chip)
-    ok = _lot_ok(lot) & (F.length(chip) > 0) & F.regexp_replace(src, r"\|", "").rlike(VALID_FOLD)
-    head = fold(_sub(chip, 1, 3), mode)
-    tail = fold(_sub(chip, 4, 15), mode)
-    joined = F.concat(head.cast("string"), tail.cast("string")).cast("decimal(30,0)")
-    value = F.when(n == 15, joined).otherwise(fold(src, mode).cast("decimal(30,0)"))
-    return F.when(ok & src.isNotNull(), value).cast("decimal(30,0)")
-
-
 def key_reason(lot_id: Column, chip_id: Column) -> Column:
     """Why a chip key cannot be derived (first failing check), for rows whose key is NULL."""
     lot, chip = strip(lot_id), strip(chip_id)

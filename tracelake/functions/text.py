@@ -20,7 +20,3 @@ def trim_stage(df: DataFrame, col: str = "process_stage") -> DataFrame:
 def text_order_desc(columns: list[str]) -> list[Column]:
     """Sort keys that put the row greatest by its columns as text first, NULL lowest."""
     return [F.col(c).cast("string").desc_nulls_last() for c in columns]
-
-
-def first_letter(col: Column) -> Column:
-    return F.substring(col, 1, 1)

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DecimalType, NumericType, StringType, StructType
+from pyspark.sql.types import NumericType, StringType, StructType
 
 
 def conform(df: DataFrame, schema: StructType) -> DataFrame:
@@ -42,7 +42,3 @@ def project(
     first = first or []
     rest = [c for c in df.columns if c not in first]
     return df.select(*first, *rest)
-
-
-def is_decimal(dtype) -> bool:
-    return isinstance(dtype, DecimalType)

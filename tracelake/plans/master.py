@@ -23,7 +23,6 @@ from tracelake.operators import merge as M
 from tracelake.operators.conform import conform
 from tracelake.operators.dedup import newest_stage_rows
 from tracelake.plans import schemas
-from tracelake.session import ts_lit
 
 KEY = "tft_chip_id_rrn"
 STAGES = ("ARRAY", "FEOL", "BEOL")
@@ -397,11 +396,3 @@ def audit_day(now: dt.datetime, days_back: int) -> tuple[dt.datetime, dt.datetim
     t = round_time(now - dt.timedelta(days=days_back), 60)
     start = t.replace(hour=0, minute=0, second=0, microsecond=0)
     return start, start + dt.timedelta(days=1)
-
-
-def text_tiebreak(df: DataFrame) -> list[Column]:
-    return text_order_desc(df.columns)
-
-
-def now_literal(value: dt.datetime) -> Column:
-    return ts_lit(value)

@@ -309,11 +309,6 @@ def data_type(text: str) -> DataType:
     raise ValueError(f"undeclared type {text}")
 
 
-def ddl(name: str) -> str:
-    """DDL string of a declared table."""
-    return _ddl(TABLE_COLUMNS[name])
-
-
 def schema_of(cols: list[tuple[str, str]]) -> StructType:
     return StructType([StructField(n, data_type(t), True) for n, t in cols])
 
