@@ -217,6 +217,35 @@ def test_quarantine_reasons(spark, lot, chip, reason):
     assert ids.add_chip_key(df, "lot", "chip").first().tft_chip_id_rrn is None
 
 
+def py_reason(lot, chip):
+    """Plain-Python statement of the first failing reason, for rows without a key."""
+    lot = lot.strip() if lot is not None else None
+    c = chip.strip() if chip is not None else None
+    if not lot:
+        return "lot blank"
+    if len(lot) < 6:
+        return "lot short"
+    if not c:
+        return "chip blank"
+    folds_lot = len(c) in (7, 9, 13, 16, 17)
+    if not re.fullmatch(r"[0-9A-Z-]+", c) or (folds_lot and not re.fullmatch(r"[0-9A-Z-]+", lot[:3])):
+        return "bad character"
+    return "unsupported form"
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_quarantine_reasons_match_plain_python(spark, data_root, folder):
+    path = f"{data_root}/{folder}"
+    got = sorted((r.array_lot_id or "", r.tft_chip_id or "", r.reason) for r in J.quarantine_chip_ids(spark, path).collect())
+    rows = pq.read_table(f"{path}/material_feed.parquet", columns=["array_lot_id", "tft_chip_id"]).to_pylist()
+    want = sorted(
+        (r["array_lot_id"] or "", r["tft_chip_id"] or "", py_reason(r["array_lot_id"], r["tft_chip_id"]))
+        for r in rows
+        if py_key(r["array_lot_id"], r["tft_chip_id"]) is None
+    )
+    assert got == want
+
+
 def test_quarantine_job_splits_every_row(spark, data_root):
     path = f"{data_root}/odd"
     quarantined = J.quarantine_chip_ids(spark, path).count()
