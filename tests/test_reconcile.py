@@ -75,3 +75,16 @@ def test_types_branch():
     assert R.is_text_like(StringType()) and R.is_text_like(TimestampNTZType())
     assert R.is_text_like(DecimalType(10, 0)) and not R.is_text_like(DecimalType(6, 0))
     assert not R.is_text_like(DoubleType())
+
+
+def test_master_profile_audit(spark, data_root):
+    from tracelake.jobs.audits import master_profile_audit
+
+    master = spark.read.parquet(f"{data_root}/odd/panel_master.parquet")
+    same = master_profile_audit(master, master).where("n_mismatched > 0").count()
+    assert same == 0
+    # Change one FEOL column of every row: only profiles comparing it report mismatches.
+    changed = master.withColumn("feol_site_id", F.concat(F.coalesce("feol_site_id", F.lit("")), F.lit("x")))
+    rows = master_profile_audit(master, changed).where("n_mismatched > 0").collect()
+    assert {(r.profile, r.column) for r in rows} == {("FEOL", "feol_site_id"), ("BEOL", "feol_site_id"), ("ALL", "feol_site_id")}
+    assert all(r.n_mismatched == r.n_pairs for r in rows)

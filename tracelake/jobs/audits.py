@@ -323,29 +323,29 @@ def master_profiles() -> dict[str, list[str]]:
     }
 
 
-def audit_master_profiles(
-    spark: SparkSession,
-    folder: str,
+def master_profile_audit(
+    expected: DataFrame,
+    actual: DataFrame,
     start: str = WINDOW_START,
     end: str = "2026-05-01 00:00:00",
+    profiles: dict[str, list[str]] | None = None,
 ) -> DataFrame:
-    """The new master against the stored one under per-stage column profiles.
+    """Compare two masters under per-stage column profiles in one pass.
 
-    Only the expected (stored) side is windowed, by each profile's own update
-    time.  One join, then one global aggregation counts the mismatches of every
-    (profile, column); the result has one row per profile and compared column.
+    Only the expected side is windowed, by each profile's own update time.
+    One join on the chip key, one projection of per-column mismatch flags and
+    one global aggregation count the mismatches of every (profile, column).
     """
-    expected = read_table(spark, folder, "panel_master")
-    new_master = P.merge_all(expected, stage_tables(spark, folder), ts_lit(local_now(spark))).drop("_origin")
+    profiles = profiles or master_profiles()
     types = {f.name: f.dataType for f in expected.schema.fields}
-    paired = R.pair(expected, new_master, ["tft_chip_id_rrn"], null_safe=False)
-    profiles = master_profiles()
+    paired = R.pair(expected, actual, ["tft_chip_id_rrn"], null_safe=False)
     compared = sorted({c for cols in profiles.values() for c in cols})
     # One projection computes each column's mismatch flag and each profile's window flag once.
     flags = paired.select(
         *[
             ((F.col(f"t__{t}") >= ts_lit(start)) & (F.col(f"t__{t}") < ts_lit(end))).alias(f"in__{p}")
             for p, t in MASTER_PROFILE_TIMES.items()
+            if p in profiles
         ],
         *[(R.verdict(F.col(f"t__{c}"), F.col(f"s__{c}"), types[c]) == R.NG).alias(f"ng__{c}") for c in compared],
     )
@@ -368,3 +368,15 @@ def audit_master_profiles(
         for p, c in labels
     ]
     return totals.select(F.explode(F.array(*rows)).alias("r")).select("r.*")
+
+
+def audit_master_profiles(
+    spark: SparkSession,
+    folder: str,
+    start: str = WINDOW_START,
+    end: str = "2026-05-01 00:00:00",
+) -> DataFrame:
+    """The stored master against a fresh all-stage merge, per stage profile and compared column."""
+    expected = read_table(spark, folder, "panel_master")
+    new_master = P.merge_all(expected, stage_tables(spark, folder), ts_lit(local_now(spark))).drop("_origin")
+    return master_profile_audit(expected, new_master, start, end)
