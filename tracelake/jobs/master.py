@@ -17,7 +17,7 @@ from tracelake.plans import master as P
 from tracelake.plans import schemas
 from tracelake.session import local_now, new_location, ts_lit
 from tracelake.sources import sinks
-from tracelake.sources.tables import read_path, read_table
+from tracelake.sources.tables import read_path, read_table, table_path
 
 KEY = P.KEY
 
@@ -26,11 +26,16 @@ def stage_tables(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
     return {stage: read_table(spark, folder, name) for stage, name in schemas.STAGE_TABLES.items()}
 
 
-# Buckets of the stored master; the chip key hashes into them, so the next merge
-# joins without shuffling the stored side.  Size it so one bucket is a few hundred MB.
+# Fewest buckets of the stored master; the chip key hashes into them, so the next merge
+# joins without shuffling the stored side.  Larger masters get more (about 256 MB each).
 MASTER_BUCKETS = 64
 
 
+def master_buckets(spark: SparkSession, folder: str) -> int:
+    """Bucket count for a master the size of the stored one (a power of two, at least 64)."""
+    return sinks.bucket_count(spark, table_path(folder, "panel_master"), MASTER_BUCKETS)
+
+
 def _write_master(
     spark: SparkSession,
     merged: DataFrame,
@@ -125,7 +130,9 @@ def merge_master_all_stages(spark: SparkSession, folder: str, now: dt.datetime |
     stored = read_table(spark, folder, "panel_master")
     stages = stage_tables(spark, folder)
     merged = P.merge_all(stored, stages, run)
-    result = _write_master(spark, merged, "panel_master", stored, _live_keys(list(stages.values())))
+    result = _write_master(
+        spark, merged, "panel_master", stored, _live_keys(list(stages.values())), master_buckets(spark, folder)
+    )
     return result.select(
         KEY,
         _origin(UPDATED).alias("origin"),
@@ -145,7 +152,9 @@ def _merge_one(spark: SparkSession, folder: str, stage: str, now: dt.datetime |
     stored = read_table(spark, folder, "panel_master")
     rows = read_table(spark, folder, schemas.STAGE_TABLES[stage])
     merged = P.merge_stage(stored, rows, stage, run)
-    result = _write_master(spark, merged, f"panel_master_{stage.lower()}", stored, _live_keys([rows]))
+    result = _write_master(
+        spark, merged, f"panel_master_{stage.lower()}", stored, _live_keys([rows]), master_buckets(spark, folder)
+    )
     return result.withColumn("origin", _origin(UPDATED)).withColumn("current_stage", F.trim("current_stage"))
 
 
@@ -210,7 +219,7 @@ def merge_stage_presence(spark: SparkSession, folder: str) -> DataFrame:
     stages = stage_tables(spark, folder)
     merged = P.merge_presence(stored, stages)
     batch_keys = P.stage_presence(stages).select(KEY)
-    result = _write_master(spark, merged, "panel_master_flags", stored, batch_keys)
+    result = _write_master(spark, merged, "panel_master_flags", stored, batch_keys, master_buckets(spark, folder))
     return result.select(KEY, "array_update_flag", "feol_update_flag", "beol_update_flag")
 
 

@@ -165,6 +165,17 @@ def _folder_bytes(spark: SparkSession, path: str) -> int:
     return int(fs.getContentSummary(p).getLength())
 
 
+def bucket_count(spark: SparkSession, path: str, minimum: int = 64, bucket_bytes: int = 256 * 1024 * 1024) -> int:
+    """Buckets for a table stored at ``path``: about ``bucket_bytes`` each, at least ``minimum``.
+
+    Rounded up to a power of two, so the count changes rarely as the table
+    grows and consecutive writes usually keep the same bucket layout.
+    """
+    size = _folder_bytes(spark, path) if path_exists(spark, path) else 0
+    wanted = max(minimum, math.ceil(size / bucket_bytes))
+    return 1 << (wanted - 1).bit_length()
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     return path_exists(spark, path)
 
