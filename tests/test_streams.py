@@ -60,3 +60,12 @@ def test_master_stream_equals_batch_merge(spark, data_root, tmp_path):
         spark.read.parquet(f"{folder}/panel_master.parquet"), master.stage_tables(spark, folder), ts_lit(NOW)
     )
     assert _rows(streamed, ()) == _rows(batch, ())
+
+
+def test_batch_clock_is_reused_on_retry(spark, tmp_path):
+    from tracelake.streaming.batches import batch_clock, finished_batches
+
+    root = str(tmp_path / "batches")
+    first = batch_clock(spark, root, 3)
+    assert batch_clock(spark, root, 3) == first
+    assert finished_batches(spark, root) == []

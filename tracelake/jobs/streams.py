@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tracelake.jobs.master import UPDATED, _origin
 from tracelake.operators.merge import ORIGIN
 from tracelake.plans import schemas
-from tracelake.session import local_now, new_location
+from tracelake.session import new_location
 from tracelake.sources.tables import table_path
 from tracelake.streaming.defect_stream import stream_defect_load
 from tracelake.streaming.master_stream import stream_master_merge
@@ -25,7 +25,7 @@ def stream_load_defect(spark: SparkSession, folder: str, now: dt.datetime | None
         f"{root}/table",
         f"{root}/batches",
         f"{root}/checkpoint",
-        now or local_now(spark),
+        now,
     )
 
 
@@ -34,7 +34,7 @@ def stream_merge_master(spark: SparkSession, folder: str, now: dt.datetime | Non
     root = new_location(spark, "master_stream")
     paths = {stage: table_path(folder, name) for stage, name in schemas.STAGE_TABLES.items()}
     merged = stream_master_merge(
-        spark, paths, table_path(folder, "panel_master"), f"{root}/batches", f"{root}/checkpoint", now or local_now(spark)
+        spark, paths, table_path(folder, "panel_master"), f"{root}/batches", f"{root}/checkpoint", now
     )
     return merged.select(
         "tft_chip_id_rrn",

@@ -7,8 +7,12 @@ failure recomputes and overwrites the same folder instead of applying twice.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import SparkSession
 
+from tracelake.session import local_now, path_exists
+
 
 def batch_path(root: str, batch_id: int) -> str:
     return f"{root.rstrip('/')}/batch={batch_id:012d}"
@@ -45,3 +49,17 @@ def stream_path(path: str) -> str:
     """
     path = path.rstrip("/")
     return f"{path[:-1]}[{path[-1]}]"
+
+
+def batch_clock(spark: SparkSession, root: str, batch_id: int) -> dt.datetime:
+    """The run time of a batch: taken once, stored beside the batch, reused when it is retried.
+
+    A batch replayed after a failure or a restart therefore stamps the same
+    time and recomputes exactly the same rows.
+    """
+    path = f"{root.rstrip('/')}/clock={batch_id:012d}"
+    if path_exists(spark, f"{path}/_SUCCESS"):
+        return spark.read.parquet(path).first()[0]
+    now = local_now(spark)
+    spark.createDataFrame([(now,)], "run_time timestamp_ntz").coalesce(1).write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path).first()[0]

@@ -20,18 +20,18 @@ from tracelake.plans import loads as L
 from tracelake.plans import schemas
 from tracelake.session import ts_lit
 from tracelake.sources.tables import read_path
-from tracelake.streaming.batches import batch_path, stream_path
+from tracelake.streaming.batches import batch_clock, batch_path, stream_path
 
 
-def defect_batch_step(spark: SparkSession, table: str, batches: str, now: dt.datetime):
+def defect_batch_step(spark: SparkSession, table: str, batches: str, now: dt.datetime | None):
     """The foreachBatch function: dedup one micro-batch and upsert it into ``table``."""
     spec = L.SUBJECTS["defect"]
     feed_schema = schemas.schema("defect_feed")
     schema = L.central_schema(spec, feed_schema)
     partition_by = list(spec.partition_by)
-    run = ts_lit(now)
 
     def step(batch: DataFrame, batch_id: int) -> None:
+        run = ts_lit(now or batch_clock(spark, batches, batch_id))
         rows = L.prepare(batch, spec, None, None, run)
         policy = L.not_older(spec.version_col, schema.fieldNames())
         L.upsert_table(
@@ -47,10 +47,13 @@ def stream_defect_load(
     table: str,
     batches: str,
     checkpoint: str,
-    now: dt.datetime,
+    now: dt.datetime | None = None,
     max_files_per_trigger: int | None = None,
 ) -> DataFrame:
-    """Run the defect stream until no input remains, then return the central table."""
+    """Run the defect stream until no input remains, then return the central table.
+
+    Without ``now`` each batch stamps its own run time, stored with the batch.
+    """
     reader = spark.readStream.schema(schemas.schema("defect_feed"))
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)

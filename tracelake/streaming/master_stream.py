@@ -22,15 +22,16 @@ from tracelake.plans import schemas
 from tracelake.session import ts_lit
 from tracelake.sources import sinks
 from tracelake.sources.tables import read_path
-from tracelake.streaming.batches import batch_path, finished_batches, previous_batch, stream_path
+from tracelake.streaming.batches import batch_clock, batch_path, finished_batches, previous_batch, stream_path
 
 MERGED_SCHEMA = schemas.schema_of(schemas.MASTER_COLUMNS + [(ORIGIN, "string")])
 
 
-def master_batch_step(spark: SparkSession, initial_master: str, root: str, now: dt.datetime, buckets: int = 64):
-    run = ts_lit(now)
-
+def master_batch_step(
+    spark: SparkSession, initial_master: str, root: str, now: dt.datetime | None, buckets: int = 64
+):
     def step(batch: DataFrame, batch_id: int) -> None:
+        run = ts_lit(now or batch_clock(spark, root, batch_id))
         prev = previous_batch(spark, root, batch_id)
         if prev is None:
             stored = read_path(spark, initial_master, P.MASTER_SCHEMA)
@@ -53,9 +54,12 @@ def stream_master_merge(
     initial_master: str,
     root: str,
     checkpoint: str,
-    now: dt.datetime,
+    now: dt.datetime | None = None,
 ) -> DataFrame:
-    """Run the master stream until no input remains; return the last batch's merge result."""
+    """Run the master stream until no input remains; return the last batch's merge result.
+
+    Without ``now`` each batch stamps its own run time, stored with the batch.
+    """
     union = None
     for stage, path in stage_paths.items():
         cols = schemas.STAGE_COLUMNS[stage]
