@@ -13,7 +13,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tracelake.llm import (
-    language_id, minhash, packing, quality_classifier, quality_rules, sentence_pieces, token_counts, url_rules, vector_join
+    language_id, minhash, packing, quality_classifier, quality_rules, sentence_pieces, suffix_dedup,
+    token_counts, url_rules, vector_join
 )
 
 
@@ -89,13 +90,18 @@ def count_document_tokens(spark: SparkSession, folder: str) -> DataFrame:
     return counted.select("doc_id", "n_bytes", "n_tokens", (F.col("n_tokens") > CONTEXT_TOKENS).alias("over_limit"), "fit_chars")
 
 
-def pack_documents(spark: SparkSession, folder: str) -> DataFrame:
-    """Training sequences: where each piece of each tokenised document lies."""
-    pieces = packing.token_pieces(_documents(spark, folder), _tokenizer("byte_bpe_50k.json"), SEQUENCE_TOKENS)
+def packed(docs: DataFrame) -> DataFrame:
+    """Training sequences of ``docs``: where each piece of each tokenised document lies."""
+    pieces = packing.token_pieces(docs, _tokenizer("byte_bpe_50k.json"), SEQUENCE_TOKENS)
     pieces = pieces.withColumn("ids_crc32", F.crc32("token_ids")).drop("token_ids")
     return packing.pack_best_fit(pieces, SEQUENCE_TOKENS)
 
 
+def pack_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Training sequences of all documents."""
+    return packed(_documents(spark, folder))
+
+
 def encode_documents(spark: SparkSession, folder: str) -> DataFrame:
     """SentencePiece tokens of each document, and whether they decode to the same text."""
     model = _tokenizer("piece_bpe_32k.model")
@@ -107,3 +113,9 @@ def encode_documents(spark: SparkSession, folder: str) -> DataFrame:
 def link_near_vectors(spark: SparkSession, folder: str) -> DataFrame:
     """Embeddings of one label with a cosine of 0.98 or more, linked and grouped."""
     return vector_join.link_vectors(spark.read.parquet(f"{folder}/embeddings.parquet"), least_cosine=0.98)
+
+
+def remove_repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """What remains of each document without strings of 100 bytes that stand earlier in the corpus."""
+    found = suffix_dedup.remove_repeats(_documents(spark, folder), length=100)
+    return found.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
