@@ -116,7 +116,8 @@ def pack_best_fit(pieces: DataFrame, capacity: int) -> DataFrame:
     ``capacity``.  Ties are ranked by doc_id and piece; repeated rows each get a place.
     """
     spot = F.monotonically_increasing_id().bitwiseAND((1 << 33) - 1)
-    ordered = pieces.repartitionByRange("length", "doc_id", "piece").sortWithinPartitions("length", "doc_id", "piece")
+    # Range sorting reads its input twice, so the pieces are made once and stored.
+    ordered = stored(pieces, "pieces").repartitionByRange("length", "doc_id", "piece").sortWithinPartitions("length", "doc_id", "piece")
     ordered = stored(ordered.withColumns({"_part": F.spark_partition_id(), "_spot": spot}), "pieces")
     # One row a class and partition; sorted by length, they are about as many as both together.
     shares = ordered.groupBy("length", "_part").agg(F.min("_spot").alias("spot"), F.count("*").alias("n")).collect()
