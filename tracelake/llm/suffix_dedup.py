@@ -29,7 +29,7 @@ STRETCH = 1 << 18
 #: Suffixes in one run, and passages compared at a time.
 RUN, CHUNK = 100_000, 2_000_000
 #: Repeated segments that one merge takes on average.
-MERGE = 100_000
+MERGE = 25_000
 _BYTE = mixed(np.arange(1, 257, dtype=np.uint64))
 
 
