@@ -25,7 +25,7 @@ from tracelake.llm.prefix_bpe import PrefixEncoder
 MARK = "▁"
 _WORD = re.compile(f"{MARK}*[^{MARK}]+|{MARK}+")
 #: Words kept between batches, and characters whose words are looked up together.
-MAX_KNOWN = 1_000_000
+MAX_KNOWN = 600_000
 GROUP = 4 << 20
 
 
@@ -53,6 +53,11 @@ class PieceCodec:
         parts = {p: found for p in costs if len(p) > 1 and (found := _last_merge(p, costs))}
         self._encoder = PrefixEncoder(parts, costs, lambda a, b: costs.get(a + b))
         self._codes = {p: array("i", [i]).tobytes() for p, i in self._ids.items()}
+        self._spelt = [b""] * len(size)
+        for piece, i in self._ids.items():
+            self._spelt[i] = piece.replace(MARK, " ").encode()
+        for value, i in self._bytes.items():
+            self._spelt[i] = bytes([value])
         self._known: dict[str, bytes] = {}
 
     def _code(self, piece: str) -> bytes:
@@ -97,8 +102,10 @@ class PieceCodec:
             for words in group:
                 yield b"".join(map(self._known.__getitem__, words))
 
-    def decode(self, ids: list[int]) -> str:
-        return self._model.decode(ids)
+    def decode(self, ids: np.ndarray) -> str:
+        """The text that token ids stand for; control tokens have none."""
+        data = b"".join(map(self._spelt.__getitem__, ids.tolist()))
+        return data.removeprefix(b" ").decode("utf-8", "replace")
 
 
 @lru_cache(maxsize=1)
@@ -136,7 +143,8 @@ def decode_tokens(tokens: DataFrame, model_file: str) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            texts = [None if ids is None else _codec(model).decode(ids) for ids in batch["token_ids"].to_pylist()]
+            codec = _codec(model)
+            texts = [codec.decode(ids.values.to_numpy(zero_copy_only=False)) if ids.is_valid else None for ids in batch["token_ids"]]
             yield batch.append_column("text", pa.array(texts, pa.string()))
 
     rows = tokens.drop("text")
