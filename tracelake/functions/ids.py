@@ -223,7 +223,10 @@ def add_chip_key(
     staged = df.withColumns({"_id_lot": strip(F.col(lot_col)), "_id_chip": strip(F.col(chip_col))})
     staged = staged.withColumn("_id_src", key_source(F.col("_id_lot"), F.col("_id_chip")))
     lot, chip, src = F.col("_id_lot"), F.col("_id_chip"), F.col("_id_src")
-    ok = _lot_ok(lot) & (F.length(chip) > 0) & F.regexp_replace(src, r"\|", "").rlike(VALID_FOLD)
+    # A chip of length 15 folds in two parts joined by one bar; any other bar comes from the data.
+    plain = F.replace(src, F.lit("|"), F.lit(""))
+    bars = F.when(F.length(chip) == 15, 1).otherwise(0)
+    ok = _lot_ok(lot) & (F.length(chip) > 0) & plain.rlike(VALID_FOLD) & (F.length(src) - F.length(plain) == bars)
     joined = F.concat(fold(_sub(chip, 1, 3), mode).cast("string"), fold(_sub(chip, 4, 15), mode).cast("string"))
     value = F.when(F.length(chip) == 15, joined.cast("decimal(30,0)")).otherwise(fold(src, mode).cast("decimal(30,0)"))
     return staged.withColumn(out, F.when(ok & src.isNotNull(), value).cast("decimal(30,0)")).drop(

@@ -13,7 +13,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tracelake.functions.text import trim_stage
-from tracelake.jobs.loads import WINDOW_START, load_central
+from tracelake.jobs.loads import WINDOW_END, WINDOW_START, load_central
+from tracelake.jobs.pcc import load_pcc_codes
 from tracelake.jobs.master import stage_tables
 from tracelake.operators import filters as FL
 from tracelake.operators import reconcile as R
@@ -48,7 +49,7 @@ def _defect_sides(spark: SparkSession, folder: str, day=AUDIT_DAY, cutoff=LEGACY
     legacy = FL.loaded_by(read_table(spark, folder, "defect_legacy"), "legacy_loaded_at", cutoff).drop(
         "legacy_loaded_at"
     )
-    central = load_central(spark, folder, "defect").drop("loaded_at")
+    central = load_central(spark, folder, "defect", WINDOW_START, WINDOW_END).drop("loaded_at")
     sides = []
     for df in (legacy, central):
         df = trim_stage(FL.in_window(df, "test_time", day[0], day[1]))
@@ -129,7 +130,7 @@ def completeness_defect(
 
 def count_parity_defect(spark: SparkSession, folder: str) -> DataFrame:
     """Total rows of the legacy defect copy against the new central defect table."""
-    return R.count_parity(read_table(spark, folder, "defect_legacy"), load_central(spark, folder, "defect"))
+    return R.count_parity(read_table(spark, folder, "defect_legacy"), load_central(spark, folder, "defect", WINDOW_START, WINDOW_END))
 
 
 def completeness_qa(
@@ -211,7 +212,7 @@ def multiplicity_qa(spark: SparkSession, folder: str) -> DataFrame:
     key = ["fab_code", "process_stage", "tft_chip_id_rrn", "test_time", "judge_crit"]
     feed = read_table(spark, folder, "qa_feed")
     expected = trim_stage(FL.in_window(feed, "update_dtm", WINDOW_START, "2026-05-01 00:00:00")).distinct()
-    actual = load_central(spark, folder, "qa")
+    actual = load_central(spark, folder, "qa", WINDOW_START, WINDOW_END)
     return R.multiplicity_diff(expected, actual, key)
 
 
@@ -222,7 +223,7 @@ def pair_legacy_sentinel(spark: SparkSession, folder: str) -> DataFrame:
     plain key parts stay equi-join keys and the sentinel parts are a residual
     condition, so the join remains a hash join.
     """
-    new = load_central(spark, folder, "defect")
+    new = load_central(spark, folder, "defect", WINDOW_START, WINDOW_END)
     legacy = trim_stage(read_table(spark, folder, "defect_legacy"))
     plain = ["fab_code", "process_stage", "tft_chip_id_rrn", "test_type", "test_time", "test_signal_no", "test_gate_no"]
     paired = R.pair_with_sentinel(new, legacy, plain, ["defect_code", "test_position"], {"grade": "legacy_grade"})
@@ -292,7 +293,7 @@ def audit_scrap_profiles(
 ) -> DataFrame:
     """An earlier scrap load against the current one under strict and relaxed profiles, one pass."""
     expected = FL.in_window(load_central(spark, folder, "scrap", WINDOW_START, earlier_end), "scrap_mfg_day", start, end, closed=True)
-    actual = FL.in_window(load_central(spark, folder, "scrap"), "scrap_mfg_day", start, end, closed=True)
+    actual = FL.in_window(load_central(spark, folder, "scrap", WINDOW_START, WINDOW_END), "scrap_mfg_day", start, end, closed=True)
     paired = R.pair(expected, actual, ["fab_code", "process_stage", "tft_chip_id_rrn"], null_safe=False)
     times = {"event_dtm", "unscrap_flag_dtm"}
     flagged = R.profile_mismatches(paired, SCRAP_PROFILES, times)
@@ -380,3 +381,28 @@ def audit_master_profiles(
     expected = read_table(spark, folder, "panel_master")
     new_master = P.merge_all(expected, stage_tables(spark, folder), ts_lit(local_now(spark))).drop("_origin")
     return master_profile_audit(expected, new_master, start, end)
+
+
+def scan_site_sources(
+    spark: SparkSession,
+    folder: str,
+    start: str = WINDOW_START,
+    end: str = WINDOW_END,
+    central_end: str = "2026-03-20 00:00:00",
+) -> DataFrame:
+    """Each site's newest PCC rows under its own fab codes, and whether an earlier central load holds them.
+
+    Rows that a site sent under another site's fab code are left out.
+    """
+    key = ["fab_code", "process_stage", "tft_chip_id_rrn", "pcc_code"]
+    own = read_table(spark, folder, "site_settings").select("site_id", "fab_code").distinct()
+    feed = read_table(spark, folder, "pcc_code_feed")
+    rows = trim_stage(FL.in_window(feed, "update_dtm", start, end)).join(own, ["site_id", "fab_code"], "left_semi")
+    newest = newest_per_key(rows.select(*feed.columns), ["site_id", *key], "update_dtm")
+    listed = newest.select(
+        *key, "chip_id", "array_lot_id", "pcc_reason_code", "sheet_id", "x_axis", "y_axis", "def_desc", "op_id",
+        "create_dtm", "update_dtm",
+    ).distinct()
+    central = load_pcc_codes(spark, feed, end=central_end, start=start)
+    held = central.select(*key).dropna().distinct().withColumn("in_central", F.lit(True))
+    return listed.join(held, key, "left").select(*listed.columns, F.coalesce("in_central", F.lit(False)).alias("in_central"))

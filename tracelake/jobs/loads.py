@@ -2,7 +2,8 @@
 
 Each job loads one subject's window from the feed table of a data folder
 into a fresh central table under the work root, by upsert, and returns the
-central table read back.  The default window covers the whole feed history.
+central table read back.  ``load_central`` loads every row with a version time unless
+it is given a window; the named jobs load the season from February to April 2026.
 """
 
 from __future__ import annotations
@@ -15,6 +16,7 @@ from tracelake.plans import loads as L
 from tracelake.session import local_now, new_location, ts_lit
 from tracelake.sources.tables import read_table
 
+# The season that the named jobs load.
 WINDOW_START = "2026-02-01 00:00:00"
 WINDOW_END = "2026-05-01 00:00:00"
 
@@ -27,8 +29,8 @@ def load_central(
     spark: SparkSession,
     folder: str,
     subject: str,
-    start: str | dt.datetime | None = WINDOW_START,
-    end: str | dt.datetime | None = WINDOW_END,
+    start: str | dt.datetime | None = None,
+    end: str | dt.datetime | None = None,
     now: dt.datetime | None = None,
     target: str | None = None,
 ) -> DataFrame:
@@ -41,32 +43,32 @@ def load_central(
 
 def load_defect_central(spark: SparkSession, folder: str) -> DataFrame:
     """All sites' defect rows: newest version per business key, upserted, partitioned by stage and fab."""
-    return load_central(spark, folder, "defect")
+    return load_central(spark, folder, "defect", WINDOW_START, WINDOW_END)
 
 
 def load_qa_central(spark: SparkSession, folder: str) -> DataFrame:
     """All sites' QA results, newest version per business key (sheet rows group on the NULL key)."""
-    return load_central(spark, folder, "qa")
+    return load_central(spark, folder, "qa", WINDOW_START, WINDOW_END)
 
 
 def load_qa_defect_central(spark: SparkSession, folder: str) -> DataFrame:
     """The QA defect table from QA site rows: newest version per QA key and defect code."""
-    return load_central(spark, folder, "qadefect")
+    return load_central(spark, folder, "qadefect", WINDOW_START, WINDOW_END)
 
 
 def load_fma_central(spark: SparkSession, folder: str) -> DataFrame:
     """Failure-analysis rows: dedup per source key, then newest row per central key, upserted."""
-    return load_central(spark, folder, "fma")
+    return load_central(spark, folder, "fma", WINDOW_START, WINDOW_END)
 
 
 def load_material_central(spark: SparkSession, folder: str) -> DataFrame:
     """Material assembly rows with derived chip key and unified ID, newest version per key."""
-    return load_central(spark, folder, "material")
+    return load_central(spark, folder, "material", WINDOW_START, WINDOW_END)
 
 
 def load_scrap_central(spark: SparkSession, folder: str) -> DataFrame:
     """Scrap and unscrap events: newest version per fab, stage and chip key."""
-    return load_central(spark, folder, "scrap")
+    return load_central(spark, folder, "scrap", WINDOW_START, WINDOW_END)
 
 
 def load_test_central(

@@ -85,6 +85,15 @@ def defects_reaching_cell(spark: SparkSession, folder: str) -> DataFrame:
     return kept.select("fab_code", "site_id", KEY, "test_type", "test_time", "defect_code", "grade", "update_dtm")
 
 
+def reached_stage_defects_beol(spark: SparkSession, folder: str) -> DataFrame:
+    """Defect rows from before BEOL of panels that the master shows at a BEOL fab already."""
+    defects = trim_stage(read_table(spark, folder, "defect_feed")).where(F.col("process_stage").isin("ARRAY", "FEOL"))
+    kept = reached(defects, read_table(spark, folder, "panel_master"), "beol_fab_code")
+    return kept.select(
+        "fab_code", "process_stage", "site_id", KEY, "test_type", "test_time", "defect_code", "grade", "update_dtm"
+    )
+
+
 def fma_cohort_history(
     spark: SparkSession,
     folder: str,

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from tracelake.jobs.loads import WINDOW_END, WINDOW_START
 from tracelake.plans import loads as L
 from tracelake.session import local_now, new_location, ts_lit
+from tracelake.sources.tables import read_table
 
 
 def cell_loader(stage: str):
@@ -31,8 +32,8 @@ def load_pcc_codes(
     pcc_rows: DataFrame,
     feol_sites: list | None = None,
     beol_sites: list | None = None,
-    start: str = WINDOW_START,
-    end: str = WINDOW_END,
+    start: str | None = None,
+    end: str | None = None,
     now: dt.datetime | None = None,
     target: str | None = None,
 ) -> DataFrame:
@@ -41,3 +42,8 @@ def load_pcc_codes(
     steps = [(feol_sites, cell_loader("FEOL")), (beol_sites, cell_loader("BEOL"))]
     path = target or new_location(spark, "central_pcccode")
     return L.load_routed(spark, pcc_rows, path, L.SUBJECTS["pcccode"], steps, start, end, run)
+
+
+def load_pcc_code_central(spark: SparkSession, folder: str) -> DataFrame:
+    """The season's PCC rows through the two cell loaders into the central table."""
+    return load_pcc_codes(spark, read_table(spark, folder, "pcc_code_feed"), start=WINDOW_START, end=WINDOW_END)

@@ -16,7 +16,6 @@ overwrite; partitions the batch does not touch are never read or written.
 from __future__ import annotations
 
 import datetime as dt
-import functools
 from collections.abc import Callable
 from dataclasses import dataclass, field
 
@@ -34,7 +33,6 @@ from tracelake.sources import sinks
 from tracelake.sources.tables import read_path
 
 PARTITION_BY = ["process_stage", "fab_code"]
-MAX_LISTED_PARTITIONS = 10_000
 
 
 @dataclass(frozen=True)
@@ -83,7 +81,7 @@ SUBJECTS: dict[str, SubjectSpec] = {
         extra_columns=(("tft_chip_id_rrn", "decimal(30,0)"), ("unified_chip_id", "string")),
     ),
     "scrap": SubjectSpec("scrap", "scrap_feed", _BASE),
-    "pcccode": SubjectSpec("pcccode", "pcc_feed", _BASE + ("pcc_code",)),
+    "pcccode": SubjectSpec("pcccode", "pcc_code_feed", _BASE + ("pcc_code",)),
 }
 
 
@@ -127,22 +125,26 @@ def prepare(
     return rows.withColumn("loaded_at", loaded_at)
 
 
-def _partition_filter(parts: list, partition_by: list[str]) -> Column:
-    conds = [
-        functools.reduce(lambda a, b: a & b, [F.col(c).eqNullSafe(F.lit(row[c])) for c in partition_by])
-        for row in parts
-    ]
-    return functools.reduce(lambda a, b: a | b, conds)
+def _partition_name(partition_by: list[str]) -> Column:
+    """The partition values as one text in which NULL differs from every value."""
+    return F.concat_ws("\n", *(F.coalesce(F.concat(F.lit("="), F.col(c).cast("string")), F.lit("-")) for c in partition_by))
 
 
 def touched(target: DataFrame, batch: DataFrame, partition_by: list[str]) -> DataFrame:
-    """The target rows in partitions the batch touches (pruned at the scan when listable)."""
-    parts = batch.select(*partition_by).distinct().limit(MAX_LISTED_PARTITIONS + 1).collect()
-    if not parts:
-        return target.limit(0)
-    if len(parts) > MAX_LISTED_PARTITIONS:
-        return target.join(batch.select(*partition_by).distinct(), partition_by, "left_semi")
-    return target.where(_partition_filter(parts, partition_by))
+    """The target rows in partitions the batch touches.
+
+    The filter reads partition columns alone, so other partitions are pruned at the scan.
+    A NULL partition value is a partition like any other.
+    """
+    name = _partition_name(partition_by)
+    parts = [r[0] for r in batch.select(name).distinct().collect()]
+    return target.where(name.isin(parts)) if parts else target.limit(0)
+
+
+def _swap_in(spark: SparkSession, merged: str, path: str, schema: StructType, partition_by: list[str]) -> None:
+    """Replace the partitions of ``path`` that ``merged`` holds; may be repeated."""
+    rows = read_path(spark, merged, schema).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    rows.partitionBy(*partition_by).parquet(path)
 
 
 def upsert_table(
@@ -163,8 +165,14 @@ def upsert_table(
     The batch is computed once: it is staged partitioned like the target, so
     listing its partitions is cheap and the merge reads the staged copy.  The
     merged partitions are written to ``merged_path`` (a fresh folder when not
-    given) and swapped into the target with a dynamic partition overwrite.
+    given) and swapped into the target with a dynamic partition overwrite.  If
+    ``merged_path`` is complete already, an earlier attempt was interrupted
+    while swapping; its merged partitions are swapped in again, because the
+    target may lack rows by then.
     """
+    if merged_path and sinks.exists(spark, f"{merged_path}/_SUCCESS"):
+        _swap_in(spark, merged_path, path, schema, partition_by)
+        return read_path(spark, path, schema)
     if not sinks.exists(spark, path):
         sinks.create_like(spark, schema, path, partition_by)
     target = read_path(spark, path, schema)
@@ -172,14 +180,9 @@ def upsert_table(
     old = touched(target, staged_batch, partition_by)
     merged = M.upsert(old, staged_batch, key, update=update, null_safe=True).drop(M.ORIGIN)
     out = merged_path or new_location(spark, "merged")
-    sinks.overwrite(merged, out, partition_by)
-    (
-        read_path(spark, out, schema)
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(*partition_by)
-        .parquet(path)
-    )
+    # Rebalanced, each partition gets few files however many tasks merged it.
+    sinks.overwrite(merged.hint("rebalance", *partition_by), out, partition_by)
+    _swap_in(spark, out, path, schema, partition_by)
     delete_own(spark, batch_loc)
     if merged_path is None:
         delete_own(spark, out)
@@ -187,12 +190,20 @@ def upsert_table(
 
 
 def not_older(version_col: str, columns: list[str]) -> dict[str, M.Policy]:
-    """Update plan that replaces a stored row only when the incoming version is not older."""
+    """Update plan that replaces a stored row only by a newer version, whatever order they arrive in.
+
+    Of equal versions the row that is greater as text stays, as within one batch; the run
+    time ``loaded_at`` is no part of that comparison.
+    """
+    compared = [c for c in columns if c != "loaded_at"]
+
+    def wins(S: M.Accessor, T: M.Accessor) -> Column:
+        texts = (F.struct(*(side(c).cast("string").alias(c) for c in compared)) for side in (S, T))
+        tied = (S(version_col) == T(version_col)) & (next(texts) >= next(texts))
+        return T(version_col).isNull() | (S(version_col) > T(version_col)) | tied
 
     def pick(c: str) -> M.Policy:
-        return lambda S, T: F.when(
-            T(version_col).isNull() | (S(version_col) >= T(version_col)), S(c)
-        ).otherwise(T(c))
+        return lambda S, T: F.when(wins(S, T), S(c)).otherwise(T(c))
 
     return {c: pick(c) for c in columns}
 

@@ -38,9 +38,17 @@ ARRAY_TEST_COLUMNS = (
     "array_wh_shipping_dtm",
     "array_input_part_no",
 )
-FEOL_OWN_COLUMNS = tuple(
-    f"feol_{n}"
-    for n in "fab_code site_id chip_type wo_id batch_id product_code abbr_no model_no part_no shipping_flag".split()
+FEOL_OWN_COLUMNS = (
+    "feol_fab_code",
+    "feol_site_id",
+    "feol_chip_type",
+    "feol_wo_id",
+    "feol_batch_id",
+    "feol_product_code",
+    "feol_abbr_no",
+    "feol_model_no",
+    "feol_part_no",
+    "feol_shipping_flag",
 )
 UPDATE_TIMES = ("array_update_dtm", "feol_update_dtm", "beol_update_dtm", "update_dtm")
 
@@ -148,8 +156,6 @@ def stage_plan(stage: str, now: Column) -> tuple[dict[str, M.Policy], dict[str,
             p = {"FEOL": M.guard_null, "BEOL": M.take_source, "ALL": M.guard_null}.get(stage, lambda c: None)(col)
         elif g in ("cf", "cell_process_type"):
             p = M.guard_null(col) if stage in ("FEOL", "ALL") else None
-            if g == "cell_process_type" and stage == "ALL":
-                insert[col] = lambda S, T: F.lit(None).cast("string")
         elif g == "cell_scrap":
             if stage == "FEOL":
                 update.update(M.own_clock("cell_scrap_flag", "cell_scrap_flag_dtm"))

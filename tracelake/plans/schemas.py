@@ -32,77 +32,291 @@ def _ddl(cols: list[tuple[str, str]]) -> str:
     return ", ".join(f"{name} {dtype}" for name, dtype in cols)
 
 
-def _strings(prefix: str, names: str) -> list[tuple[str, str]]:
-    return [(f"{prefix}_{n}", "string") for n in names.split()]
-
-
-def _times(prefix: str, names: str) -> list[tuple[str, str]]:
-    return [(f"{prefix}_{n}", TS) for n in names.split()]
-
-
-_ARRAY_FLAGS = "scrap shipping terminate recycle input_cancel"
-
 # Columns of the ARRAY stage snapshot, in stored order (30 columns).
-ARRAY_COLUMNS: list[tuple[str, str]] = (
-    [
-        ("create_date", "date"),
-        ("create_dtm", TS),
-        ("event_dtm", TS),
-        ("current_stage", "string"),
-        ("tft_chip_id_rrn", KEY),
-        ("tft_glass_id", "string"),
-        ("tft_sub_sheet_id", "string"),
-        ("tft_chip_id", "string"),
-        ("array_fab_code", FAB),
-        ("array_start_date", TS),
-        ("array_comp_dtm", TS),
-    ]
-    + _strings("array", "site_id chip_type wo_id lot_id product_code abbr_no model_no part_no final_grade")
-    + [(f"array_{f}_flag", "string") for f in _ARRAY_FLAGS.split()]
-    + [(f"array_{f}_flag_dtm", TS) for f in _ARRAY_FLAGS.split()]
-)
+ARRAY_COLUMNS: list[tuple[str, str]] = [
+    ("create_date", "date"),
+    ("create_dtm", TS),
+    ("event_dtm", TS),
+    ("current_stage", "string"),
+    ("tft_chip_id_rrn", KEY),
+    ("tft_glass_id", "string"),
+    ("tft_sub_sheet_id", "string"),
+    ("tft_chip_id", "string"),
+    ("array_fab_code", FAB),
+    ("array_start_date", TS),
+    ("array_comp_dtm", TS),
+    ("array_site_id", "string"),
+    ("array_chip_type", "string"),
+    ("array_wo_id", "string"),
+    ("array_lot_id", "string"),
+    ("array_product_code", "string"),
+    ("array_abbr_no", "string"),
+    ("array_model_no", "string"),
+    ("array_part_no", "string"),
+    ("array_final_grade", "string"),
+    ("array_scrap_flag", "string"),
+    ("array_shipping_flag", "string"),
+    ("array_terminate_flag", "string"),
+    ("array_recycle_flag", "string"),
+    ("array_input_cancel_flag", "string"),
+    ("array_scrap_flag_dtm", TS),
+    ("array_shipping_flag_dtm", TS),
+    ("array_terminate_flag_dtm", TS),
+    ("array_recycle_flag_dtm", TS),
+    ("array_input_cancel_flag_dtm", TS),
+]
 
 # Columns that the FEOL and BEOL snapshots both add after the ARRAY columns.
-_CELL_SHARED: list[tuple[str, str]] = (
-    [
-        ("mapping_tft_chip_id_rrn", KEY),
-        ("array_1st_grade", "string"),
-        ("array_input_part_no", "string"),
-    ]
-    + _times("array", "1st_test_time final_test_time update_dtm wh_shipping_dtm")
-    + [("feol_fab_code", FAB)]
-    + _times("feol", "start_date receive_dtm shipping_flag_dtm")
-    + _strings("feol", "site_id chip_type wo_id batch_id product_code abbr_no model_no part_no shipping_flag")
-    + [("prt_fab_code", FAB), ("prt_shipping_flag_dtm", TS)]
-    + _strings(
-        "prt",
-        "wo_id product_code model_no abbr_no lot_id glass_id chip_id part_no final_grade shipping_flag",
-    )
-    + [("cell_scrap_flag", "string"), ("cell_scrap_flag_dtm", TS), ("cell_production_area", "string")]
-)
+_CELL_SHARED: list[tuple[str, str]] = [
+    ("mapping_tft_chip_id_rrn", KEY),
+    ("array_1st_grade", "string"),
+    ("array_input_part_no", "string"),
+    ("array_1st_test_time", TS),
+    ("array_final_test_time", TS),
+    ("array_update_dtm", TS),
+    ("array_wh_shipping_dtm", TS),
+    ("feol_fab_code", FAB),
+    ("feol_start_date", TS),
+    ("feol_receive_dtm", TS),
+    ("feol_shipping_flag_dtm", TS),
+    ("feol_site_id", "string"),
+    ("feol_chip_type", "string"),
+    ("feol_wo_id", "string"),
+    ("feol_batch_id", "string"),
+    ("feol_product_code", "string"),
+    ("feol_abbr_no", "string"),
+    ("feol_model_no", "string"),
+    ("feol_part_no", "string"),
+    ("feol_shipping_flag", "string"),
+    ("prt_fab_code", FAB),
+    ("prt_shipping_flag_dtm", TS),
+    ("prt_wo_id", "string"),
+    ("prt_product_code", "string"),
+    ("prt_model_no", "string"),
+    ("prt_abbr_no", "string"),
+    ("prt_lot_id", "string"),
+    ("prt_glass_id", "string"),
+    ("prt_chip_id", "string"),
+    ("prt_part_no", "string"),
+    ("prt_final_grade", "string"),
+    ("prt_shipping_flag", "string"),
+    ("cell_scrap_flag", "string"),
+    ("cell_scrap_flag_dtm", TS),
+    ("cell_production_area", "string"),
+]
 
 # Columns only the FEOL snapshot has.
 _FEOL_ONLY: list[tuple[str, str]] = [
     ("cell_process_type", "string"),
     ("cf_fab_code", FAB),
     ("cf_shipping_flag_dtm", TS),
-] + _strings(
-    "cf",
-    "site_id lot_id glass_id sub_sheet_id chip_id wo_id product_code abbr_no model_no part_no final_grade shipping_flag",
-)
+    ("cf_site_id", "string"),
+    ("cf_lot_id", "string"),
+    ("cf_glass_id", "string"),
+    ("cf_sub_sheet_id", "string"),
+    ("cf_chip_id", "string"),
+    ("cf_wo_id", "string"),
+    ("cf_product_code", "string"),
+    ("cf_abbr_no", "string"),
+    ("cf_model_no", "string"),
+    ("cf_part_no", "string"),
+    ("cf_final_grade", "string"),
+    ("cf_shipping_flag", "string"),
+]
 
 # Columns only the BEOL snapshot has.
-_BEOL_ONLY: list[tuple[str, str]] = (
-    [("feol_input_part_no", "string")]
-    + _times("feol", "update_dtm wh_receive_dtm wh_shipping_dtm")
-    + [("beol_fab_code", FAB)]
-    + _times("beol", "start_date receive_dtm shipping_flag_dtm")
-    + _strings("beol", "site_id chip_type wo_id batch_id product_code abbr_no model_no part_no shipping_flag")
-    + [("cell_final_grade", "string"), ("cell_input_part_no", "string"), ("cell_source_fab_code", FAB)]
-)
+_BEOL_ONLY: list[tuple[str, str]] = [
+    ("feol_input_part_no", "string"),
+    ("feol_update_dtm", TS),
+    ("feol_wh_receive_dtm", TS),
+    ("feol_wh_shipping_dtm", TS),
+    ("beol_fab_code", FAB),
+    ("beol_start_date", TS),
+    ("beol_receive_dtm", TS),
+    ("beol_shipping_flag_dtm", TS),
+    ("beol_site_id", "string"),
+    ("beol_chip_type", "string"),
+    ("beol_wo_id", "string"),
+    ("beol_batch_id", "string"),
+    ("beol_product_code", "string"),
+    ("beol_abbr_no", "string"),
+    ("beol_model_no", "string"),
+    ("beol_part_no", "string"),
+    ("beol_shipping_flag", "string"),
+    ("cell_final_grade", "string"),
+    ("cell_input_part_no", "string"),
+    ("cell_source_fab_code", FAB),
+]
 
-FEOL_COLUMNS = ARRAY_COLUMNS + _CELL_SHARED + _FEOL_ONLY  # 80 columns
-BEOL_COLUMNS = ARRAY_COLUMNS + _CELL_SHARED + _BEOL_ONLY  # 85 columns
+FEOL_COLUMNS: list[tuple[str, str]] = [
+    ("create_date", "date"),
+    ("create_dtm", TS),
+    ("event_dtm", TS),
+    ("current_stage", "string"),
+    ("tft_chip_id_rrn", KEY),
+    ("tft_glass_id", "string"),
+    ("tft_sub_sheet_id", "string"),
+    ("tft_chip_id", "string"),
+    ("array_fab_code", FAB),
+    ("array_start_date", TS),
+    ("array_comp_dtm", TS),
+    ("array_site_id", "string"),
+    ("array_chip_type", "string"),
+    ("array_wo_id", "string"),
+    ("array_lot_id", "string"),
+    ("array_product_code", "string"),
+    ("array_abbr_no", "string"),
+    ("array_model_no", "string"),
+    ("array_part_no", "string"),
+    ("array_final_grade", "string"),
+    ("array_scrap_flag", "string"),
+    ("array_shipping_flag", "string"),
+    ("array_terminate_flag", "string"),
+    ("array_recycle_flag", "string"),
+    ("array_input_cancel_flag", "string"),
+    ("array_scrap_flag_dtm", TS),
+    ("array_shipping_flag_dtm", TS),
+    ("array_terminate_flag_dtm", TS),
+    ("array_recycle_flag_dtm", TS),
+    ("array_input_cancel_flag_dtm", TS),
+    ("mapping_tft_chip_id_rrn", KEY),
+    ("array_1st_grade", "string"),
+    ("array_input_part_no", "string"),
+    ("array_1st_test_time", TS),
+    ("array_final_test_time", TS),
+    ("array_update_dtm", TS),
+    ("array_wh_shipping_dtm", TS),
+    ("feol_fab_code", FAB),
+    ("feol_start_date", TS),
+    ("feol_receive_dtm", TS),
+    ("feol_shipping_flag_dtm", TS),
+    ("feol_site_id", "string"),
+    ("feol_chip_type", "string"),
+    ("feol_wo_id", "string"),
+    ("feol_batch_id", "string"),
+    ("feol_product_code", "string"),
+    ("feol_abbr_no", "string"),
+    ("feol_model_no", "string"),
+    ("feol_part_no", "string"),
+    ("feol_shipping_flag", "string"),
+    ("prt_fab_code", FAB),
+    ("prt_shipping_flag_dtm", TS),
+    ("prt_wo_id", "string"),
+    ("prt_product_code", "string"),
+    ("prt_model_no", "string"),
+    ("prt_abbr_no", "string"),
+    ("prt_lot_id", "string"),
+    ("prt_glass_id", "string"),
+    ("prt_chip_id", "string"),
+    ("prt_part_no", "string"),
+    ("prt_final_grade", "string"),
+    ("prt_shipping_flag", "string"),
+    ("cell_scrap_flag", "string"),
+    ("cell_scrap_flag_dtm", TS),
+    ("cell_production_area", "string"),
+    ("cell_process_type", "string"),
+    ("cf_fab_code", FAB),
+    ("cf_shipping_flag_dtm", TS),
+    ("cf_site_id", "string"),
+    ("cf_lot_id", "string"),
+    ("cf_glass_id", "string"),
+    ("cf_sub_sheet_id", "string"),
+    ("cf_chip_id", "string"),
+    ("cf_wo_id", "string"),
+    ("cf_product_code", "string"),
+    ("cf_abbr_no", "string"),
+    ("cf_model_no", "string"),
+    ("cf_part_no", "string"),
+    ("cf_final_grade", "string"),
+    ("cf_shipping_flag", "string"),
+]
+BEOL_COLUMNS: list[tuple[str, str]] = [
+    ("create_date", "date"),
+    ("create_dtm", TS),
+    ("event_dtm", TS),
+    ("current_stage", "string"),
+    ("tft_chip_id_rrn", KEY),
+    ("tft_glass_id", "string"),
+    ("tft_sub_sheet_id", "string"),
+    ("tft_chip_id", "string"),
+    ("array_fab_code", FAB),
+    ("array_start_date", TS),
+    ("array_comp_dtm", TS),
+    ("array_site_id", "string"),
+    ("array_chip_type", "string"),
+    ("array_wo_id", "string"),
+    ("array_lot_id", "string"),
+    ("array_product_code", "string"),
+    ("array_abbr_no", "string"),
+    ("array_model_no", "string"),
+    ("array_part_no", "string"),
+    ("array_final_grade", "string"),
+    ("array_scrap_flag", "string"),
+    ("array_shipping_flag", "string"),
+    ("array_terminate_flag", "string"),
+    ("array_recycle_flag", "string"),
+    ("array_input_cancel_flag", "string"),
+    ("array_scrap_flag_dtm", TS),
+    ("array_shipping_flag_dtm", TS),
+    ("array_terminate_flag_dtm", TS),
+    ("array_recycle_flag_dtm", TS),
+    ("array_input_cancel_flag_dtm", TS),
+    ("mapping_tft_chip_id_rrn", KEY),
+    ("array_1st_grade", "string"),
+    ("array_input_part_no", "string"),
+    ("array_1st_test_time", TS),
+    ("array_final_test_time", TS),
+    ("array_update_dtm", TS),
+    ("array_wh_shipping_dtm", TS),
+    ("feol_fab_code", FAB),
+    ("feol_start_date", TS),
+    ("feol_receive_dtm", TS),
+    ("feol_shipping_flag_dtm", TS),
+    ("feol_site_id", "string"),
+    ("feol_chip_type", "string"),
+    ("feol_wo_id", "string"),
+    ("feol_batch_id", "string"),
+    ("feol_product_code", "string"),
+    ("feol_abbr_no", "string"),
+    ("feol_model_no", "string"),
+    ("feol_part_no", "string"),
+    ("feol_shipping_flag", "string"),
+    ("prt_fab_code", FAB),
+    ("prt_shipping_flag_dtm", TS),
+    ("prt_wo_id", "string"),
+    ("prt_product_code", "string"),
+    ("prt_model_no", "string"),
+    ("prt_abbr_no", "string"),
+    ("prt_lot_id", "string"),
+    ("prt_glass_id", "string"),
+    ("prt_chip_id", "string"),
+    ("prt_part_no", "string"),
+    ("prt_final_grade", "string"),
+    ("prt_shipping_flag", "string"),
+    ("cell_scrap_flag", "string"),
+    ("cell_scrap_flag_dtm", TS),
+    ("cell_production_area", "string"),
+    ("feol_input_part_no", "string"),
+    ("feol_update_dtm", TS),
+    ("feol_wh_receive_dtm", TS),
+    ("feol_wh_shipping_dtm", TS),
+    ("beol_fab_code", FAB),
+    ("beol_start_date", TS),
+    ("beol_receive_dtm", TS),
+    ("beol_shipping_flag_dtm", TS),
+    ("beol_site_id", "string"),
+    ("beol_chip_type", "string"),
+    ("beol_wo_id", "string"),
+    ("beol_batch_id", "string"),
+    ("beol_product_code", "string"),
+    ("beol_abbr_no", "string"),
+    ("beol_model_no", "string"),
+    ("beol_part_no", "string"),
+    ("beol_shipping_flag", "string"),
+    ("cell_final_grade", "string"),
+    ("cell_input_part_no", "string"),
+    ("cell_source_fab_code", FAB),
+]
 
 # Master: the key first, then every snapshot column once, then the master's own columns.
 _MASTER_EXTRA: list[tuple[str, str]] = [
@@ -125,7 +339,117 @@ def _master_columns() -> list[tuple[str, str]]:
     return list(seen.items())
 
 
-MASTER_COLUMNS = _master_columns()  # 109 columns
+MASTER_COLUMNS: list[tuple[str, str]] = [
+    ("tft_chip_id_rrn", KEY),
+    ("create_date", "date"),
+    ("create_dtm", TS),
+    ("event_dtm", TS),
+    ("current_stage", "string"),
+    ("tft_glass_id", "string"),
+    ("tft_sub_sheet_id", "string"),
+    ("tft_chip_id", "string"),
+    ("array_fab_code", FAB),
+    ("array_start_date", TS),
+    ("array_comp_dtm", TS),
+    ("array_site_id", "string"),
+    ("array_chip_type", "string"),
+    ("array_wo_id", "string"),
+    ("array_lot_id", "string"),
+    ("array_product_code", "string"),
+    ("array_abbr_no", "string"),
+    ("array_model_no", "string"),
+    ("array_part_no", "string"),
+    ("array_final_grade", "string"),
+    ("array_scrap_flag", "string"),
+    ("array_shipping_flag", "string"),
+    ("array_terminate_flag", "string"),
+    ("array_recycle_flag", "string"),
+    ("array_input_cancel_flag", "string"),
+    ("array_scrap_flag_dtm", TS),
+    ("array_shipping_flag_dtm", TS),
+    ("array_terminate_flag_dtm", TS),
+    ("array_recycle_flag_dtm", TS),
+    ("array_input_cancel_flag_dtm", TS),
+    ("mapping_tft_chip_id_rrn", KEY),
+    ("array_1st_grade", "string"),
+    ("array_input_part_no", "string"),
+    ("array_1st_test_time", TS),
+    ("array_final_test_time", TS),
+    ("array_update_dtm", TS),
+    ("array_wh_shipping_dtm", TS),
+    ("feol_fab_code", FAB),
+    ("feol_start_date", TS),
+    ("feol_receive_dtm", TS),
+    ("feol_shipping_flag_dtm", TS),
+    ("feol_site_id", "string"),
+    ("feol_chip_type", "string"),
+    ("feol_wo_id", "string"),
+    ("feol_batch_id", "string"),
+    ("feol_product_code", "string"),
+    ("feol_abbr_no", "string"),
+    ("feol_model_no", "string"),
+    ("feol_part_no", "string"),
+    ("feol_shipping_flag", "string"),
+    ("prt_fab_code", FAB),
+    ("prt_shipping_flag_dtm", TS),
+    ("prt_wo_id", "string"),
+    ("prt_product_code", "string"),
+    ("prt_model_no", "string"),
+    ("prt_abbr_no", "string"),
+    ("prt_lot_id", "string"),
+    ("prt_glass_id", "string"),
+    ("prt_chip_id", "string"),
+    ("prt_part_no", "string"),
+    ("prt_final_grade", "string"),
+    ("prt_shipping_flag", "string"),
+    ("cell_scrap_flag", "string"),
+    ("cell_scrap_flag_dtm", TS),
+    ("cell_production_area", "string"),
+    ("cell_process_type", "string"),
+    ("cf_fab_code", FAB),
+    ("cf_shipping_flag_dtm", TS),
+    ("cf_site_id", "string"),
+    ("cf_lot_id", "string"),
+    ("cf_glass_id", "string"),
+    ("cf_sub_sheet_id", "string"),
+    ("cf_chip_id", "string"),
+    ("cf_wo_id", "string"),
+    ("cf_product_code", "string"),
+    ("cf_abbr_no", "string"),
+    ("cf_model_no", "string"),
+    ("cf_part_no", "string"),
+    ("cf_final_grade", "string"),
+    ("cf_shipping_flag", "string"),
+    ("feol_input_part_no", "string"),
+    ("feol_update_dtm", TS),
+    ("feol_wh_receive_dtm", TS),
+    ("feol_wh_shipping_dtm", TS),
+    ("beol_fab_code", FAB),
+    ("beol_start_date", TS),
+    ("beol_receive_dtm", TS),
+    ("beol_shipping_flag_dtm", TS),
+    ("beol_site_id", "string"),
+    ("beol_chip_type", "string"),
+    ("beol_wo_id", "string"),
+    ("beol_batch_id", "string"),
+    ("beol_product_code", "string"),
+    ("beol_abbr_no", "string"),
+    ("beol_model_no", "string"),
+    ("beol_part_no", "string"),
+    ("beol_shipping_flag", "string"),
+    ("cell_final_grade", "string"),
+    ("cell_input_part_no", "string"),
+    ("cell_source_fab_code", FAB),
+    ("update_dtm", TS),
+    ("update_date", "date"),
+    ("beol_update_dtm", TS),
+    ("module_final_grade", "string"),
+    ("grade_change_flag", "string"),
+    ("module_fab_code", FAB),
+    ("array_update_flag", "string"),
+    ("feol_update_flag", "string"),
+    ("beol_update_flag", "string"),
+]
 
 _SITE = [
     ("fab_code", FAB),
@@ -136,7 +460,13 @@ _SITE = [
     ("array_lot_id", "string"),
 ]
 
-DEFECT_FEED_COLUMNS = _SITE + [
+DEFECT_FEED_COLUMNS: list[tuple[str, str]] = [
+    ("fab_code", FAB),
+    ("process_stage", "string"),
+    ("site_type", "string"),
+    ("site_id", "string"),
+    ("tft_chip_id_rrn", KEY),
+    ("array_lot_id", "string"),
     ("tft_glass_id", "string"),
     ("tft_chip_id", "string"),
     ("test_time", TS),
@@ -155,7 +485,13 @@ DEFECT_FEED_COLUMNS = _SITE + [
     ("update_dtm", TS),
 ]
 
-TEST_FEED_COLUMNS = _SITE + [
+TEST_FEED_COLUMNS: list[tuple[str, str]] = [
+    ("fab_code", FAB),
+    ("process_stage", "string"),
+    ("site_type", "string"),
+    ("site_id", "string"),
+    ("tft_chip_id_rrn", KEY),
+    ("array_lot_id", "string"),
     ("tft_chip_id", "string"),
     ("test_time", TS),
     ("mfg_day", TS),
@@ -172,7 +508,13 @@ TEST_FEED_COLUMNS = _SITE + [
     ("update_dtm", TS),
 ]
 
-QA_FEED_COLUMNS = _SITE + [
+QA_FEED_COLUMNS: list[tuple[str, str]] = [
+    ("fab_code", FAB),
+    ("process_stage", "string"),
+    ("site_type", "string"),
+    ("site_id", "string"),
+    ("tft_chip_id_rrn", KEY),
+    ("array_lot_id", "string"),
     ("tft_glass_id", "string"),
     ("tft_chip_id", "string"),
     ("tft_sub_sheet_id", "string"),
@@ -192,7 +534,13 @@ QA_FEED_COLUMNS = _SITE + [
     ("update_dtm", TS),
 ]
 
-FMA_FEED_COLUMNS = [("fab_code", "double")] + _SITE[1:] + [
+FMA_FEED_COLUMNS: list[tuple[str, str]] = [
+    ("fab_code", "double"),
+    ("process_stage", "string"),
+    ("site_type", "string"),
+    ("site_id", "string"),
+    ("tft_chip_id_rrn", KEY),
+    ("array_lot_id", "string"),
     ("tft_chip_id", "string"),
     ("test_time", TS),
     ("fma_time", TS),
@@ -228,7 +576,13 @@ MATERIAL_FEED_COLUMNS = [
     ("update_dtm", TS),
 ]
 
-SCRAP_FEED_COLUMNS = _SITE + [
+SCRAP_FEED_COLUMNS: list[tuple[str, str]] = [
+    ("fab_code", FAB),
+    ("process_stage", "string"),
+    ("site_type", "string"),
+    ("site_id", "string"),
+    ("tft_chip_id_rrn", KEY),
+    ("array_lot_id", "string"),
     ("tft_chip_id", "string"),
     ("scrap_mfg_day", TS),
     ("event_dtm", TS),
@@ -244,7 +598,52 @@ SCRAP_FEED_COLUMNS = _SITE + [
     ("update_dtm", TS),
 ]
 
-DEFECT_LEGACY_COLUMNS = DEFECT_FEED_COLUMNS + [("legacy_loaded_at", TS)]
+DEFECT_LEGACY_COLUMNS: list[tuple[str, str]] = [
+    ("fab_code", FAB),
+    ("process_stage", "string"),
+    ("site_type", "string"),
+    ("site_id", "string"),
+    ("tft_chip_id_rrn", KEY),
+    ("array_lot_id", "string"),
+    ("tft_glass_id", "string"),
+    ("tft_chip_id", "string"),
+    ("test_time", TS),
+    ("test_type", "string"),
+    ("defect_code", "string"),
+    ("test_signal_no", "double"),
+    ("test_gate_no", "double"),
+    ("defect_value", "double"),
+    ("test_pox_x", "double"),
+    ("test_pox_y", "double"),
+    ("test_position", "string"),
+    ("grade", "string"),
+    ("repair_flag", "string"),
+    ("repair_time", TS),
+    ("create_dtm", TS),
+    ("update_dtm", TS),
+    ("legacy_loaded_at", TS),
+]
+
+PCC_CODE_FEED_COLUMNS = [
+    ("fab_code", FAB),
+    ("process_stage", "string"),
+    ("site_type", "string"),
+    ("site_id", "string"),
+    ("tft_chip_id_rrn", KEY),
+    ("array_lot_id", "string"),
+    ("tft_chip_id", "string"),
+    ("sheet_id", "string"),
+    ("chip_id", "string"),
+    ("pcc_code", "string"),
+    ("pcc_reason_code", "string"),
+    ("x_axis", "double"),
+    ("y_axis", "double"),
+    ("def_desc", "string"),
+    ("op_id", "string"),
+    ("test_time", TS),
+    ("create_dtm", TS),
+    ("update_dtm", TS),
+]
 
 SITE_SETTINGS_COLUMNS = [
     ("process_stage", "string"),
@@ -272,6 +671,7 @@ TABLE_COLUMNS: dict[str, list[tuple[str, str]]] = {
     "feol_moves": FEOL_COLUMNS,
     "beol_moves": BEOL_COLUMNS,
     "panel_master": MASTER_COLUMNS,
+    "pcc_code_feed": PCC_CODE_FEED_COLUMNS,
     "defect_feed": DEFECT_FEED_COLUMNS,
     "defect_legacy": DEFECT_LEGACY_COLUMNS,
     "test_feed": TEST_FEED_COLUMNS,

@@ -104,7 +104,8 @@ def replace_slices(
     static overwrite of its own partition folder.
     """
     (
-        feed.write.mode("overwrite")
+        feed.hint("rebalance", *partition_by)
+        .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(*partition_by)
         .parquet(path)
@@ -207,8 +208,10 @@ def save_bucketed(
     table as read through the catalog (which carries the bucket spec).
     """
     table = name or bucketed_name(path)
+    # One task a bucket writes one file a bucket.
     (
-        df.write.mode("overwrite")
+        df.repartition(buckets, key)
+        .write.mode("overwrite")
         .bucketBy(buckets, key)
         .sortBy(key)
         .option("path", path)

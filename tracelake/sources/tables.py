@@ -58,8 +58,6 @@ def scan_available(
         try:
             df = read_table(spark, folder, name)
             df.schema  # resolve the path now, not at the first action
-            # A path that is missing only shows when files are listed.
-            df.inputFiles()
         except AnalysisException as err:
             if not _is_missing_source(err):
                 raise
