@@ -3,13 +3,14 @@
 import datetime as dt
 
 import pyarrow.parquet as pq
+import pytest
 
 from tracelake.jobs import loads, master
 from tracelake.plans import master as P
 from tracelake.plans import schemas
 from tracelake.session import ts_lit
-from tracelake.streaming.defect_stream import stream_defect_load
 from tracelake.streaming.master_stream import stream_master_merge
+from tracelake.streaming.subject_stream import stream_subject_load
 
 NOW = dt.datetime(2026, 5, 1, 0, 0)
 
@@ -30,24 +31,25 @@ def _split_feed(src: str, folder, parts: int):
     return paths
 
 
-def test_stream_equals_batch_load_and_survives_restart(spark, data_root, tmp_path):
+@pytest.mark.parametrize("subject", ["defect", "material"])
+def test_stream_equals_batch_load_and_survives_restart(spark, data_root, tmp_path, subject):
     feed_dir = tmp_path / "feed"
     feed_dir.mkdir()
     staged = tmp_path / "staged"
     staged.mkdir()
-    parts = _split_feed(f"{data_root}/odd/defect_feed.parquet", staged, 3)
+    parts = _split_feed(f"{data_root}/odd/{subject}_feed.parquet", staged, 3)
     for p in parts[:2]:
         p.rename(feed_dir / p.name)
     root = tmp_path / "stream"
-    args = (str(feed_dir), str(root / "table"), str(root / "batches"), str(root / "checkpoint"), NOW)
-    stream_defect_load(spark, *args, max_files_per_trigger=1)
+    args = (subject, str(feed_dir), str(root / "table"), str(root / "batches"), str(root / "checkpoint"), NOW)
+    stream_subject_load(spark, *args, max_files_per_trigger=1, start=loads.WINDOW_START, end=loads.WINDOW_END)
     first_batches = sorted(p.name for p in (root / "batches").iterdir())
     assert len(first_batches) == 2
     # The rest of the feed arrives after a stop; the restart must only process it.
     parts[2].rename(feed_dir / parts[2].name)
-    final = stream_defect_load(spark, *args, max_files_per_trigger=1)
+    final = stream_subject_load(spark, *args, max_files_per_trigger=1, start=loads.WINDOW_START, end=loads.WINDOW_END)
     assert sorted(p.name for p in (root / "batches").iterdir()) == first_batches + ["batch=000000000002"]
-    assert _rows(final) == _rows(loads.load_defect_central(spark, f"{data_root}/odd"))
+    assert _rows(final) == _rows(getattr(loads, f"load_{subject}_central")(spark, f"{data_root}/odd"))
 
 
 def test_master_stream_equals_batch_merge(spark, data_root, tmp_path):

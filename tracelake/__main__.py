@@ -17,7 +17,7 @@ import inspect
 
 from tracelake.session import build_session
 
-MODULES = ("master", "loads", "pcc", "streams", "audits", "identifiers", "lookups")
+MODULES = ("master", "loads", "pcc", "streams", "audits", "identifiers", "lookups", "history")
 
 
 def jobs() -> dict[str, object]:

@@ -1,4 +1,4 @@
-"""Streaming jobs over a data folder: the defect load and the master merge as streams."""
+"""Streaming jobs over a data folder: the defect and material loads and the master merge as streams."""
 
 from __future__ import annotations
 
@@ -7,28 +7,43 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tracelake.jobs.loads import WINDOW_END, WINDOW_START
 from tracelake.jobs.master import UPDATED, _origin
 from tracelake.operators.merge import ORIGIN
 from tracelake.plans import schemas
+from tracelake.plans.loads import SUBJECTS
 from tracelake.session import new_location
 from tracelake.sources.tables import table_path
-from tracelake.streaming.defect_stream import stream_defect_load
 from tracelake.streaming.master_stream import stream_master_merge
+from tracelake.streaming.subject_stream import stream_subject_load
 
 
-def stream_load_defect(spark: SparkSession, folder: str, now: dt.datetime | None = None) -> DataFrame:
-    """Stream the defect feed into a fresh central table until no input remains."""
-    root = new_location(spark, "defect_stream")
-    return stream_defect_load(
+def _stream_load(spark: SparkSession, folder: str, subject: str, now: dt.datetime | None) -> DataFrame:
+    """Stream the season's rows of one feed into a fresh central table."""
+    root = new_location(spark, f"{subject}_stream")
+    return stream_subject_load(
         spark,
-        table_path(folder, "defect_feed"),
+        subject,
+        table_path(folder, SUBJECTS[subject].feed),
         f"{root}/table",
         f"{root}/batches",
         f"{root}/checkpoint",
         now,
+        start=WINDOW_START,
+        end=WINDOW_END,
     )
 
 
+def stream_load_defect(spark: SparkSession, folder: str, now: dt.datetime | None = None) -> DataFrame:
+    """Stream the defect feed into a fresh central table until no input remains."""
+    return _stream_load(spark, folder, "defect", now)
+
+
+def stream_load_material(spark: SparkSession, folder: str, now: dt.datetime | None = None) -> DataFrame:
+    """Stream the material feed into a fresh central table, deriving chip key and unified ID in each batch."""
+    return _stream_load(spark, folder, "material", now)
+
+
 def stream_merge_master(spark: SparkSession, folder: str, now: dt.datetime | None = None) -> DataFrame:
     """Merge the three stage tables into the stored master as a stream, one merge per trigger."""
     root = new_location(spark, "master_stream")

@@ -1,8 +1,8 @@
-"""The recurring defect load as a restartable Structured Streaming job.
+"""A subject's recurring load as a restartable Structured Streaming job.
 
 The feed folder is read as a file stream with the declared schema (nothing is
 inferred).  Each micro-batch drops rows without a version time, trims the
-stage, keeps the newest version per business key and upserts into the
+stage, derives the subject's identifiers, keeps the newest version per business key and upserts into the
 central table, replacing a stored row only when the incoming version is not
 older; so batches may arrive in any order and a replayed batch changes
 nothing.  The merged partitions of each batch are written under its batch id
@@ -23,16 +23,22 @@ from tracelake.sources.tables import read_path
 from tracelake.streaming.batches import batch_clock, batch_path, stream_path
 
 
-def defect_batch_step(spark: SparkSession, table: str, batches: str, now: dt.datetime | None):
+def batch_step(
+    spark: SparkSession,
+    spec: L.SubjectSpec,
+    table: str,
+    batches: str,
+    now: dt.datetime | None,
+    start: dt.datetime | str | None = None,
+    end: dt.datetime | str | None = None,
+):
     """The foreachBatch function: dedup one micro-batch and upsert it into ``table``."""
-    spec = L.SUBJECTS["defect"]
-    feed_schema = schemas.schema("defect_feed")
-    schema = L.central_schema(spec, feed_schema)
+    schema = L.central_schema(spec, schemas.schema(spec.feed))
     partition_by = list(spec.partition_by)
 
     def step(batch: DataFrame, batch_id: int) -> None:
         run = ts_lit(now or batch_clock(spark, batches, batch_id))
-        rows = L.prepare(batch, spec, None, None, run)
+        rows = L.prepare(batch, spec, start, end, run)
         policy = L.not_older(spec.version_col, schema.fieldNames())
         L.upsert_table(
             spark, table, schema, rows, list(spec.key), partition_by, policy, merged_path=batch_path(batches, batch_id)
@@ -41,29 +47,32 @@ def defect_batch_step(spark: SparkSession, table: str, batches: str, now: dt.dat
     return step
 
 
-def stream_defect_load(
+def stream_subject_load(
     spark: SparkSession,
+    subject: str,
     feed_path: str,
     table: str,
     batches: str,
     checkpoint: str,
     now: dt.datetime | None = None,
     max_files_per_trigger: int | None = None,
+    start: dt.datetime | str | None = None,
+    end: dt.datetime | str | None = None,
 ) -> DataFrame:
-    """Run the defect stream until no input remains, then return the central table.
+    """Run a subject's stream until no input remains, then return its central table.
 
-    Without ``now`` each batch stamps its own run time, stored with the batch.
+    Rows outside ``[start, end)`` by version time are left out.  Without ``now`` each batch stamps its own run time, stored with the batch.
     """
-    reader = spark.readStream.schema(schemas.schema("defect_feed"))
+    spec = L.SUBJECTS[subject]
+    reader = spark.readStream.schema(schemas.schema(spec.feed))
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     stream = reader.parquet(stream_path(feed_path))
     query = (
-        stream.writeStream.foreachBatch(defect_batch_step(spark, table, batches, now))
+        stream.writeStream.foreachBatch(batch_step(spark, spec, table, batches, now, start, end))
         .option("checkpointLocation", checkpoint)
         .trigger(availableNow=True)
         .start()
     )
     query.awaitTermination()
-    spec = L.SUBJECTS["defect"]
-    return read_path(spark, table, L.central_schema(spec, schemas.schema("defect_feed")))
+    return read_path(spark, table, L.central_schema(spec, schemas.schema(spec.feed)))
