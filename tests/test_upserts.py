@@ -59,3 +59,34 @@ def test_load_without_dates_takes_rows_of_any_year(spark, data_root, tmp_path):
     out = load_central(spark, str(tmp_path), "scrap")
     assert out.count() == feed.withColumn("process_stage", F.trim("process_stage")).select(*key).distinct().count()
     assert out.where("year(update_dtm) = 2029").count() == moved.withColumn("process_stage", F.trim("process_stage")).select(*key).distinct().count()
+
+
+def _files(path):
+    return {p.relative_to(path): p.stat().st_mtime_ns for p in path.rglob("*.parquet")}
+
+
+def test_a_day_s_batch_leaves_the_files_of_other_days(spark, tmp_path):
+    def load(rows):
+        batch = spark.createDataFrame(rows, SCHEMA)
+        key = ["fab", "stage", "id", "update_dtm"]
+        return L.upsert_table(spark, str(tmp_path / "t"), batch.schema, batch, key, ["stage", "fab"], day_of="update_dtm")
+
+    load([(1, "A", 1, "a", OLD), (1, "A", 1, "b", NEW), (1, "A", 2, "c", None)])
+    before = _files(tmp_path / "t")
+    out = load([(1, "A", 3, "d", NEW)])
+    after = _files(tmp_path / "t")
+    assert _rows(out) == [(1, "A", 1, "a"), (1, "A", 1, "b"), (1, "A", 2, "c"), (1, "A", 3, "d")]
+    changed = {str(p.parent) for p in before.keys() ^ after.keys()}
+    assert changed == {"stage=A/fab=1/part_day=2026-03-02"}
+
+
+def test_delete_rewrites_only_partitions_with_such_rows(spark, tmp_path):
+    path = tmp_path / "t"
+    rows = [(1, "A", 1, "x", OLD), (1, "A", 2, None, OLD), (2, "A", 1, "x", OLD), (3, "A", 1, "y", OLD), (None, "A", 1, "x", OLD)]
+    table = spark.createDataFrame(rows, SCHEMA)
+    sinks.overwrite(table, str(path), ["stage", "fab"])
+    before = _files(path)
+    out = sinks.delete_where(spark, str(path), table.schema, F.col("value") == "x", ["stage", "fab"])
+    assert _rows(out) == [(1, "A", 2, None), (3, "A", 1, "y")]
+    kept = {str(p.parent) for p in before.keys() & _files(path).keys()}
+    assert kept == {"stage=A/fab=3"}

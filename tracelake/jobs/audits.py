@@ -3,6 +3,9 @@
 Every audit is one plan: scan and window both sides, normalise, pair with one
 join, flag each column and summarise.  Reports are returned as tables; any
 row of a failure report means the audit failed.
+
+An audit takes the central table as ``central``.  Without one it loads what it
+compares from the feeds of the folder first.
 """
 
 from __future__ import annotations
@@ -44,29 +47,36 @@ AUDIT_DAY = ("2026-03-14 00:00:00", "2026-03-15 00:00:00")
 LEGACY_CUTOFF = "2026-03-16 00:00:00"
 
 
-def _defect_sides(spark: SparkSession, folder: str, day=AUDIT_DAY, cutoff=LEGACY_CUTOFF) -> tuple[DataFrame, DataFrame]:
+def _defect_sides(
+    spark: SparkSession, folder: str, central: DataFrame | None, day=AUDIT_DAY, cutoff=LEGACY_CUTOFF
+) -> tuple[DataFrame, DataFrame]:
     """T: the legacy copy loaded by the cutoff; S: the central defect table. Both windowed and normalised."""
     legacy = FL.loaded_by(read_table(spark, folder, "defect_legacy"), "legacy_loaded_at", cutoff).drop(
         "legacy_loaded_at"
     )
-    central = load_central(spark, folder, "defect", WINDOW_START, WINDOW_END).drop("loaded_at")
+    if central is None:
+        # The test time is part of the business key: the day's rows alone give the day's central rows.
+        on_day = (F.col("test_time") >= ts_lit(day[0])) & (F.col("test_time") < ts_lit(day[1]))
+        central = load_central(spark, folder, "defect", WINDOW_START, WINDOW_END, only=on_day)
     sides = []
-    for df in (legacy, central):
+    for df in (legacy, central.drop("loaded_at")):
         df = trim_stage(FL.in_window(df, "test_time", day[0], day[1]))
         sides.append(R.normalize(df, as_text=["fab_code", "tft_chip_id_rrn"]))
     return sides[0], sides[1]
 
 
-def defect_pairs(spark: SparkSession, folder: str) -> tuple[DataFrame, dict[str, Column], dict]:
-    t, s = _defect_sides(spark, folder)
+def defect_pairs(
+    spark: SparkSession, folder: str, central: DataFrame | None = None
+) -> tuple[DataFrame, dict[str, Column], dict]:
+    t, s = _defect_sides(spark, folder, central)
     paired = R.pair(t, s, DEFECT_PAIR_KEY, null_safe=True)
     types = {f.name: f.dataType for f in t.schema.fields}
     return paired, R.flag_columns(paired, DEFECT_COMPARED, types), types
 
 
-def flag_defect_columns(spark: SparkSession, folder: str) -> DataFrame:
+def flag_defect_columns(spark: SparkSession, folder: str, central: DataFrame | None = None) -> DataFrame:
     """Both values and a verdict for grade, repair time and x position of every legacy/central pair."""
-    paired, verdicts, _ = defect_pairs(spark, folder)
+    paired, verdicts, _ = defect_pairs(spark, folder, central)
     keys = [F.col(f"t__{c}").alias(c) for c in DEFECT_KEY_OUT + ["test_signal_no", "test_gate_no"]]
     shown = []
     for c in ("grade", "repair_time", "test_pox_x"):
@@ -74,8 +84,8 @@ def flag_defect_columns(spark: SparkSession, folder: str) -> DataFrame:
     return paired.select(*keys, *shown)
 
 
-def _failing_pairs(spark: SparkSession, folder: str) -> DataFrame:
-    paired, verdicts, _ = defect_pairs(spark, folder)
+def _failing_pairs(spark: SparkSession, folder: str, central: DataFrame | None = None) -> DataFrame:
+    paired, verdicts, _ = defect_pairs(spark, folder, central)
     out = paired.select(
         *[F.col(f"t__{c}").alias(c) for c in DEFECT_KEY_OUT],
         F.col("t__site_id").alias("site_id"),
@@ -84,29 +94,29 @@ def _failing_pairs(spark: SparkSession, folder: str) -> DataFrame:
     return out.where(F.size("failing") > 0)
 
 
-def diff_defect_rows(spark: SparkSession, folder: str) -> DataFrame:
+def diff_defect_rows(spark: SparkSession, folder: str, central: DataFrame | None = None) -> DataFrame:
     """Legacy/central defect pairs failing on at least one compared column, with the failing list."""
-    return _failing_pairs(spark, folder).select(*DEFECT_KEY_OUT, "failing")
+    return _failing_pairs(spark, folder, central).select(*DEFECT_KEY_OUT, "failing")
 
 
-def audit_defect_vs_legacy(spark: SparkSession, folder: str) -> DataFrame:
+def audit_defect_vs_legacy(spark: SparkSession, folder: str, central: DataFrame | None = None) -> DataFrame:
     """Daily defect audit: failing-column signatures per fab and stage; any row is a failure."""
-    return _failing_pairs(spark, folder).groupBy("fab_code", "process_stage", "failing").agg(
+    return _failing_pairs(spark, folder, central).groupBy("fab_code", "process_stage", "failing").agg(
         F.count(F.lit(1)).alias("n")
     )
 
 
-def mismatch_counts_defect(spark: SparkSession, folder: str) -> DataFrame:
+def mismatch_counts_defect(spark: SparkSession, folder: str, central: DataFrame | None = None) -> DataFrame:
     """Failing legacy/central defect pairs per fab, site and stage."""
-    return R.mismatch_counts(_failing_pairs(spark, folder), ["fab_code", "site_id", "process_stage"])
+    return R.mismatch_counts(_failing_pairs(spark, folder, central), ["fab_code", "site_id", "process_stage"])
 
 
-def drill_down_mismatches(spark: SparkSession, folder: str, n: int = 5) -> DataFrame:
+def drill_down_mismatches(spark: SparkSession, folder: str, n: int = 5, central: DataFrame | None = None) -> DataFrame:
     """Failing pairs of the first ``n`` (fab, site) pairs with mismatches, in sorted order.
 
     The chosen pairs are at most ``n`` rows, so they are broadcast to the semi join.
     """
-    failing = _failing_pairs(spark, folder)
+    failing = _failing_pairs(spark, folder, central)
     first = failing.select("fab_code", "site_id").distinct().orderBy("fab_code", "site_id").limit(n)
     chosen = failing.join(F.broadcast(first), ["fab_code", "site_id"], "left_semi")
     return chosen.select("fab_code", "site_id", "process_stage", *DEFECT_KEY_OUT[2:], "failing")
@@ -128,9 +138,10 @@ def completeness_defect(
     return R.missing_rows(newest, central, match).select(*match, "create_dtm", "update_dtm")
 
 
-def count_parity_defect(spark: SparkSession, folder: str) -> DataFrame:
+def count_parity_defect(spark: SparkSession, folder: str, central: DataFrame | None = None) -> DataFrame:
     """Total rows of the legacy defect copy against the new central defect table."""
-    return R.count_parity(read_table(spark, folder, "defect_legacy"), load_central(spark, folder, "defect", WINDOW_START, WINDOW_END))
+    central = central or load_central(spark, folder, "defect", WINDOW_START, WINDOW_END)
+    return R.count_parity(read_table(spark, folder, "defect_legacy"), central)
 
 
 def completeness_qa(
@@ -139,9 +150,10 @@ def completeness_qa(
     central_end: str = "2026-03-12 00:00:00",
     start: str = "2026-03-11 00:00:00",
     end: str = "2026-03-13 00:00:00",
+    central: DataFrame | None = None,
 ) -> DataFrame:
     """Newest QA site rows of a period that an earlier central QA load does not hold."""
-    central = load_central(spark, folder, "qa", WINDOW_START, central_end)
+    central = central or load_central(spark, folder, "qa", WINDOW_START, central_end)
     key = ["fab_code", "process_stage", "tft_chip_id_rrn", "test_time"]
     source = trim_stage(FL.in_window(read_table(spark, folder, "qa_feed"), "update_dtm", start, end))
     newest = newest_per_key(source, key, "update_dtm")
@@ -154,9 +166,10 @@ def completeness_material(
     central_end: str = "2026-03-12 00:00:00",
     start: str = "2026-03-11 00:00:00",
     end: str = "2026-03-13 00:00:00",
+    central: DataFrame | None = None,
 ) -> DataFrame:
     """Newest material site rows of a period that an earlier central material load does not hold."""
-    central = load_central(spark, folder, "material", WINDOW_START, central_end)
+    central = central or load_central(spark, folder, "material", WINDOW_START, central_end)
     key = ["fab_code", "process_stage", "tft_chip_id", "material_type"]
     source = trim_stage(FL.in_window(read_table(spark, folder, "material_feed"), "update_dtm", start, end))
     newest = newest_per_key(source, key, "update_dtm")
@@ -171,6 +184,7 @@ def completeness_subject(
     central_end: str,
     start: str,
     end: str,
+    central: DataFrame | None = None,
 ) -> DataFrame:
     """Newest site rows of a period (per business key) that an earlier central load does not hold.
 
@@ -180,50 +194,50 @@ def completeness_subject(
     """
     spec = SUBJECTS[subject]
     key = list(spec.key)
-    central = load_central(spark, folder, subject, WINDOW_START, central_end)
+    central = central or load_central(spark, folder, subject, WINDOW_START, central_end)
     source = trim_stage(FL.in_window(read_table(spark, folder, spec.feed), "update_dtm", start, end))
     newest = newest_per_key(source, key, "update_dtm")
     return R.missing_rows(newest, central, key).select(*key, "update_dtm")
 
 
-def completeness_test(spark: SparkSession, folder: str) -> DataFrame:
+def completeness_test(spark: SparkSession, folder: str, central: DataFrame | None = None) -> DataFrame:
     """Newest test site rows of two days that the central test load up to the first day's end lacks."""
     return completeness_subject(
-        spark, folder, "test", "2026-03-12 00:00:00", "2026-03-11 00:00:00", "2026-03-13 00:00:00"
+        spark, folder, "test", "2026-03-12 00:00:00", "2026-03-11 00:00:00", "2026-03-13 00:00:00", central
     )
 
 
-def completeness_fma(spark: SparkSession, folder: str) -> DataFrame:
+def completeness_fma(spark: SparkSession, folder: str, central: DataFrame | None = None) -> DataFrame:
     """Newest failure-analysis site rows of two days that an earlier central FMA load lacks."""
     return completeness_subject(
-        spark, folder, "fma", "2026-03-12 00:00:00", "2026-03-11 00:00:00", "2026-03-13 00:00:00"
+        spark, folder, "fma", "2026-03-12 00:00:00", "2026-03-11 00:00:00", "2026-03-13 00:00:00", central
     )
 
 
-def completeness_scrap(spark: SparkSession, folder: str) -> DataFrame:
+def completeness_scrap(spark: SparkSession, folder: str, central: DataFrame | None = None) -> DataFrame:
     """Newest scrap site rows of two days that an earlier central scrap load lacks."""
     return completeness_subject(
-        spark, folder, "scrap", "2026-03-12 00:00:00", "2026-03-11 00:00:00", "2026-03-13 00:00:00"
+        spark, folder, "scrap", "2026-03-12 00:00:00", "2026-03-11 00:00:00", "2026-03-13 00:00:00", central
     )
 
 
-def multiplicity_qa(spark: SparkSession, folder: str) -> DataFrame:
+def multiplicity_qa(spark: SparkSession, folder: str, central: DataFrame | None = None) -> DataFrame:
     """QA keys (with judge criterion) whose row counts differ between site rows and the central table."""
     key = ["fab_code", "process_stage", "tft_chip_id_rrn", "test_time", "judge_crit"]
     feed = read_table(spark, folder, "qa_feed")
     expected = trim_stage(FL.in_window(feed, "update_dtm", WINDOW_START, "2026-05-01 00:00:00")).distinct()
-    actual = load_central(spark, folder, "qa", WINDOW_START, WINDOW_END)
-    return R.multiplicity_diff(expected, actual, key)
+    central = central or load_central(spark, folder, "qa", WINDOW_START, WINDOW_END)
+    return R.multiplicity_diff(expected, central, key)
 
 
-def pair_legacy_sentinel(spark: SparkSession, folder: str) -> DataFrame:
+def pair_legacy_sentinel(spark: SparkSession, folder: str, central: DataFrame | None = None) -> DataFrame:
     """New central defect rows paired with legacy rows; a legacy '-' also matches a new NULL.
 
     Driven by the new side; the sentinel match is one-directional.  The seven
     plain key parts stay equi-join keys and the sentinel parts are a residual
     condition, so the join remains a hash join.
     """
-    new = load_central(spark, folder, "defect", WINDOW_START, WINDOW_END)
+    new = central or load_central(spark, folder, "defect", WINDOW_START, WINDOW_END)
     legacy = trim_stage(read_table(spark, folder, "defect_legacy"))
     plain = ["fab_code", "process_stage", "tft_chip_id_rrn", "test_type", "test_time", "test_signal_no", "test_gate_no"]
     paired = R.pair_with_sentinel(new, legacy, plain, ["defect_code", "test_position"], {"grade": "legacy_grade"})
@@ -290,10 +304,13 @@ def audit_scrap_profiles(
     earlier_end: str = "2026-03-20 00:00:00",
     start: str = "2026-03-10 07:00:00",
     end: str = "2026-03-17 07:00:00",
+    earlier: DataFrame | None = None,
+    central: DataFrame | None = None,
 ) -> DataFrame:
     """An earlier scrap load against the current one under strict and relaxed profiles, one pass."""
-    expected = FL.in_window(load_central(spark, folder, "scrap", WINDOW_START, earlier_end), "scrap_mfg_day", start, end, closed=True)
-    actual = FL.in_window(load_central(spark, folder, "scrap", WINDOW_START, WINDOW_END), "scrap_mfg_day", start, end, closed=True)
+    earlier = earlier or load_central(spark, folder, "scrap", WINDOW_START, earlier_end)
+    central = central or load_central(spark, folder, "scrap", WINDOW_START, WINDOW_END)
+    expected, actual = (FL.in_window(df, "scrap_mfg_day", start, end, closed=True) for df in (earlier, central))
     paired = R.pair(expected, actual, ["fab_code", "process_stage", "tft_chip_id_rrn"], null_safe=False)
     times = {"event_dtm", "unscrap_flag_dtm"}
     flagged = R.profile_mismatches(paired, SCRAP_PROFILES, times)
@@ -376,10 +393,12 @@ def audit_master_profiles(
     folder: str,
     start: str = WINDOW_START,
     end: str = "2026-05-01 00:00:00",
+    new_master: DataFrame | None = None,
 ) -> DataFrame:
-    """The stored master against a fresh all-stage merge, per stage profile and compared column."""
+    """The stored master against a new one (by default a fresh all-stage merge), per stage profile and column."""
     expected = read_table(spark, folder, "panel_master")
-    new_master = P.merge_all(expected, stage_tables(spark, folder), ts_lit(local_now(spark))).drop("_origin")
+    if new_master is None:
+        new_master = P.merge_all(expected, stage_tables(spark, folder), ts_lit(local_now(spark))).drop("_origin")
     return master_profile_audit(expected, new_master, start, end)
 
 

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 
 from tracelake.plans import loads as L
 from tracelake.session import local_now, new_location, ts_lit
@@ -33,10 +33,17 @@ def load_central(
     end: str | dt.datetime | None = None,
     now: dt.datetime | None = None,
     target: str | None = None,
+    only: Column | None = None,
 ) -> DataFrame:
-    """Load one subject's window into its central table (new unless ``target`` is given)."""
+    """Load one subject's window into its central table (new unless ``target`` is given).
+
+    ``only`` limits the load to part of the table.  It may use columns of the business key
+    alone, so that every version of a key is in or out.
+    """
     spec = L.SUBJECTS[subject]
     feed = read_table(spark, folder, spec.feed)
+    if only is not None:
+        feed = feed.where(only)
     path = target or new_location(spark, f"central_{subject}")
     return L.load_subject(spark, feed, path, spec, start, end, _run_time(spark, now))
 

@@ -26,49 +26,17 @@ def stage_tables(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
     return {stage: read_table(spark, folder, name) for stage, name in schemas.STAGE_TABLES.items()}
 
 
-# Fewest buckets of the stored master; the chip key hashes into them, so the next merge
-# joins without shuffling the stored side.  Larger masters get more (about 256 MB each).
-MASTER_BUCKETS = 64
+def master_buckets(spark: SparkSession, folder: str, *names: str) -> int:
+    """Buckets for a master as large as the named tables together (a power of two, at least 64).
 
-
-def master_buckets(spark: SparkSession, folder: str) -> int:
-    """Bucket count for a master the size of the stored one (a power of two, at least 64)."""
-    return sinks.bucket_count(spark, table_path(folder, "panel_master"), MASTER_BUCKETS)
-
-
-def _write_master(
-    spark: SparkSession,
-    merged: DataFrame,
-    name: str,
-    stored_keys: DataFrame,
-    incoming_keys: DataFrame,
-    buckets: int = MASTER_BUCKETS,
-) -> DataFrame:
-    """Write the merged master once, bucketed by chip key, and return it with each key's origin.
-
-    The origin ('matched', 'inserted', 'kept') follows from key presence on
-    each side, so it is derived from key-only data instead of storing a second,
-    wide copy of the master.
+    The chip key hashes into them, so the next merge joins without shuffling the stored side.
     """
-    table = sinks.save_bucketed(spark, merged.drop(ORIGIN), new_location(spark, name), KEY, buckets)
-    stored = stored_keys.select(KEY).where(F.col(KEY).isNotNull()).distinct().withColumn("_in_t", F.lit(True))
-    incoming = incoming_keys.select(KEY).where(F.col(KEY).isNotNull()).distinct().withColumn("_in_s", F.lit(True))
-    flagged = table.join(stored, KEY, "left").join(incoming, KEY, "left")
-    origin = (
-        F.when(F.col("_in_t").isNotNull() & F.col("_in_s").isNotNull(), F.lit("matched"))
-        .when(F.col("_in_s").isNotNull(), F.lit("inserted"))
-        .otherwise(F.lit("kept"))
-    )
-    return flagged.withColumn(ORIGIN, origin).drop("_in_t", "_in_s")
+    return sinks.bucket_count(spark, *(table_path(folder, name) for name in names or ("panel_master",)))
 
 
-def _live_keys(frames: list[DataFrame]) -> DataFrame:
-    """Chip keys of stage rows that take part in a merge (non-NULL event time)."""
-    keys = [f.where(F.col("event_dtm").isNotNull()).select(KEY) for f in frames]
-    out = keys[0]
-    for k in keys[1:]:
-        out = out.unionByName(k)
-    return out
+def _write_master(spark: SparkSession, merged: DataFrame, name: str, buckets: int) -> DataFrame:
+    """Write the merged master once, bucketed by chip key, each row with its origin in this merge."""
+    return sinks.save_bucketed(spark, merged, new_location(spark, name), KEY, buckets)
 
 
 def _origin(names: dict[str, str]):
@@ -94,10 +62,10 @@ def panel_stage_after_two_loads(spark: SparkSession, folder: str, split: str = "
     stages = stage_tables(spark, folder)
     first = {s: df.where(F.col("event_dtm") < cut) for s, df in stages.items()}
     second = {s: df.where(F.col("event_dtm") >= cut) for s, df in stages.items()}
-    built = P.incoming(first)
-    stored = sinks.save_bucketed(spark, built, new_location(spark, "panel_master_load1"), KEY, MASTER_BUCKETS)
+    buckets = master_buckets(spark, folder, *schemas.STAGE_TABLES.values())
+    stored = _write_master(spark, P.incoming(first), "panel_master_load1", buckets)
     merged = P.M.upsert(stored, P.incoming(second), [KEY], P.BASIC_PLAN, null_safe=False, default_update="target")
-    result = _write_master(spark, merged, "panel_master_load2", stored, _live_keys(list(second.values())))
+    result = _write_master(spark, merged, "panel_master_load2", buckets)
     return result.select(
         KEY,
         F.trim("current_stage").alias("current_stage"),
@@ -130,9 +98,7 @@ def merge_master_all_stages(spark: SparkSession, folder: str, now: dt.datetime |
     stored = read_table(spark, folder, "panel_master")
     stages = stage_tables(spark, folder)
     merged = P.merge_all(stored, stages, run)
-    result = _write_master(
-        spark, merged, "panel_master", stored, _live_keys(list(stages.values())), master_buckets(spark, folder)
-    )
+    result = _write_master(spark, merged, "panel_master", master_buckets(spark, folder))
     return result.select(
         KEY,
         _origin(UPDATED).alias("origin"),
@@ -152,9 +118,7 @@ def _merge_one(spark: SparkSession, folder: str, stage: str, now: dt.datetime |
     stored = read_table(spark, folder, "panel_master")
     rows = read_table(spark, folder, schemas.STAGE_TABLES[stage])
     merged = P.merge_stage(stored, rows, stage, run)
-    result = _write_master(
-        spark, merged, f"panel_master_{stage.lower()}", stored, _live_keys([rows]), master_buckets(spark, folder)
-    )
+    result = _write_master(spark, merged, f"panel_master_{stage.lower()}", master_buckets(spark, folder))
     return result.withColumn("origin", _origin(UPDATED)).withColumn("current_stage", F.trim("current_stage"))
 
 
@@ -218,8 +182,7 @@ def merge_stage_presence(spark: SparkSession, folder: str) -> DataFrame:
     stored = read_table(spark, folder, "panel_master")
     stages = stage_tables(spark, folder)
     merged = P.merge_presence(stored, stages)
-    batch_keys = P.stage_presence(stages).select(KEY)
-    result = _write_master(spark, merged, "panel_master_flags", stored, batch_keys, master_buckets(spark, folder))
+    result = _write_master(spark, merged, "panel_master_flags", master_buckets(spark, folder))
     return result.select(KEY, "array_update_flag", "feol_update_flag", "beol_update_flag")
 
 

@@ -2,13 +2,14 @@
 
 A load takes the feed rows of a window (by version time ``update_dtm``),
 trims the stage names, keeps the newest version per business key and upserts
-the result into a central table partitioned by (process_stage, fab_code).
+the result into a central table partitioned by (process_stage, fab_code) and,
+where the business key holds a time, by the day of that time.
 
 Scale: the dedup is one window partitioned by the business key (with a
 partial ``WindowGroupLimit`` before the shuffle).  The upsert reads only the
-target partitions the batch touches: the batch's distinct (stage, fab) pairs
-are bounded by the number of sites, so the Spark driver lists them and
-turned into a partition filter that prunes the scan.  The merged partitions
+target partitions the batch touches: the batch's distinct (stage, fab, day)
+triples are bounded by sites and days, so the Spark driver lists them and
+turns them into a partition filter that prunes the scan.  The merged partitions
 are staged under the work root and swapped in with a dynamic partition
 overwrite; partitions the batch does not touch are never read or written.
 """
@@ -21,7 +22,7 @@ from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructField, StructType, TimestampNTZType
+from pyspark.sql.types import DateType, StructField, StructType, TimestampNTZType
 
 from tracelake.functions import ids
 from tracelake.functions.text import trim_stage
@@ -34,6 +35,9 @@ from tracelake.sources.tables import read_path
 
 PARTITION_BY = ["process_stage", "fab_code"]
 
+# Partition column below stage and fab: the day of the time in the business key.
+DAY = "part_day"
+
 
 @dataclass(frozen=True)
 class SubjectSpec:
@@ -48,6 +52,8 @@ class SubjectSpec:
     version_col: str = "update_dtm"
     partition_by: tuple[str, ...] = tuple(PARTITION_BY)
     extra_columns: tuple[tuple[str, str], ...] = field(default_factory=tuple)
+    # Time column of the business key whose day partitions the central table.
+    day_of: str | None = None
 
 
 def derive_material_ids(df: DataFrame) -> DataFrame:
@@ -63,15 +69,17 @@ SUBJECTS: dict[str, SubjectSpec] = {
         "defect",
         "defect_feed",
         _BASE + ("test_type", "test_time", "defect_code", "test_signal_no", "test_gate_no"),
+        day_of="test_time",
     ),
-    "test": SubjectSpec("test", "test_feed", _BASE + ("test_type", "test_time")),
-    "qa": SubjectSpec("qa", "qa_feed", _BASE + ("test_time",)),
-    "qadefect": SubjectSpec("qadefect", "qa_feed", _BASE + ("test_time", "defect_code")),
+    "test": SubjectSpec("test", "test_feed", _BASE + ("test_type", "test_time"), day_of="test_time"),
+    "qa": SubjectSpec("qa", "qa_feed", _BASE + ("test_time",), day_of="test_time"),
+    "qadefect": SubjectSpec("qadefect", "qa_feed", _BASE + ("test_time", "defect_code"), day_of="test_time"),
     "fma": SubjectSpec(
         "fma",
         "fma_feed",
         _BASE + ("judge_cnt", "fma_time"),
         pre_keys=(_BASE + ("test_type", "test_time"),),
+        day_of="fma_time",
     ),
     "material": SubjectSpec(
         "material",
@@ -96,6 +104,16 @@ def central_schema(spec: SubjectSpec, feed_schema: StructType) -> StructType:
     return StructType(fields)
 
 
+def stored_layout(schema: StructType, partition_by: list[str], day_of: str | None) -> tuple[StructType, list[str]]:
+    """Columns and partition columns of a central table as stored: with ``day_of``, also the day.
+
+    Rewrites and deletes of a stored table need both.
+    """
+    if not day_of:
+        return schema, partition_by
+    return StructType([*schema.fields, StructField(DAY, DateType())]), [*partition_by, DAY]
+
+
 def in_window(df: DataFrame, col: str, start: Column | None, end: Column | None) -> DataFrame:
     """Rows with ``col`` in ``[start, end)``; NULL never qualifies."""
     cond = F.col(col).isNotNull()
@@ -125,26 +143,11 @@ def prepare(
     return rows.withColumn("loaded_at", loaded_at)
 
 
-def _partition_name(partition_by: list[str]) -> Column:
-    """The partition values as one text in which NULL differs from every value."""
-    return F.concat_ws("\n", *(F.coalesce(F.concat(F.lit("="), F.col(c).cast("string")), F.lit("-")) for c in partition_by))
-
-
-def touched(target: DataFrame, batch: DataFrame, partition_by: list[str]) -> DataFrame:
-    """The target rows in partitions the batch touches.
-
-    The filter reads partition columns alone, so other partitions are pruned at the scan.
-    A NULL partition value is a partition like any other.
-    """
-    name = _partition_name(partition_by)
-    parts = [r[0] for r in batch.select(name).distinct().collect()]
-    return target.where(name.isin(parts)) if parts else target.limit(0)
-
-
 def _swap_in(spark: SparkSession, merged: str, path: str, schema: StructType, partition_by: list[str]) -> None:
     """Replace the partitions of ``path`` that ``merged`` holds; may be repeated."""
-    rows = read_path(spark, merged, schema).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-    rows.partitionBy(*partition_by).parquet(path)
+    # Rebalanced, each partition gets few files however many tasks merged it.
+    rows = read_path(spark, merged, schema).hint("rebalance", *partition_by)
+    rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*partition_by).parquet(path)
 
 
 def upsert_table(
@@ -156,37 +159,43 @@ def upsert_table(
     partition_by: list[str],
     update: dict[str, M.Policy] | None = None,
     merged_path: str | None = None,
+    day_of: str | None = None,
 ) -> DataFrame:
     """Upsert ``batch`` into the partitioned table at ``path`` and return the table read back.
 
     A matched key takes every column from the incoming row (unless ``update``
-    says otherwise); stored rows of untouched keys and partitions stay.
+    says otherwise); stored rows of untouched keys and partitions stay.  With
+    ``day_of``, a time column of the key, the table is also partitioned by its
+    day, so a batch rewrites only the days that it holds rows of.
 
-    The batch is computed once: it is staged partitioned like the target, so
-    listing its partitions is cheap and the merge reads the staged copy.  The
-    merged partitions are written to ``merged_path`` (a fresh folder when not
+    The batch is computed once: it is staged, and both the list of its partitions
+    and the merge read the staged copy.  The
+    merged rows are written to ``merged_path`` (a fresh folder when not
     given) and swapped into the target with a dynamic partition overwrite.  If
     ``merged_path`` is complete already, an earlier attempt was interrupted
     while swapping; its merged partitions are swapped in again, because the
     target may lack rows by then.
     """
+    returned = schema
+    schema, partition_by = stored_layout(schema, partition_by, day_of)
+    if day_of:
+        batch = batch.withColumn(DAY, F.to_date(day_of))
     if merged_path and sinks.exists(spark, f"{merged_path}/_SUCCESS"):
         _swap_in(spark, merged_path, path, schema, partition_by)
-        return read_path(spark, path, schema)
+        return read_path(spark, path, returned)
     if not sinks.exists(spark, path):
         sinks.create_like(spark, schema, path, partition_by)
     target = read_path(spark, path, schema)
-    staged_batch, batch_loc = sinks.staged(spark, batch.select(*schema.fieldNames()), "batch", partition_by)
-    old = touched(target, staged_batch, partition_by)
+    staged_batch, batch_loc = sinks.staged(spark, batch.select(*schema.fieldNames()), "batch")
+    old = sinks.touched(target, staged_batch, partition_by)
     merged = M.upsert(old, staged_batch, key, update=update, null_safe=True).drop(M.ORIGIN)
     out = merged_path or new_location(spark, "merged")
-    # Rebalanced, each partition gets few files however many tasks merged it.
-    sinks.overwrite(merged.hint("rebalance", *partition_by), out, partition_by)
+    sinks.overwrite(merged, out)
     _swap_in(spark, out, path, schema, partition_by)
     delete_own(spark, batch_loc)
     if merged_path is None:
         delete_own(spark, out)
-    return read_path(spark, path, schema)
+    return read_path(spark, path, returned)
 
 
 def not_older(version_col: str, columns: list[str]) -> dict[str, M.Policy]:
@@ -220,7 +229,7 @@ def load_subject(
     """Load one subject's window for all sites by upsert; returns the central table."""
     batch = prepare(feed, spec, start, end, loaded_at)
     schema = central_schema(spec, feed.schema)
-    return upsert_table(spark, target_path, schema, batch, list(spec.key), list(spec.partition_by))
+    return upsert_table(spark, target_path, schema, batch, list(spec.key), list(spec.partition_by), day_of=spec.day_of)
 
 
 def load_staged(
@@ -247,7 +256,7 @@ def load_staged(
     staged = read_path(spark, staging_path, feed.schema)
     batch = prepare(staged, spec, None, None, loaded_at)
     schema = central_schema(spec, feed.schema)
-    return upsert_table(spark, target_path, schema, batch, list(spec.key), list(spec.partition_by))
+    return upsert_table(spark, target_path, schema, batch, list(spec.key), list(spec.partition_by), day_of=spec.day_of)
 
 
 def newest_loaded(spark: SparkSession, path: str, schema: StructType, version_col: str = "update_dtm"):
@@ -309,4 +318,4 @@ def load_routed(
     routed = route(trim_stage(rows), steps)
     batch = prepare(routed, spec, None, None, loaded_at)
     schema = central_schema(spec, feed.schema)
-    return upsert_table(spark, target_path, schema, batch, list(spec.key), list(spec.partition_by))
+    return upsert_table(spark, target_path, schema, batch, list(spec.key), list(spec.partition_by), day_of=spec.day_of)

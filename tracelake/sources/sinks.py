@@ -12,7 +12,7 @@ from __future__ import annotations
 import hashlib
 import math
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -89,6 +89,29 @@ def _escape(text: str) -> str:
     return "".join(f"%{ord(c):02X}" if c in special else c for c in text)
 
 
+def _partition_name(partition_by: list[str]) -> Column:
+    """The partition values as one text in which NULL differs from every value."""
+    return F.concat_ws("\n", *(F.coalesce(F.concat(F.lit("="), F.col(c).cast("string")), F.lit("-")) for c in partition_by))
+
+
+def touched(table: DataFrame, rows: DataFrame, partition_by: list[str]) -> DataFrame:
+    """The rows of ``table`` in partitions that hold any of ``rows``.
+
+    The filter reads partition columns alone, so other partitions are pruned at the scan.
+    A NULL partition value is a partition like any other.
+    """
+    name = _partition_name(partition_by)
+    parts = [r[0] for r in rows.select(name).distinct().collect()]
+    return table.where(name.isin(parts)) if parts else table.limit(0)
+
+
+def _clear_slices(spark: SparkSession, path: str, schema: StructType, partition_by: list[str], slices) -> None:
+    """Replace each named partition by an empty one, which a dynamic overwrite cannot express."""
+    empty = spark.createDataFrame([], StructType([f for f in schema.fields if f.name not in partition_by]))
+    for values in slices:
+        empty.write.mode("overwrite").parquet(f"{path.rstrip('/')}/{_partition_dir({k: values[k] for k in partition_by})}")
+
+
 def replace_slices(
     spark: SparkSession,
     feed: DataFrame,
@@ -100,8 +123,7 @@ def replace_slices(
 
     Every slice present in ``feed`` replaces the same slice of the table in one
     job; the other slices stay.  Slices named in ``empty_slices`` are replaced
-    by nothing, which a dynamic overwrite cannot express, so each gets a
-    static overwrite of its own partition folder.
+    by nothing, each by a static overwrite of its own partition folder.
     """
     (
         feed.hint("rebalance", *partition_by)
@@ -110,11 +132,7 @@ def replace_slices(
         .partitionBy(*partition_by)
         .parquet(path)
     )
-    data_cols = [f for f in feed.schema.fields if f.name not in partition_by]
-    empty = spark.createDataFrame([], StructType(data_cols))
-    for values in empty_slices:
-        sub = f"{path.rstrip('/')}/{_partition_dir({k: values[k] for k in partition_by})}"
-        empty.write.mode("overwrite").parquet(sub)
+    _clear_slices(spark, path, feed.schema, partition_by, empty_slices)
 
 
 def delete_where(
@@ -124,10 +142,21 @@ def delete_where(
     condition,
     partition_by: list[str] | None = None,
 ) -> DataFrame:
-    """Delete the rows where ``condition`` is true; unknown keeps the row."""
+    """Delete the rows where ``condition`` is true; unknown keeps the row.
+
+    Of a partitioned table only the partitions that hold such rows are rewritten.
+    """
     table = read_path(spark, path, schema)
-    kept = table.where(~F.coalesce(condition, F.lit(False)))
-    rewrite(spark, kept, path, partition_by)
+    doomed = F.coalesce(condition, F.lit(False))
+    if not partition_by:
+        rewrite(spark, table.where(~doomed), path)
+        return read_path(spark, path, schema)
+    counts = table.groupBy(*partition_by).agg(F.count_if(doomed).alias("n_doomed"), F.count_if(~doomed).alias("n_kept"))
+    hit = counts.where("n_doomed > 0").collect()
+    if hit:
+        affected = spark.createDataFrame(hit, counts.schema)
+        rewrite(spark, touched(table, affected, partition_by).where(~doomed), path, partition_by, dynamic=True)
+        _clear_slices(spark, path, schema, partition_by, [r.asDict() for r in hit if r["n_kept"] == 0])
     return read_path(spark, path, schema)
 
 
@@ -166,13 +195,13 @@ def _folder_bytes(spark: SparkSession, path: str) -> int:
     return int(fs.getContentSummary(p).getLength())
 
 
-def bucket_count(spark: SparkSession, path: str, minimum: int = 64, bucket_bytes: int = 256 * 1024 * 1024) -> int:
-    """Buckets for a table stored at ``path``: about ``bucket_bytes`` each, at least ``minimum``.
+def bucket_count(spark: SparkSession, *paths: str, minimum: int = 64, bucket_bytes: int = 256 * 1024 * 1024) -> int:
+    """Buckets for a table as large as those at ``paths`` together: about ``bucket_bytes`` each, at least ``minimum``.
 
     Rounded up to a power of two, so the count changes rarely as the table
     grows and consecutive writes usually keep the same bucket layout.
     """
-    size = _folder_bytes(spark, path) if path_exists(spark, path) else 0
+    size = sum(_folder_bytes(spark, path) for path in paths if path_exists(spark, path))
     wanted = max(minimum, math.ceil(size / bucket_bytes))
     return 1 << (wanted - 1).bit_length()
 

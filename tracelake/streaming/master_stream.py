@@ -19,7 +19,7 @@ from tracelake.operators.conform import conform
 from tracelake.operators.merge import ORIGIN
 from tracelake.plans import master as P
 from tracelake.plans import schemas
-from tracelake.session import ts_lit
+from tracelake.session import delete_own, ts_lit
 from tracelake.sources import sinks
 from tracelake.sources.tables import read_path
 from tracelake.streaming.batches import batch_clock, batch_path, finished_batches, previous_batch, stream_path
@@ -28,7 +28,7 @@ MERGED_SCHEMA = schemas.schema_of(schemas.MASTER_COLUMNS + [(ORIGIN, "string")])
 
 
 def master_batch_step(
-    spark: SparkSession, initial_master: str, root: str, now: dt.datetime | None, buckets: int = 64
+    spark: SparkSession, initial_master: str, root: str, now: dt.datetime | None
 ):
     def step(batch: DataFrame, batch_id: int) -> None:
         run = ts_lit(now or batch_clock(spark, root, batch_id))
@@ -37,13 +37,17 @@ def master_batch_step(
             stored = read_path(spark, initial_master, P.MASTER_SCHEMA)
         else:
             stored = sinks.read_bucketed(spark, batch_path(root, prev), MERGED_SCHEMA).drop(ORIGIN)
+        # Stored once, in a folder per stage: the merge reads each stage several times.
+        moves, moves_path = sinks.staged(spark, batch, "moves", ["_stage"])
         stages = {}
         for stage, cols in schemas.STAGE_COLUMNS.items():
-            rows = batch.where(F.col("_stage") == stage).select(*[c for c, _ in cols])
+            rows = moves.where(F.col("_stage") == stage).select(*[c for c, _ in cols])
             stages[stage] = rows
         merged = P.merge_all(stored, stages, run)
         # Bucketed by chip key, so the next batch merges without shuffling this master.
+        buckets = sinks.bucket_count(spark, initial_master if prev is None else batch_path(root, prev), moves_path)
         sinks.save_bucketed(spark, merged, batch_path(root, batch_id), P.KEY, buckets)
+        delete_own(spark, moves_path)
 
     return step
 

@@ -41,7 +41,7 @@ def batch_step(
         rows = L.prepare(batch, spec, start, end, run)
         policy = L.not_older(spec.version_col, schema.fieldNames())
         L.upsert_table(
-            spark, table, schema, rows, list(spec.key), partition_by, policy, merged_path=batch_path(batches, batch_id)
+            spark, table, schema, rows, list(spec.key), partition_by, policy, batch_path(batches, batch_id), spec.day_of
         )
 
     return step
