@@ -1,10 +1,12 @@
 """Near duplicates, linked embeddings and repeated passages against brute force."""
 
 import random
+from collections import Counter
 
 import numpy as np
 
 from tracelake.llm import minhash, suffix_dedup, vector_join
+from tracelake.llm.suffix_runs import merge_runs
 
 DOCUMENTS = "doc_id long, text string, component_id string, ranges int"
 
@@ -59,10 +61,7 @@ def test_linked_vectors(spark):
     assert all(found[i].n_links == 0 and found[i].kept for i in [*range(len(vectors), len(vectors) + len(odd)), 900])
 
 
-def test_repeated_passages(spark):
-    draw = random.Random(3)
-    texts = ["".join(draw.choices("abcdef gh\n", k=draw.randint(0, 500))) for _ in range(50)]
-    texts += [None, "", "a" * 99, "a" * 100, "a" * 500, "ab" * 300, texts[3], texts[3], "x" + texts[4] + "y" + texts[5], "é" * 130 + texts[6] * 3]
+def _check_passages(spark, texts):
     seen, expected = set(), {}
     for i, text in enumerate(texts):
         data = (text or "").encode()
@@ -78,6 +77,35 @@ def test_repeated_passages(spark):
     assert {r.doc_id: (r.n_bytes, r.n_removed, r.n_spans, bytes(r.kept)) for r in found} == expected
 
 
+def _passages():
+    draw = random.Random(3)
+    texts = ["".join(draw.choices("abcdef gh\n", k=draw.randint(0, 500))) for _ in range(50)]
+    return texts + [None, "", "a" * 99, "a" * 100, "a" * 500, "ab" * 300, texts[3], texts[3], "x" + texts[4] + "y" + texts[5], "é" * 130 + texts[6] * 3]
+
+
+def test_repeated_passages(spark):
+    _check_passages(spark, _passages())
+
+
+def test_no_merge_takes_all_passages_of_a_common_gram(spark, monkeypatch):
+    draw = random.Random(4)
+    footer = "".join(draw.choices("abcdefgh ", k=300))
+    texts = _passages() + ["".join(draw.choices("abcdefgh ", k=draw.randint(0, 200))) + footer[: draw.randint(90, 300)] + str(i) for i in range(200)]
+    merged = suffix_dedup._merged
+
+    def bounded(length):
+        def run(rows):
+            grams = Counter(s.text[:32] for _, s in merge_runs(rows.to_pylist()))
+            assert max(grams.values()) < 100, "one merge holds a common gram"
+            return merged(length)(rows)
+
+        return run
+
+    monkeypatch.setattr(suffix_dedup, "COMMON", 1000, raising=False)
+    monkeypatch.setattr(suffix_dedup, "_merged", bounded)
+    _check_passages(spark, texts)
+
+
 def test_long_texts_are_cut_like_short_ones(spark, monkeypatch):
     text = "".join(random.Random(5).choices("abcdefgh", k=5000))
     whole = suffix_dedup.segments(text.encode(), 100)

@@ -5,6 +5,8 @@ share their least gram form a segment, and only segments whose gram occurs in an
 can hold repeats.  Their suffixes, from the gram on, are sorted where the documents lie,
 exchanged as front-coded runs and merged, which brings equal grams together in one pass;
 the passages around them are then compared and all but the earliest of each are removed.
+Passages around a gram that is too common for one task are compared where the documents lie;
+only the earliest of each that a task sees is then compared with those of other tasks.
 """
 
 from __future__ import annotations
@@ -15,7 +17,7 @@ from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -30,6 +32,8 @@ STRETCH = 1 << 18
 RUN, CHUNK = 100_000, 2_000_000
 #: Repeated segments that one merge takes on average.
 MERGE = 25_000
+#: Passages around one gram that a merge takes; those of a more common gram are compared across tasks.
+COMMON = 500_000
 _BYTE = mixed(np.arange(1, 257, dtype=np.uint64))
 
 
@@ -78,10 +82,12 @@ def segments(text: bytes, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarr
 def _keys(length: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            keys = [segments(t, length)[3].view(np.int64) for t in batch["data"].to_pylist()]
-            ends = np.cumsum([0, *map(len, keys)], dtype=np.int32)
-            column = pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate([np.empty(0, np.int64), *keys])))
-            yield pa.record_batch({"doc_id": batch["doc_id"], "whole": batch["whole"], "keys": column})
+            found = [segments(t, length) for t in batch["data"].to_pylist()]
+            ends = pa.array(np.cumsum([0, *(len(f[3]) for f in found)], dtype=np.int32))
+            keys = np.concatenate([np.empty(0, np.int64), *(f[3].view(np.int64) for f in found)])
+            passages = np.concatenate([np.empty(0, np.int64), *(f[1] - f[0] + 1 for f in found)])
+            column = pa.ListArray.from_arrays(ends, pa.StructArray.from_arrays([pa.array(keys), pa.array(passages)], ["key", "passages"]))
+            yield pa.record_batch({"doc_id": batch["doc_id"], "whole": batch["whole"], "segments": column})
 
     return run
 
@@ -99,10 +105,11 @@ def _runs(length: int, targets: int) -> Callable[[Iterator[pa.RecordBatch]], Ite
             return pa.RecordBatch.from_pylist(rows, pa.schema([("target", pa.int32()), *((c, pa.binary()) for c in ("sizes", "places", "rests", "lefts"))]))
 
         for batch in batches:
-            for doc_id, text, numbers in zip(batch["doc_id"].to_pylist(), batch["data"].to_pylist(), batch["repeated"]):
+            for doc_id, text, numbers, common in zip(batch["doc_id"].to_pylist(), batch["data"].to_pylist(), batch["repeated"], batch["common"]):
                 first, last, anchor, key, recurs = segments(text, length)
                 chosen = recurs.copy()
                 chosen[numbers.values.to_numpy()] = True
+                chosen[common.values.to_numpy()] = False
                 target = (key % np.uint64(targets)).astype(np.int64)
                 for i in np.flatnonzero(chosen):
                     a, p, b = int(first[i]), int(anchor[i]), int(last[i]) + length
@@ -117,8 +124,8 @@ def _runs(length: int, targets: int) -> Callable[[Iterator[pa.RecordBatch]], Ite
     return run
 
 
-def _later_passages(group: list[Suffix], length: int) -> Iterator[tuple[int, int, int]]:
-    """``(doc_id, begin, end)`` of the bytes in passages that an earlier one in ``group`` equals."""
+def _compared(group: list[Suffix], length: int) -> tuple[list[tuple[int, int, int]], tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """``(doc_id, begin, end)`` of the bytes in passages that an earlier one in ``group`` equals; hash, doc_id and start of the others."""
     group.sort(key=lambda s: (s.doc_id, s.start))
     data = np.frombuffer(b"".join(s.left + s.text for s in group), np.uint8)
     sizes = np.array([len(s.left) + len(s.text) for s in group])
@@ -127,14 +134,13 @@ def _later_passages(group: list[Suffix], length: int) -> Iterator[tuple[int, int
     owner = np.repeat(np.arange(len(group)), counts)
     shift = np.arange(len(owner)) - np.repeat(np.cumsum(counts) - counts, counts)
     hashes = string_hashes(data, length)[begins[owner] + shift]
-    _, earliest, which = np.unique(hashes, return_index=True, return_inverse=True)
+    strings, earliest, which = np.unique(hashes, return_index=True, return_inverse=True)
     docs, starts = np.array([s.doc_id for s in group])[owner], np.array([s.start for s in group])[owner] + shift
     source = earliest[which]
     at = np.flatnonzero((docs != docs[source]) | (starts != starts[source]))
-    if len(at):
-        breaks = np.flatnonzero((np.diff(at) != 1) | (np.diff(owner[at]) != 0)) + 1
-        for piece in np.split(at, breaks):
-            yield int(docs[piece[0]]), int(starts[piece[0]]), int(starts[piece[-1]]) + length
+    breaks = np.flatnonzero((np.diff(at) != 1) | (np.diff(owner[at]) != 0)) + 1
+    later = [(int(docs[p[0]]), int(starts[p[0]]), int(starts[p[-1]]) + length) for p in np.split(at, breaks) if len(p)]
+    return later, (strings.view(np.int64), docs[earliest], starts[earliest])
 
 
 def _merged(length: int) -> Callable[[pa.Table], pa.Table]:
@@ -144,17 +150,61 @@ def _merged(length: int) -> Callable[[pa.Table], pa.Table]:
         size = 0
         for same, suffix in merge_runs(rows.to_pylist()):
             if same < GRAM and size >= CHUNK:
-                found += _later_passages(group, length)
+                found += _compared(group, length)[0]
                 group, size = [], 0
             group.append(suffix)
             size += len(suffix.left) + len(suffix.text) - length + 1
         if group:
-            found += _later_passages(group, length)
+            found += _compared(group, length)[0]
         return pa.table([pa.array(c, pa.int64()) for c in (zip(*found) if found else ((), (), ()))], ["doc_id", "begin", "end"])
 
     return run
 
 
+def _common(length: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """Passages around common grams: ranges that repeat an earlier one in the same task, and with their hash those that do not."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        group: list[Suffix] = []
+        size = 0
+
+        def flush() -> pa.RecordBatch:
+            later, (strings, docs, starts) = _compared(group, length)
+            group.clear()
+            ranges = np.array(later, np.int64).reshape(-1, 3)
+            columns = [np.concatenate(c) for c in zip(ranges.T, (docs, starts, starts + length))]
+            string = pa.concat_arrays([pa.nulls(len(ranges), pa.int64()), pa.array(strings)])
+            return pa.record_batch([*map(pa.array, columns), string], ["doc_id", "begin", "end", "string"])
+
+        for batch in batches:
+            for doc_id, text, numbers in zip(batch["doc_id"].to_pylist(), batch["data"].to_pylist(), batch["common"].to_pylist()):
+                first, last, *_ = segments(text, length)
+                for i in numbers:
+                    a, b = int(first[i]), int(last[i]) + length
+                    group.append(Suffix(text[a:b], b"", doc_id, a))
+                    size += b - a - length + 1
+                    if size >= CHUNK:
+                        yield flush()
+                        size = 0
+        if group:
+            yield flush()
+
+    return run
+
+
+def _common_ranges(docs: DataFrame, length: int) -> DataFrame:
+    """``doc_id, begin, end`` of the bytes in passages around common grams that also start earlier."""
+    seen = stored(docs.where(F.size("common") > 0).mapInArrow(_common(length), "doc_id long, begin long, end long, string long"), "common")
+    undecided = seen.where("string IS NOT NULL")
+    place = F.struct("doc_id", "begin")
+    earliest = undecided.groupBy("string").agg(F.min(place).alias("earliest"), F.count("*").alias("n")).where("n > 1").drop("n")
+    later = undecided.join(stored(earliest, "earliest"), "string").where(place != F.col("earliest"))
+    # Passages that start one after the other become one range.
+    run = F.col("begin") - F.dense_rank().over(Window.partitionBy("doc_id").orderBy("begin"))
+    joined = later.select("doc_id", "begin", "end", run.alias("run")).groupBy("doc_id", "run").agg(F.min("begin").alias("begin"), F.max("end").alias("end"))
+    return seen.where("string IS NULL").drop("string").unionByName(joined.drop("run"))
+
+
 def _cut(length: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -196,21 +246,25 @@ def remove_repeats(docs: DataFrame, length: int = 100, carry: Sequence[str] = ()
     rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), data.alias("data"), carried)
     named = rows.drop("carried").where("doc_id IS NOT NULL").withColumn("whole", F.xxhash64("data", F.octet_length("data")))
 
-    keyed = named.mapInArrow(_keys(length), "doc_id long, whole long, keys array<long>")
+    keyed = named.mapInArrow(_keys(length), "doc_id long, whole long, segments array<struct<key: long, passages: long>>")
     # A gram in several equal texts alone needs no look: all but the first of them go whole.
-    repeated = keyed.select("whole", F.explode("keys").alias("key")).groupBy("key").agg(F.min("whole").alias("a"), F.max("whole").alias("b"))
-    repeated = stored(repeated.where("a < b").select("key"), "repeated")
+    repeated = keyed.select("whole", F.inline("segments")).groupBy("key").agg(F.min("whole").alias("a"), F.max("whole").alias("b"), F.sum("passages").alias("passages"))
+    repeated = stored(repeated.where("a < b").select("key", (F.col("passages") > COMMON).alias("is_common")), "repeated")
     wholes = named.select("doc_id", F.sha2("data", 256).alias("sha"))
     earliest = stored(wholes.groupBy("sha").agg(F.min("doc_id").alias("first_id"), F.max("doc_id").alias("last_id")).where("first_id < last_id"), "copies")
     copies = stored(wholes.join(earliest, "sha").where("doc_id > first_id").select("doc_id").distinct(), "later")
 
-    numbered = keyed.select("doc_id", F.posexplode("keys").alias("number", "key")).join(repeated, "key")
-    numbers = stored(numbered.groupBy("doc_id").agg(F.collect_set("number").alias("repeated")), "numbers")
-    total = numbers.agg(F.sum(F.size("repeated"))).first()[0] or 0
+    numbered = keyed.select("doc_id", F.posexplode("segments.key").alias("number", "key")).join(repeated, "key")
+    numbers = stored(numbered.groupBy("doc_id").agg(
+        F.collect_set(F.expr("IF(is_common, NULL, number)")).alias("repeated"), F.collect_set(F.expr("IF(is_common, number, NULL)")).alias("common")
+    ), "numbers")
+    total, common = numbers.agg(F.sum(F.size("repeated")), F.sum(F.size("common"))).first()
     firsts = named.select("doc_id", "data").join(numbers, "doc_id", "left").join(copies, "doc_id", "left_anti")
-    firsts = firsts.withColumn("repeated", F.coalesce("repeated", F.array().cast("array<int>")))
-    runs = firsts.mapInArrow(_runs(length, max(1, total // MERGE)), "target int, sizes binary, places binary, rests binary, lefts binary")
+    firsts = firsts.withColumns({c: F.coalesce(c, F.array().cast("array<int>")) for c in ("repeated", "common")})
+    runs = firsts.mapInArrow(_runs(length, max(1, (total or 0) // MERGE)), "target int, sizes binary, places binary, rests binary, lefts binary")
     found = runs.groupBy("target").applyInArrow(_merged(length), "doc_id long, begin long, end long")
+    if common:
+        found = found.unionByName(_common_ranges(firsts, length))
     ranges = found.groupBy("doc_id").agg(F.collect_list(F.struct("begin", "end")).alias("ranges"))
     notes = stored(ranges.withColumn("copy", F.lit(False)).unionByName(copies.withColumn("copy", F.lit(True)), allowMissingColumns=True), "ranges")
     marked = rows.join(notes, "doc_id", "left")
