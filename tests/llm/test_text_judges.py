@@ -71,6 +71,17 @@ def test_language_of_texts_that_were_not_learned(spark, data_root):
     assert [r.lang_pred for r in odd][:3] == ["und"] * 3 and all(r.rejected for r in odd)
 
 
+def test_languages_that_were_not_learned_are_rejected(spark, data_root):
+    docs = spark.read.parquet(f"{data_root}/sf0.01/documents.parquet").where(r"lang IS NOT NULL AND text RLIKE '\\p{L}'")
+    model = language_id.fit_centroids(docs.where("lang != 'fr' AND doc_id % 3 != 0"))
+    found = language_id.identify_language(docs.where("lang = 'fr' OR doc_id % 3 = 0"), model).join(docs.select("doc_id", "lang"), "doc_id")
+    shares = {r[0]: r[1] for r in found.groupBy(F.col("lang") == "fr").agg(F.avg(F.col("rejected").cast("int"))).collect()}
+    assert shares[True] > 0.95 and shares[False] < 0.02
+    # Made-up strings of random letters.
+    letters = ["".join(random.Random(i).choices("abcdefghijklmnopqrstuvwxyz    ", k=600)) for i in range(20)]
+    assert all(r.rejected for r in language_id.identify_language(spark.createDataFrame(_rows(letters), SCHEMA), model).collect())
+
+
 def test_quality_of_texts_that_were_not_learned(spark, data_root):
     docs = spark.read.parquet(f"{data_root}/sf0.1/documents.parquet")
     labels = spark.read.parquet(f"{data_root}/sf0.1/labels.parquet").select("doc_id", F.col("quality").alias("label"))

@@ -24,8 +24,10 @@ DIMENSIONS = 4096
 CENTROIDS = 3
 #: Documents of each language that the centroids are fitted on.
 SAMPLE = 400
-#: A document is rejected below this share of the least cosine in its centroid's sample.
-MARGIN = 0.2
+#: A document is rejected below this share of the cosine that all but the FARTHEST share of its centroid's sample reach.
+MARGIN, FARTHEST = 0.9, 0.01
+#: Documents that a centroid needs for a limit of its own; with fewer, that of the whole language counts.
+ENOUGH = 50
 #: Trigrams at which a text reaches about seven tenths of the cosine of a long one.
 SHORT = 100
 _LETTER = re.compile(r"[^\W\d_]")
@@ -38,7 +40,7 @@ _SCHEMA = "doc_id long, lang_pred string, score double, rejected boolean"
 class Centroids:
     languages: list[str]
     vectors: np.ndarray
-    least: np.ndarray
+    limits: np.ndarray
     idf: np.ndarray
 
 
@@ -82,6 +84,23 @@ def _clustered(vectors: np.ndarray) -> np.ndarray:
     return centres
 
 
+def _limits(vectors: np.ndarray, centres: np.ndarray, expected: np.ndarray) -> list[float]:
+    """Least cosine that each centroid accepts, for a long text.
+
+    A document is judged without its own part in its centroid, as one that was not learned would be.
+    """
+    cosines = vectors @ centres.T
+    nearest = cosines.argmax(axis=1)
+    others = np.array([vectors[nearest == i].sum(axis=0) for i in range(len(centres))])[nearest] - vectors
+    length = np.linalg.norm(others, axis=1)
+    own = np.where(length > 1e-6, (vectors * others).sum(axis=1) / np.maximum(length, 1e-12), 0.0)
+    cosines[np.arange(len(vectors)), nearest] = own
+    reached = cosines.max(axis=1) / expected
+    whole = np.quantile(reached, FARTHEST)
+    groups = [reached[nearest == i] for i in range(len(centres))]
+    return [MARGIN * (min(whole, np.quantile(g, FARTHEST)) if len(g) >= ENOUGH else whole) for g in groups]
+
+
 def fit_centroids(docs: DataFrame) -> Centroids:
     """Learn from ``doc_id, text, lang``: IDF from every row, centroids from SAMPLE rows a language.
 
@@ -112,11 +131,9 @@ def fit_centroids(docs: DataFrame) -> Centroids:
         found.sort()
         own = np.array([np.frombuffer(v, np.float32) for v, _ in found])
         centres = _clustered(own)
-        cosines = own @ centres.T / _expected(np.array([n for _, n in found]))[:, None]
-        nearest = cosines.argmax(axis=1)
         model.languages += [lang] * len(centres)
         model.vectors = np.vstack([model.vectors, centres.astype(np.float32)])
-        model.least = np.append(model.least, [cosines[nearest == i, i].min(initial=1.0) for i in range(len(centres))])
+        model.limits = np.append(model.limits, _limits(own, centres, _expected(np.array([n for _, n in found]))))
     return model
 
 
@@ -139,7 +156,7 @@ def identify_language(docs: DataFrame, model: Centroids) -> DataFrame:
                 best = int(cosines.argmax())
                 langs.append(model.languages[best])
                 scores.append(min(1.0, max(0.0, float(cosines[best]))))
-                rejected.append(bool(cosines[best] < MARGIN * model.least[best] * _expected(counts.sum())))
+                rejected.append(bool(cosines[best] < model.limits[best] * _expected(counts.sum())))
             yield pa.record_batch({
                 "doc_id": batch["doc_id"], "lang_pred": pa.array(langs, pa.string()),
                 "score": pa.array(scores, pa.float64()), "rejected": pa.array(rejected, pa.bool_()),
