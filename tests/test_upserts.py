@@ -30,6 +30,28 @@ def test_null_partitions_keep_their_stored_rows(spark, tmp_path):
     assert _rows(out) == sorted([r[:4] for r in stored] + [(f, "A", 2, "new") for f in [None, *range(40)]], key=str)
 
 
+def test_a_blank_stage_is_not_a_missing_one(spark, tmp_path):
+    path = str(tmp_path / "t")
+    _upsert(spark, path, [(1, None, 1, "missing", OLD)])
+    for _ in range(2):
+        out = _upsert(spark, path, [(1, "", 1, "blank", OLD)])
+    assert _rows(out) == [(1, "", 1, "blank"), (1, None, 1, "missing")]
+    slices = str(tmp_path / "slices")
+    feed = spark.createDataFrame([(1, None, 1, "missing", OLD), (1, "", 1, "old", OLD)], SCHEMA)
+    sinks.overwrite(feed, slices, ["stage", "fab"])
+    sinks.replace_slices(spark, spark.createDataFrame([(1, "", 1, "blank", NEW)], SCHEMA), slices, ["stage", "fab"])
+    assert _rows(read_path(spark, slices, feed.schema, ["stage"])) == [(1, "", 1, "blank"), (1, None, 1, "missing")]
+    sinks.replace_slices(spark, feed.limit(0), slices, ["stage", "fab"], [{"fab": 1, "stage": ""}])
+    assert _rows(read_path(spark, slices, feed.schema, ["stage"])) == [(1, None, 1, "missing")]
+
+
+def test_partitions_are_as_short_as_their_size_allows(spark):
+    days = spark.range(60).select(F.lit(1).alias("fab"), F.expr("timestamp_ntz'2026-03-01' + make_dt_interval(int(id))").alias("t"))
+    size = L.PARTITION_BYTES
+    found = [L.fitting_period(days, n * size, ["fab"], "t") for n in (0.5, 1, 2, 59, 60)]
+    assert found == ["none", "none", "month", "month", "day"]
+
+
 def test_retry_finishes_an_interrupted_swap(spark, tmp_path):
     path, merged = str(tmp_path / "t"), str(tmp_path / "batch=1")
     _upsert(spark, path, [(1, "A", 1, "old", OLD), (2, "A", 1, "old", OLD)])
@@ -69,7 +91,7 @@ def test_a_day_s_batch_leaves_the_files_of_other_days(spark, tmp_path):
     def load(rows):
         batch = spark.createDataFrame(rows, SCHEMA)
         key = ["fab", "stage", "id", "update_dtm"]
-        return L.upsert_table(spark, str(tmp_path / "t"), batch.schema, batch, key, ["stage", "fab"], day_of="update_dtm")
+        return L.upsert_table(spark, str(tmp_path / "t"), batch.schema, batch, key, ["stage", "fab"], day_of="update_dtm", period="day")
 
     load([(1, "A", 1, "a", OLD), (1, "A", 1, "b", NEW), (1, "A", 2, "c", None)])
     before = _files(tmp_path / "t")

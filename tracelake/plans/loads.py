@@ -3,12 +3,12 @@
 A load takes the feed rows of a window (by version time ``update_dtm``),
 trims the stage names, keeps the newest version per business key and upserts
 the result into a central table partitioned by (process_stage, fab_code) and,
-where the business key holds a time, by the day of that time.
+where the business key holds a time and the table is large enough, by the day or month of that time.
 
 Scale: the dedup is one window partitioned by the business key (with a
 partial ``WindowGroupLimit`` before the shuffle).  The upsert reads only the
-target partitions the batch touches: the batch's distinct (stage, fab, day)
-triples are bounded by sites and days, so the Spark driver lists them and
+target partitions the batch touches: the batch's distinct (stage, fab, period)
+triples are bounded by sites and periods, so the Spark driver lists them and
 turns them into a partition filter that prunes the scan.  The merged partitions
 are staged under the work root and swapped in with a dynamic partition
 overwrite; partitions the batch does not touch are never read or written.
@@ -31,12 +31,14 @@ from tracelake.operators.dedup import newest_per_key
 from tracelake.plans import schemas
 from tracelake.session import delete_own, new_location, ts_lit
 from tracelake.sources import sinks
-from tracelake.sources.tables import read_path
+from tracelake.sources.tables import keep_blanks, read_path
 
 PARTITION_BY = ["process_stage", "fab_code"]
 
-# Partition column below stage and fab: the day of the time in the business key.
-DAY = "part_day"
+# Partition column below stage and fab for each period of the time in the business key.
+PERIODS = {"day": "part_day", "month": "part_month"}
+# Partitions are as short as still gives them about this many bytes.
+PARTITION_BYTES = 64 * 1024 * 1024
 
 
 @dataclass(frozen=True)
@@ -52,7 +54,7 @@ class SubjectSpec:
     version_col: str = "update_dtm"
     partition_by: tuple[str, ...] = tuple(PARTITION_BY)
     extra_columns: tuple[tuple[str, str], ...] = field(default_factory=tuple)
-    # Time column of the business key whose day partitions the central table.
+    # Time column of the business key whose day or month may partition the central table.
     day_of: str | None = None
 
 
@@ -104,14 +106,23 @@ def central_schema(spec: SubjectSpec, feed_schema: StructType) -> StructType:
     return StructType(fields)
 
 
-def stored_layout(schema: StructType, partition_by: list[str], day_of: str | None) -> tuple[StructType, list[str]]:
-    """Columns and partition columns of a central table as stored: with ``day_of``, also the day.
+def stored_period(spark: SparkSession, path: str, partition_by: list[str]) -> str | None:
+    """The period that the table at ``path`` is partitioned by: day, month, none or NULL without rows."""
+    folders = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path + "/*=*" * len(partition_by) + "/*")
+    found = folders.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(folders)
+    if not found:
+        return None
+    column = found[0].getPath().getName().split("=")[0]
+    return next((period for period, name in PERIODS.items() if name == column), "none")
 
-    Rewrites and deletes of a stored table need both.
-    """
-    if not day_of:
-        return schema, partition_by
-    return StructType([*schema.fields, StructField(DAY, DateType())]), [*partition_by, DAY]
+
+def fitting_period(rows: DataFrame, n_bytes: int, partition_by: list[str], time_col: str) -> str:
+    """The shortest period that cuts ``rows`` of ``n_bytes`` into partitions of a sensible size."""
+    if n_bytes >= PARTITION_BYTES:
+        for period in PERIODS:
+            if rows.select(*partition_by, F.date_trunc(period, time_col)).distinct().count() * PARTITION_BYTES <= n_bytes:
+                return period
+    return "none"
 
 
 def in_window(df: DataFrame, col: str, start: Column | None, end: Column | None) -> DataFrame:
@@ -146,7 +157,7 @@ def prepare(
 def _swap_in(spark: SparkSession, merged: str, path: str, schema: StructType, partition_by: list[str]) -> None:
     """Replace the partitions of ``path`` that ``merged`` holds; may be repeated."""
     # Rebalanced, each partition gets few files however many tasks merged it.
-    rows = read_path(spark, merged, schema).hint("rebalance", *partition_by)
+    rows = keep_blanks(read_path(spark, merged, schema), partition_by).hint("rebalance", *partition_by)
     rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*partition_by).parquet(path)
 
 
@@ -160,13 +171,15 @@ def upsert_table(
     update: dict[str, M.Policy] | None = None,
     merged_path: str | None = None,
     day_of: str | None = None,
+    period: str | None = None,
 ) -> DataFrame:
     """Upsert ``batch`` into the partitioned table at ``path`` and return the table read back.
 
     A matched key takes every column from the incoming row (unless ``update``
     says otherwise); stored rows of untouched keys and partitions stay.  With
-    ``day_of``, a time column of the key, the table is also partitioned by its
-    day, so a batch rewrites only the days that it holds rows of.
+    ``day_of``, a time column of the key, a large table is also partitioned by its
+    day or month, so a batch rewrites only the periods that it holds rows of.  The first
+    batch's size decides, unless ``period`` says day, month or none; later batches follow the table.
 
     The batch is computed once: it is staged, and both the list of its partitions
     and the merge read the staged copy.  The
@@ -176,26 +189,35 @@ def upsert_table(
     while swapping; its merged partitions are swapped in again, because the
     target may lack rows by then.
     """
-    returned = schema
-    schema, partition_by = stored_layout(schema, partition_by, day_of)
-    if day_of:
-        batch = batch.withColumn(DAY, F.to_date(day_of))
+
+    def layout(period: str | None) -> tuple[StructType, list[str]]:
+        if period not in PERIODS:
+            return schema, partition_by
+        return StructType([*schema.fields, StructField(PERIODS[period], DateType())]), [*partition_by, PERIODS[period]]
+
     if merged_path and sinks.exists(spark, f"{merged_path}/_SUCCESS"):
-        _swap_in(spark, merged_path, path, schema, partition_by)
-        return read_path(spark, path, returned)
-    if not sinks.exists(spark, path):
-        sinks.create_like(spark, schema, path, partition_by)
-    target = read_path(spark, path, schema)
+        columns = spark.read.parquet(merged_path).columns
+        stored, parts = layout(next((p for p, name in PERIODS.items() if name in columns), None))
+        _swap_in(spark, merged_path, path, stored, parts)
+        return read_path(spark, path, schema, partition_by)
     staged_batch, batch_loc = sinks.staged(spark, batch.select(*schema.fieldNames()), "batch")
-    old = sinks.touched(target, staged_batch, partition_by)
+    if day_of:
+        period = stored_period(spark, path, partition_by) or period
+        period = period or fitting_period(staged_batch, sinks.folder_bytes(spark, batch_loc), partition_by, day_of)
+    stored, parts = layout(period)
+    if period in PERIODS:
+        staged_batch = staged_batch.withColumn(PERIODS[period], F.trunc(F.to_date(day_of), period) if period != "day" else F.to_date(day_of))
+    if not sinks.exists(spark, path):
+        sinks.create_like(spark, stored, path, parts)
+    old = sinks.touched(read_path(spark, path, stored, parts), staged_batch, parts)
     merged = M.upsert(old, staged_batch, key, update=update, null_safe=True).drop(M.ORIGIN)
     out = merged_path or new_location(spark, "merged")
     sinks.overwrite(merged, out)
-    _swap_in(spark, out, path, schema, partition_by)
+    _swap_in(spark, out, path, stored, parts)
     delete_own(spark, batch_loc)
     if merged_path is None:
         delete_own(spark, out)
-    return read_path(spark, path, returned)
+    return read_path(spark, path, schema, partition_by)
 
 
 def not_older(version_col: str, columns: list[str]) -> dict[str, M.Policy]:
@@ -253,7 +275,7 @@ def load_staged(
     )
     staging_parts = ["fab_code", "process_stage"]
     sinks.replace_slices(spark, rows, staging_path, staging_parts, empty_slices)
-    staged = read_path(spark, staging_path, feed.schema)
+    staged = read_path(spark, staging_path, feed.schema, staging_parts)
     batch = prepare(staged, spec, None, None, loaded_at)
     schema = central_schema(spec, feed.schema)
     return upsert_table(spark, target_path, schema, batch, list(spec.key), list(spec.partition_by), day_of=spec.day_of)

@@ -17,12 +17,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tracelake.session import delete_own, new_location, path_exists
-from tracelake.sources.tables import read_path
+from tracelake.sources.tables import BLANK, keep_blanks, read_path
 
 
 def overwrite(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:
     """Replace a table's rows and schema."""
-    writer = df.write.mode("overwrite")
+    writer = keep_blanks(df, partition_by or ()).write.mode("overwrite")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
@@ -30,7 +30,7 @@ def overwrite(df: DataFrame, path: str, partition_by: list[str] | None = None) -
 
 def append(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:
     """Add rows to a table without touching the rows already there."""
-    writer = df.write.mode("append")
+    writer = keep_blanks(df, partition_by or ()).write.mode("append")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
@@ -42,7 +42,7 @@ def create_like(
     """Drop and recreate an empty table from a declared schema."""
     empty = spark.createDataFrame([], schema)
     overwrite(empty, path, partition_by)
-    return read_path(spark, path, schema)
+    return read_path(spark, path, schema, partition_by or ())
 
 
 def staged(spark: SparkSession, df: DataFrame, name: str, partition_by: list[str] | None = None) -> tuple[DataFrame, str]:
@@ -78,7 +78,7 @@ def rewrite(
 def _partition_dir(values: dict[str, object]) -> str:
     parts = []
     for k, v in values.items():
-        text = "__HIVE_DEFAULT_PARTITION__" if v is None or v == "" else str(v)
+        text = "__HIVE_DEFAULT_PARTITION__" if v is None else str(v) or BLANK
         parts.append(f"{k}={_escape(text)}")
     return "/".join(parts)
 
@@ -126,7 +126,8 @@ def replace_slices(
     by nothing, each by a static overwrite of its own partition folder.
     """
     (
-        feed.hint("rebalance", *partition_by)
+        keep_blanks(feed, partition_by)
+        .hint("rebalance", *partition_by)
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(*partition_by)
@@ -146,7 +147,7 @@ def delete_where(
 
     Of a partitioned table only the partitions that hold such rows are rewritten.
     """
-    table = read_path(spark, path, schema)
+    table = read_path(spark, path, schema, partition_by or ())
     doomed = F.coalesce(condition, F.lit(False))
     if not partition_by:
         rewrite(spark, table.where(~doomed), path)
@@ -157,7 +158,7 @@ def delete_where(
         affected = spark.createDataFrame(hit, counts.schema)
         rewrite(spark, touched(table, affected, partition_by).where(~doomed), path, partition_by, dynamic=True)
         _clear_slices(spark, path, schema, partition_by, [r.asDict() for r in hit if r["n_kept"] == 0])
-    return read_path(spark, path, schema)
+    return read_path(spark, path, schema, partition_by)
 
 
 def recluster(
@@ -176,19 +177,19 @@ def recluster(
     partition hold disjoint, sorted ranges.  The number of ranges follows the
     table's size, so large partitions still get several files of bounded size.
     """
-    table = read_path(spark, path, schema)
+    table = read_path(spark, path, schema, partition_by)
     if transform is not None:
         table = transform(table)
-    size = _folder_bytes(spark, path)
+    size = folder_bytes(spark, path)
     ranges = max(1, math.ceil(size / target_file_bytes))
     ordered = table.repartitionByRange(ranges, *partition_by, *order_by).sortWithinPartitions(
         *partition_by, *order_by
     )
     rewrite(spark, ordered, path, partition_by)
-    return read_path(spark, path, schema)
+    return read_path(spark, path, schema, partition_by)
 
 
-def _folder_bytes(spark: SparkSession, path: str) -> int:
+def folder_bytes(spark: SparkSession, path: str) -> int:
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)
     fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
@@ -201,7 +202,7 @@ def bucket_count(spark: SparkSession, *paths: str, minimum: int = 64, bucket_byt
     Rounded up to a power of two, so the count changes rarely as the table
     grows and consecutive writes usually keep the same bucket layout.
     """
-    size = sum(_folder_bytes(spark, path) for path in paths if path_exists(spark, path))
+    size = sum(folder_bytes(spark, path) for path in paths if path_exists(spark, path))
     wanted = max(minimum, math.ceil(size / bucket_bytes))
     return 1 << (wanted - 1).bit_length()
 

@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 from tracelake.operators.sets import union_widen
 from tracelake.plans import schemas
@@ -27,12 +28,28 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return reader.parquet(table_path(folder, name))
 
 
-def read_path(spark: SparkSession, path: str, schema=None) -> DataFrame:
-    """Read a Parquet table written by a job, with its declared column order and types."""
+#: Stands for an empty text in partition folders, where Spark would store it as NULL.
+BLANK = "\x1e"
+
+
+def _texts(df: DataFrame, columns) -> list[str]:
+    return [c for c in columns if isinstance(df.schema[c].dataType, StringType)]
+
+
+def keep_blanks(df: DataFrame, partition_by) -> DataFrame:
+    """``df`` as a table partitioned by these columns stores it: empty texts stay apart from NULL."""
+    return df.withColumns({c: F.when(F.col(c) == "", BLANK).otherwise(F.col(c)) for c in _texts(df, partition_by)})
+
+
+def read_path(spark: SparkSession, path: str, schema=None, partition_by=()) -> DataFrame:
+    """Read a Parquet table written by a job, with its declared column order and types.
+
+    ``partition_by`` names its partition columns, whose empty texts are restored.
+    """
     if schema is None:
         return spark.read.parquet(path)
-    df = spark.read.schema(schema).parquet(path)
-    return df.select(*schema.fieldNames())
+    df = spark.read.schema(schema).parquet(path).select(*schema.fieldNames())
+    return df.withColumns({c: F.when(F.col(c) == BLANK, "").otherwise(F.col(c)) for c in _texts(df, partition_by)})
 
 
 def _is_missing_source(err: AnalysisException) -> bool:

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tracelake.plans import loads as L
 from tracelake.plans import schemas
-from tracelake.session import ts_lit
+from tracelake.session import delete_own, ts_lit
 from tracelake.sources.tables import read_path
 from tracelake.streaming.batches import batch_clock, batch_path, stream_path
 
@@ -35,14 +35,19 @@ def batch_step(
     """The foreachBatch function: dedup one micro-batch and upsert it into ``table``."""
     schema = L.central_schema(spec, schemas.schema(spec.feed))
     partition_by = list(spec.partition_by)
+    swapped: list[str] = []
 
     def step(batch: DataFrame, batch_id: int) -> None:
+        # A batch that follows another is never retried together with it, so the older copy can go.
+        while swapped:
+            delete_own(spark, swapped.pop())
         run = ts_lit(now or batch_clock(spark, batches, batch_id))
         rows = L.prepare(batch, spec, start, end, run)
         policy = L.not_older(spec.version_col, schema.fieldNames())
         L.upsert_table(
             spark, table, schema, rows, list(spec.key), partition_by, policy, batch_path(batches, batch_id), spec.day_of
         )
+        swapped.append(batch_path(batches, batch_id))
 
     return step
 
@@ -75,4 +80,4 @@ def stream_subject_load(
         .start()
     )
     query.awaitTermination()
-    return read_path(spark, table, L.central_schema(spec, schemas.schema(spec.feed)))
+    return read_path(spark, table, L.central_schema(spec, schemas.schema(spec.feed)), spec.partition_by)
