@@ -9,11 +9,14 @@ it is given a window; the named jobs load the season from February to April 2026
 from __future__ import annotations
 
 import datetime as dt
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tracelake.plans import loads as L
 from tracelake.session import local_now, new_location, ts_lit
+from tracelake.sources.ranges import upsert_ranges
 from tracelake.sources.tables import read_table
 
 # The season that the named jobs load.
@@ -111,3 +114,30 @@ def load_defect_incremental(
     run = _run_time(spark, None)
     L.load_subject(spark, feed, target, spec, WINDOW_START, first_end, run)
     return L.load_incremental(spark, feed, target, spec, now, delay, run)
+
+
+#: Subjects stored by lot, and what tells the records of one panel apart in each.
+LOT_SUBJECTS = {"material": "material_type", "scrap": None, "pcccode": "pcc_code"}
+
+
+def load_by_lot(
+    spark: SparkSession, folder: str, subject: str, path: str, start: str, end: str, ranges: int | None = None
+) -> DataFrame:
+    """Load one subject's window into the table at ``path``, in which the panels of a lot lie together."""
+    spec = L.SUBJECTS[subject]
+    batch = L.prepare(read_table(spark, folder, spec.feed), spec, start, end, _run_time(spark, None))
+    return upsert_ranges(spark, path, batch, list(spec.key), "array_lot_id", ranges)
+
+
+def store_facts_by_lot(spark: SparkSession, folder: str, cut: str = "2026-03-20 00:00:00") -> DataFrame:
+    """Material, scrap and change-code records stored by lot, in two loads before and after ``cut``."""
+    tables = []
+    for subject, item in LOT_SUBJECTS.items():
+        path = new_location(spark, f"{subject}_by_lot")
+        load_by_lot(spark, folder, subject, path, WINDOW_START, cut)
+        table = load_by_lot(spark, folder, subject, path, cut, WINDOW_END)
+        tables.append(table.select(
+            F.lit(subject).alias("table_name"), F.col("fab_code").try_cast("decimal(6,0)").alias("fab_code"), "process_stage",
+            "tft_chip_id_rrn", "tft_chip_id", (F.col(item) if item else F.lit(None).cast("string")).alias("item"), "array_lot_id", "update_dtm",
+        ))
+    return reduce(DataFrame.unionByName, tables)

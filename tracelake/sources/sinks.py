@@ -105,7 +105,7 @@ def touched(table: DataFrame, rows: DataFrame, partition_by: list[str]) -> DataF
     return table.where(name.isin(parts)) if parts else table.limit(0)
 
 
-def _clear_slices(spark: SparkSession, path: str, schema: StructType, partition_by: list[str], slices) -> None:
+def clear_slices(spark: SparkSession, path: str, schema: StructType, partition_by: list[str], slices) -> None:
     """Replace each named partition by an empty one, which a dynamic overwrite cannot express."""
     empty = spark.createDataFrame([], StructType([f for f in schema.fields if f.name not in partition_by]))
     for values in slices:
@@ -133,7 +133,7 @@ def replace_slices(
         .partitionBy(*partition_by)
         .parquet(path)
     )
-    _clear_slices(spark, path, feed.schema, partition_by, empty_slices)
+    clear_slices(spark, path, feed.schema, partition_by, empty_slices)
 
 
 def delete_where(
@@ -157,7 +157,7 @@ def delete_where(
     if hit:
         affected = spark.createDataFrame(hit, counts.schema)
         rewrite(spark, touched(table, affected, partition_by).where(~doomed), path, partition_by, dynamic=True)
-        _clear_slices(spark, path, schema, partition_by, [r.asDict() for r in hit if r["n_kept"] == 0])
+        clear_slices(spark, path, schema, partition_by, [r.asDict() for r in hit if r["n_kept"] == 0])
     return read_path(spark, path, schema, partition_by)
 
 
