@@ -46,14 +46,14 @@ def conflicting_stage_rows(spark: SparkSession, folder: str) -> DataFrame:
     return reduce(DataFrame.unionByName, found)
 
 
-def _effective(scraps: DataFrame) -> DataFrame:
+def effective(scraps: DataFrame) -> DataFrame:
     """Scraps that were not taken back."""
     return scraps.where(~F.col("unscrap_flag").eqNullSafe("Y"))
 
 
 def recalled_lots(uses: DataFrame, scraps: DataFrame, master: DataFrame) -> DataFrame:
     """Every panel with a material lot that is also in a panel scrapped after the lot went in."""
-    last = _effective(scraps).groupBy(KEY).agg(F.max("event_dtm").alias("scrapped_at"))
+    last = effective(scraps).groupBy(KEY).agg(F.max("event_dtm").alias("scrapped_at"))
     used = uses.where(F.col(KEY).isNotNull() & F.col("material_lot_id").isNotNull()).join(last, KEY, "left")
     bad = F.coalesce(F.col("scrapped_at") >= F.col("assembly_time"), F.lit(False))
     panels, _ = sinks.staged(uses.sparkSession, used.groupBy("material_lot_id", KEY).agg(F.max(bad).alias("scrapped")), "lot_panels")
@@ -84,11 +84,14 @@ RECORD_COLUMNS = {
 }
 
 
-def history_of(tables: dict[str, DataFrame]) -> DataFrame:
-    """The records of all subjects in one numbered sequence per panel, with the seconds since the one before.
+#: What makes up one record of a panel's history.
+RECORD = [KEY, "event_time", "subject", "fab_code", "process_stage", "code", "grade"]
+
 
-    ``tables`` maps subjects of RECORD_COLUMNS to their central tables.  Records without a time
-    come last.  Each panel is numbered within a day, then shifted by its earlier days.
+def records_of(tables: dict[str, DataFrame], *more: str) -> DataFrame:
+    """The records of all subjects in one shape, with the columns ``more`` of their tables.
+
+    ``tables`` maps subjects of RECORD_COLUMNS to their central tables.
     """
     parts = []
     for subject, table in tables.items():
@@ -96,11 +99,19 @@ def history_of(tables: dict[str, DataFrame]) -> DataFrame:
         parts.append(table.where(F.col(KEY).isNotNull()).select(
             KEY, F.col(time).alias("event_time"), F.lit(subject).alias("subject"),
             F.col("fab_code").try_cast(FAB).alias("fab_code"), "process_stage",
-            F.col(code).cast("string").alias("code"), (F.col(grade) if grade else F.lit(None)).cast("string").alias("grade"),
+            F.col(code).cast("string").alias("code"), (F.col(grade) if grade else F.lit(None)).cast("string").alias("grade"), *more,
         ))
+    return reduce(DataFrame.unionByName, parts)
+
+
+def numbered(records: DataFrame) -> DataFrame:
+    """Records in one numbered sequence per panel, with the seconds since the one before.
+
+    Records without a time come last.  Each panel is numbered within a day, then shifted by its earlier days.
+    """
     # A day beyond all others stands for a missing time, so it can be joined on.
     day = F.coalesce(F.datediff(F.to_date("event_time"), F.lit("1970-01-01").cast("date")), F.lit(2**31 - 1))
-    records, _ = sinks.staged(parts[0].sparkSession, reduce(DataFrame.unionByName, parts).withColumn("day", day), "records")
+    records, _ = sinks.staged(records.sparkSession, records.withColumn("day", day), "records")
     days = records.groupBy(KEY, "day").agg(F.count(F.lit(1)).alias("n"), F.max("event_time").alias("last_time"))
     earlier = Window.partitionBy(KEY).orderBy("day")
     days = days.select(
@@ -109,14 +120,19 @@ def history_of(tables: dict[str, DataFrame]) -> DataFrame:
         F.lag("last_time").over(earlier).alias("time_before"),
     )
     within = Window.partitionBy(KEY, "day").orderBy("event_time", "subject", "fab_code", "process_stage", "code", "grade")
-    numbered = records.withColumns({"place": F.row_number().over(within), "previous": F.lag("event_time").over(within)})
+    placed = records.withColumns({"place": F.row_number().over(within), "previous": F.lag("event_time").over(within)})
     gap = F.timestamp_diff("SECOND", F.coalesce("previous", "time_before"), F.col("event_time"))
-    return numbered.join(days, [KEY, "day"]).select(
+    return placed.join(days, [KEY, "day"]).select(
         KEY, (F.col("shift") + F.col("place")).alias("seq"), "event_time", "subject", "fab_code", "process_stage", "code", "grade",
         gap.alias("gap_s"),
     )
 
 
+def history_of(tables: dict[str, DataFrame]) -> DataFrame:
+    """The history of every panel, from the central tables of RECORD_COLUMNS' subjects."""
+    return numbered(records_of(tables))
+
+
 def panel_history(spark: SparkSession, folder: str) -> DataFrame:
     """Every inspection, test, assembly, change-code and scrap record of every panel, in time order."""
     return history_of({
@@ -188,27 +204,35 @@ def _events(rows: DataFrame) -> DataFrame:
     return rows.where(F.col("event_dtm").isNotNull() & F.col(KEY).isNotNull()).select(KEY, place.alias("place"))
 
 
+def stays(moves: list[DataFrame], first: str, last: str) -> DataFrame:
+    """Where each panel stood (``place``) from ``day`` until before the day ``next`` (NULL: still there)."""
+    day = F.greatest(F.to_date("place.event_dtm"), F.lit(first).cast("date"))
+    found = reduce(DataFrame.unionByName, map(_events, moves)).withColumn("day", day).where(F.col("day") <= F.lit(last).cast("date"))
+    found = found.groupBy(KEY, "day").agg(F.max("place").alias("place"))
+    return found.withColumn("next", F.lead("day").over(Window.partitionBy(KEY).orderBy("day")))
+
+
 def daily_positions(moves: list[DataFrame], scraps: DataFrame, first: str, last: str) -> DataFrame:
     """Panels at each stage and fab at the end of each day from ``first`` to ``last``.
 
     A panel counts from the day that an event puts it somewhere to the day of its next event
     or scrap.  Only these arrivals and departures are summed, never a row per panel and day.
     """
-    start, end = (F.lit(d).cast("date") for d in (first, last))
-    day = F.greatest(F.to_date("place.event_dtm"), start)
-    stays = reduce(DataFrame.unionByName, map(_events, moves)).withColumn("day", day).where(F.col("day") <= end)
-    stays = stays.groupBy(KEY, "day").agg(F.max("place").alias("place"))
-    stays = stays.withColumn("next", F.lead("day").over(Window.partitionBy(KEY).orderBy("day")))
-    gone = _effective(scraps).groupBy(KEY).agg(F.to_date(F.min("event_dtm")).alias("gone"))
-    stays = stays.join(gone, KEY, "left").withColumn("until", F.least("next", "gone")).where("until IS NULL OR day < until")
+    end = F.lit(last).cast("date")
+    gone = effective(scraps).groupBy(KEY).agg(F.to_date(F.min("event_dtm")).alias("gone"))
+    held = stays(moves, first, last).join(gone, KEY, "left").withColumn("until", F.least("next", "gone")).where("until IS NULL OR day < until")
     steps = F.array(F.struct(F.col("day"), F.lit(1).alias("n")), F.struct(F.col("until").alias("day"), F.lit(-1).alias("n")))
-    changes = stays.select("place.stage", "place.fab_code", F.inline(steps)).where(F.col("day") <= end)
+    changes = held.select("place.stage", "place.fab_code", F.inline(steps)).where(F.col("day") <= end)
     changes = changes.groupBy("stage", "fab_code", "day").agg(F.sum("n").alias("n"))
     days = changes.select("stage", "fab_code", "n", F.explode(F.sequence("day", end)).alias("day"))
     return days.groupBy("day", "stage", "fab_code").agg(F.sum("n").alias("n_panels")).where("n_panels > 0")
 
 
+def stage_moves(spark: SparkSession, folder: str) -> list[DataFrame]:
+    """Every table with events that put a panel at a stage and fab."""
+    return [read_table(spark, folder, t) for t in ("panel_master", *schemas.STAGE_TABLES.values())]
+
+
 def wip_by_day(spark: SparkSession, folder: str, first: str = "2026-03-01", last: str = "2026-03-31") -> DataFrame:
     """Work in progress: unscrapped panels at each stage and fab at the end of each day."""
-    moves = [read_table(spark, folder, t) for t in ("panel_master", *schemas.STAGE_TABLES.values())]
-    return daily_positions(moves, loads.load_scrap_central(spark, folder), first, last)
+    return daily_positions(stage_moves(spark, folder), loads.load_scrap_central(spark, folder), first, last)

@@ -18,7 +18,7 @@ from __future__ import annotations
 
 import datetime as dt
 from collections.abc import Callable
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -239,6 +239,56 @@ def not_older(version_col: str, columns: list[str]) -> dict[str, M.Policy]:
     return {c: pick(c) for c in columns}
 
 
+def _with_keys_of(rows: DataFrame, other: DataFrame, key: tuple[str, ...]) -> DataFrame:
+    """The rows whose key is in ``other``; NULL key parts equal each other."""
+    wanted = other.select(*(F.col(k).alias(f"other__{k}") for k in key))
+    return rows.join(wanted, [F.col(k).eqNullSafe(F.col(f"other__{k}")) for k in key], "left_semi")
+
+
+def load_changes(
+    spark: SparkSession,
+    feed: DataFrame,
+    path: str,
+    spec: SubjectSpec,
+    start: dt.datetime | str | None,
+    end: dt.datetime | str | None,
+    loaded_at: Column,
+) -> DataFrame:
+    """Load one subject's window and return what this changed in its central rows.
+
+    ``change`` is -1 for a central row as it was and 1 for one as it is now; a replaced row gives
+    both.  Summed over loads, the changes give the central table.  The table at ``path`` holds the
+    newest version per source key.  Where a source key is not the business key, a new version may
+    also take a central row away or bring an older one back, so these rows are chosen anew.
+    """
+    source_key = spec.pre_keys[0] if spec.pre_keys else spec.key
+    batch = prepare(feed, replace(spec, key=source_key, pre_keys=()), start, end, loaded_at)
+    batch, batch_loc = sinks.staged(spark, batch, "batch")
+    parts = list(spec.partition_by)
+
+    def central(rows: DataFrame, affected: DataFrame) -> DataFrame:
+        found = _with_keys_of(rows, affected, spec.key).drop("loaded_at")
+        return newest_per_key(found, list(spec.key), spec.version_col) if spec.pre_keys else found
+
+    affected, before = batch, None
+    if sinks.exists(spark, path):
+        stored = read_path(spark, path, batch.schema, parts)
+        if spec.pre_keys:
+            affected = _with_keys_of(stored, batch, source_key).unionByName(batch).select(*spec.key).distinct()
+            affected, _ = sinks.staged(spark, affected, "affected")
+        else:
+            stored = sinks.touched(stored, batch, parts)
+        before, _ = sinks.staged(spark, central(stored, affected), "before")
+    table = upsert_table(spark, path, batch.schema, batch, list(source_key), parts, day_of=spec.day_of)
+    after = central(table, affected) if spec.pre_keys else batch.drop("loaded_at")
+    changes = after.withColumn("change", F.lit(1))
+    if before is not None:
+        changes = changes.unionByName(before.withColumn("change", F.lit(-1)))
+    changes, _ = sinks.staged(spark, changes, "changes")
+    delete_own(spark, batch_loc)
+    return changes
+
+
 def load_subject(
     spark: SparkSession,
     feed: DataFrame,
