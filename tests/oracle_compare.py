@@ -20,6 +20,8 @@ PROJECT_TABLES = (
     "fma_feed",
     "material_feed",
     "scrap_feed",
+    "pcc_code_feed",
+    "panel_master_legacy",
     "site_settings",
 )
 

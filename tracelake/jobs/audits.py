@@ -21,6 +21,7 @@ from tracelake.jobs.pcc import load_pcc_codes
 from tracelake.jobs.master import stage_tables
 from tracelake.operators import filters as FL
 from tracelake.operators import reconcile as R
+from tracelake.operators.checksums import diff_tables
 from tracelake.operators.dedup import newest_per_key
 from tracelake.plans import master as P
 from tracelake.plans import schemas
@@ -402,6 +403,14 @@ def audit_master_profiles(
     return master_profile_audit(expected, new_master, start, end)
 
 
+def diff_master_rows(spark: SparkSession, folder: str) -> DataFrame:
+    """Every panel on which the new and the legacy master disagree or that only one of them has, and in which columns."""
+    legacy, new = (read_table(spark, folder, t) for t in ("panel_master_legacy", "panel_master"))
+    found = diff_tables(legacy, new, "tft_chip_id_rrn", master_profiles()["ALL"])
+    names = {"only_expected": "only_legacy", "only_actual": "only_new"}
+    return found.replace(names, subset="status")
+
+
 def scan_site_sources(
     spark: SparkSession,
     folder: str,

@@ -16,6 +16,7 @@ from tracelake.session import new_location
 from tracelake.sources.tables import table_path
 from tracelake.streaming.master_stream import stream_master_merge
 from tracelake.streaming.subject_stream import stream_subject_load
+from tracelake.streaming.watch import overdue_rows, watched_bursts
 
 
 def _stream_load(spark: SparkSession, folder: str, subject: str, now: dt.datetime | None) -> DataFrame:
@@ -62,3 +63,13 @@ def stream_merge_master(spark: SparkSession, folder: str, now: dt.datetime | Non
         "cell_final_grade",
         "grade_change_flag",
     ).drop(ORIGIN)
+
+
+def overdue_defect_rows(spark: SparkSession, folder: str) -> DataFrame:
+    """Site rows that did not reach the central defect table within an hour, both read as streams."""
+    return overdue_rows(spark, table_path(folder, "defect_feed"), table_path(folder, "defect_legacy"), new_location(spark, "overdue"))
+
+
+def defect_bursts(spark: SparkSession, folder: str) -> DataFrame:
+    """Stretches of time in which a site of a fab found defects on one panel after another, from the feed as a stream."""
+    return watched_bursts(spark, table_path(folder, "defect_feed"), new_location(spark, "bursts"))

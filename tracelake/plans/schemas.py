@@ -671,6 +671,7 @@ TABLE_COLUMNS: dict[str, list[tuple[str, str]]] = {
     "feol_moves": FEOL_COLUMNS,
     "beol_moves": BEOL_COLUMNS,
     "panel_master": MASTER_COLUMNS,
+    "panel_master_legacy": MASTER_COLUMNS,
     "pcc_code_feed": PCC_CODE_FEED_COLUMNS,
     "defect_feed": DEFECT_FEED_COLUMNS,
     "defect_legacy": DEFECT_LEGACY_COLUMNS,
