@@ -154,10 +154,10 @@ def prepare(
     return rows.withColumn("loaded_at", loaded_at)
 
 
-def _swap_in(spark: SparkSession, merged: str, path: str, schema: StructType, partition_by: list[str]) -> None:
-    """Replace the partitions of ``path`` that ``merged`` holds; may be repeated."""
+def _swap_in(rows: DataFrame, path: str, partition_by: list[str]) -> None:
+    """Replace the partitions of ``path`` that stored ``rows`` hold; may be repeated."""
     # Rebalanced, each partition gets few files however many tasks merged it.
-    rows = keep_blanks(read_path(spark, merged, schema), partition_by).hint("rebalance", *partition_by)
+    rows = keep_blanks(rows, partition_by).hint("rebalance", *partition_by)
     rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*partition_by).parquet(path)
 
 
@@ -198,7 +198,7 @@ def upsert_table(
     if merged_path and sinks.exists(spark, f"{merged_path}/_SUCCESS"):
         columns = spark.read.parquet(merged_path).columns
         stored, parts = layout(next((p for p, name in PERIODS.items() if name in columns), None))
-        _swap_in(spark, merged_path, path, stored, parts)
+        _swap_in(read_path(spark, merged_path, stored), path, parts)
         return read_path(spark, path, schema, partition_by)
     staged_batch, batch_loc = sinks.staged(spark, batch.select(*schema.fieldNames()), "batch")
     if day_of:
@@ -207,15 +207,17 @@ def upsert_table(
     stored, parts = layout(period)
     if period in PERIODS:
         staged_batch = staged_batch.withColumn(PERIODS[period], F.trunc(F.to_date(day_of), period) if period != "day" else F.to_date(day_of))
-    if not sinks.exists(spark, path):
-        sinks.create_like(spark, stored, path, parts)
-    old = sinks.touched(read_path(spark, path, stored, parts), staged_batch, parts)
-    merged = M.upsert(old, staged_batch, key, update=update, null_safe=True).drop(M.ORIGIN)
-    out = merged_path or new_location(spark, "merged")
-    sinks.overwrite(merged, out)
-    _swap_in(spark, out, path, stored, parts)
+    merged = staged_batch
+    if sinks.exists(spark, path):
+        old = sinks.touched(read_path(spark, path, stored, parts), staged_batch, parts)
+        merged = M.upsert(old, staged_batch, key, update=update, null_safe=True).drop(M.ORIGIN)
+    if merged is not staged_batch or merged_path:
+        out = merged_path or new_location(spark, "merged")
+        sinks.overwrite(merged, out)
+        merged = read_path(spark, out, stored)
+    _swap_in(merged, path, parts)
     delete_own(spark, batch_loc)
-    if merged_path is None:
+    if merged_path is None and merged is not staged_batch:
         delete_own(spark, out)
     return read_path(spark, path, schema, partition_by)
 
