@@ -67,7 +67,7 @@ def test_language_of_texts_that_were_not_learned(spark, data_root):
     found = language_id.identify_language(docs.where("doc_id % 3 = 0"), model).join(docs.select("doc_id", "lang"), "doc_id")
     right, rejected = found.agg(F.avg((F.col("lang") == F.col("lang_pred")).cast("int")), F.avg(F.col("rejected").cast("int"))).first()
     assert right > 0.98 and rejected < 0.01
-    odd = language_id.identify_language(spark.createDataFrame(_rows([None, "", "12 !?", "日本語のテキスト"]), SCHEMA), model).collect()
+    odd = language_id.identify_language(spark.createDataFrame(_rows([None, "", "12 !? ½ ² ① Ⅷ", "日本語のテキスト"]), SCHEMA), model).collect()
     assert [r.lang_pred for r in odd][:3] == ["und"] * 3 and all(r.rejected for r in odd)
 
 

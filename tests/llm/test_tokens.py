@@ -2,7 +2,6 @@
 
 import os
 import random
-import zlib
 
 import numpy as np
 import pytest
@@ -47,7 +46,7 @@ def test_pieces_match_the_library_and_decode(spark, texts):
     for r in sentence_pieces.decode_tokens(sentence_pieces.encode_texts(docs, PIECES), PIECES).collect():
         text = texts[r.doc_id] or ""
         assert r.token_ids == model.encode(text)
-        assert r.text == text and r.text_crc32 == zlib.crc32(text.encode())
+        assert r.text == text and r.round_trip
 
 
 def test_packing_places_every_token_once(spark, texts):

@@ -104,10 +104,8 @@ def pack_documents(spark: SparkSession, folder: str) -> DataFrame:
 
 def encode_documents(spark: SparkSession, folder: str) -> DataFrame:
     """SentencePiece tokens of each document, and whether they decode to the same text."""
-    model = _tokenizer("piece_bpe_32k.model")
-    decoded = sentence_pieces.decode_tokens(sentence_pieces.encode_texts(_documents(spark, folder), model), model)
-    same = F.crc32(F.col("text").cast("binary")) == F.col("text_crc32")
-    return decoded.select("doc_id", F.size("token_ids").cast("long").alias("n_tokens"), "token_ids", same.alias("round_trip"))
+    encoded = sentence_pieces.encode_texts(_documents(spark, folder), _tokenizer("piece_bpe_32k.model"))
+    return encoded.select("doc_id", F.size("token_ids").cast("long").alias("n_tokens"), "token_ids", "round_trip")
 
 
 def link_near_vectors(spark: SparkSession, folder: str) -> DataFrame:

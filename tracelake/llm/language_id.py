@@ -8,7 +8,6 @@ the centroid's own documents lead one to expect.
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -30,7 +29,6 @@ MARGIN, FARTHEST = 0.9, 0.01
 ENOUGH = 50
 #: Trigrams at which a text reaches about seven tenths of the cosine of a long one.
 SHORT = 100
-_LETTER = re.compile(r"[^\W\d_]")
 #: ASCII characters other than letters count as spaces.
 _SPACED = bytes(c if c >= 128 or chr(c).isalpha() else 32 for c in range(256))
 _SCHEMA = "doc_id long, lang_pred string, score double, rejected boolean"
@@ -148,7 +146,7 @@ def identify_language(docs: DataFrame, model: Centroids) -> DataFrame:
         for batch in batches:
             langs, scores, rejected = [], [], []
             for text in batch["text"].to_pylist():
-                if text is None or not model.languages or not _LETTER.search(text):
+                if text is None or not model.languages or not any(map(str.isalpha, text)):
                     langs.append(UNKNOWN), scores.append(0.0), rejected.append(True)
                     continue
                 counts = _trigram_counts(text)

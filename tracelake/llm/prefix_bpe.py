@@ -18,8 +18,10 @@ MAX_BORDERS = 1_000_000
 class PrefixEncoder:
     """``ranks`` numbers the merges in their order; ``merge`` names the merge of two pieces, if any."""
 
-    def __init__(self, parts: dict[str, tuple[str, str]], ranks: dict[str, int], merge: Callable[[str, str], int | None]):
-        self._merge = merge
+    def __init__(
+        self, parts: dict[str, tuple[str, str]], ranks: dict[str, int], merge: Callable[[str, str], int | None], max_borders: int = MAX_BORDERS
+    ):
+        self._merge, self._max_borders = merge, max_borders
         self._left: dict[str, list[tuple[str, float]]] = {}
         self._right: dict[str, list[tuple[str, float]]] = {}
         self._parts, self._ranks = parts, ranks
@@ -48,7 +50,7 @@ class PrefixEncoder:
                 # Of equal merges the left one goes first.
                 if rank is not None and rank < x_until and rank <= y_until:
                     known = False
-        if len(self._borders) > MAX_BORDERS:
+        if len(self._borders) > self._max_borders:
             self._borders.clear()
         self._borders[a, b] = known
         return known

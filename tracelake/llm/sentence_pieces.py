@@ -24,9 +24,10 @@ from tracelake.llm.prefix_bpe import PrefixEncoder
 
 MARK = "▁"
 _WORD = re.compile(f"{MARK}*[^{MARK}]+|{MARK}+")
-#: Words kept between batches, and characters whose words are looked up together.
-MAX_KNOWN = 600_000
-GROUP = 4 << 20
+#: Words and borders of pieces kept between batches: about 60 MB each in a Python worker.
+MAX_KNOWN, MAX_BORDERS = 250_000, 350_000
+#: Characters whose words are looked up together.
+GROUP = 2 << 20
 
 
 def _last_merge(piece: str, costs: dict[str, float]) -> tuple[str, str] | None:
@@ -40,24 +41,42 @@ def _last_merge(piece: str, costs: dict[str, float]) -> tuple[str, str] | None:
     return parts[0], parts[1]
 
 
-class PieceCodec:
-    """Encodes and decodes with a BPE model of the ``sentencepiece`` library."""
+def _pieces(model: SentencePieceProcessor) -> tuple[dict[str, int], dict[int, int]]:
+    """Ids of the plain pieces, and of the pieces that stand for single bytes."""
+    size = range(model.get_piece_size())
+    single = {int(model.id_to_piece(i)[1:-1], 16): i for i in size if model.is_byte(i)}
+    plain = (i for i in size if not (model.is_byte(i) or model.is_control(i) or model.is_unknown(i)))
+    return {model.id_to_piece(i): i for i in plain}, single
+
+
+class PieceDecoder:
+    """Spells out token ids of a model of the ``sentencepiece`` library."""
 
     def __init__(self, model: bytes):
-        self._model = SentencePieceProcessor(model_proto=model)
-        size = range(self._model.get_piece_size())
-        self._bytes = {int(self._model.id_to_piece(i)[1:-1], 16): i for i in size if self._model.is_byte(i)}
-        plain = [i for i in size if not (self._model.is_byte(i) or self._model.is_control(i) or self._model.is_unknown(i))]
-        self._ids = {self._model.id_to_piece(i): i for i in plain}
-        costs = {p: -self._model.get_score(i) for p, i in self._ids.items()}
-        parts = {p: found for p in costs if len(p) > 1 and (found := _last_merge(p, costs))}
-        self._encoder = PrefixEncoder(parts, costs, lambda a, b: costs.get(a + b))
-        self._codes = {p: array("i", [i]).tobytes() for p, i in self._ids.items()}
-        self._spelt = [b""] * len(size)
-        for piece, i in self._ids.items():
+        processor = SentencePieceProcessor(model_proto=model)
+        ids, single = _pieces(processor)
+        self._spelt = [b""] * processor.get_piece_size()
+        for piece, i in ids.items():
             self._spelt[i] = piece.replace(MARK, " ").encode()
-        for value, i in self._bytes.items():
+        for value, i in single.items():
             self._spelt[i] = bytes([value])
+
+    def decode(self, ids: np.ndarray) -> str:
+        """The text that token ids stand for; control tokens have none."""
+        data = b"".join(map(self._spelt.__getitem__, ids.tolist()))
+        return data.removeprefix(b" ").decode("utf-8", "replace")
+
+
+class PieceEncoder:
+    """Encodes with a BPE model of the ``sentencepiece`` library."""
+
+    def __init__(self, model: bytes):
+        self._model = SentencePieceProcessor(model_proto=model)
+        ids, self._bytes = _pieces(self._model)
+        costs = {p: -self._model.get_score(i) for p, i in ids.items()}
+        parts = {p: found for p in costs if len(p) > 1 and (found := _last_merge(p, costs))}
+        self._encoder = PrefixEncoder(parts, costs, lambda a, b: costs.get(a + b), MAX_BORDERS)
+        self._codes = {p: array("i", [i]).tobytes() for p, i in ids.items()}
         self._known: dict[str, bytes] = {}
 
     def _code(self, piece: str) -> bytes:
@@ -102,15 +121,15 @@ class PieceCodec:
             for words in group:
                 yield b"".join(map(self._known.__getitem__, words))
 
-    def decode(self, ids: np.ndarray) -> str:
-        """The text that token ids stand for; control tokens have none."""
-        data = b"".join(map(self._spelt.__getitem__, ids.tolist()))
-        return data.removeprefix(b" ").decode("utf-8", "replace")
+
+@lru_cache(maxsize=1)
+def _encoder(model: bytes) -> PieceEncoder:
+    return PieceEncoder(model)
 
 
 @lru_cache(maxsize=1)
-def _codec(model: bytes) -> PieceCodec:
-    return PieceCodec(model)
+def _decoder(model: bytes) -> PieceDecoder:
+    return PieceDecoder(model)
 
 
 def _read(path: str) -> bytes:
@@ -119,22 +138,25 @@ def _read(path: str) -> bytes:
 
 
 def encode_texts(docs: DataFrame, model_file: str) -> DataFrame:
-    """``doc_id, text_crc32, token_ids`` of every row of ``docs`` (``doc_id, text``).
+    """``doc_id, token_ids, round_trip`` of every row of ``docs`` (``doc_id, text``).
 
-    A NULL or empty text has no tokens.
+    A NULL or empty text has no tokens.  ``round_trip`` tells whether the tokens decode to the same
+    text; they are decoded where they are made, so a task needs one Python worker.
     """
     model = _read(model_file)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = list(_codec(model).encode([t or "" for t in batch["text"].to_pylist()]))
+            texts = [t or "" for t in batch["text"].to_pylist()]
+            found = list(_encoder(model).encode(texts))
+            same = [_decoder(model).decode(np.frombuffer(f, np.int32)) == t for f, t in zip(found, texts)]
             ends = np.cumsum([0, *(len(f) // 4 for f in found)], dtype=np.int32)
             ids = pa.ListArray.from_arrays(pa.array(ends), pa.array(np.frombuffer(b"".join(found), np.int32)))
-            yield pa.record_batch({"doc_id": batch["doc_id"], "text_crc32": batch["text_crc32"], "token_ids": ids})
+            yield pa.record_batch({"doc_id": batch["doc_id"], "token_ids": ids, "round_trip": pa.array(same, pa.bool_())})
 
     text = F.coalesce(F.col("text").cast("string"), F.lit(""))
-    rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.crc32(text.cast("binary")).alias("text_crc32"), text.alias("text"))
-    return rows.mapInArrow(run, "doc_id long, text_crc32 long, token_ids array<int>")
+    rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), text.alias("text"))
+    return rows.mapInArrow(run, "doc_id long, token_ids array<int>, round_trip boolean")
 
 
 def decode_tokens(tokens: DataFrame, model_file: str) -> DataFrame:
@@ -143,8 +165,8 @@ def decode_tokens(tokens: DataFrame, model_file: str) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            codec = _codec(model)
-            texts = [codec.decode(ids.values.to_numpy(zero_copy_only=False)) if ids.is_valid else None for ids in batch["token_ids"]]
+            decoder = _decoder(model)
+            texts = [decoder.decode(ids.values.to_numpy(zero_copy_only=False)) if ids.is_valid else None for ids in batch["token_ids"]]
             yield batch.append_column("text", pa.array(texts, pa.string()))
 
     rows = tokens.drop("text")
