@@ -145,6 +145,19 @@ def count_parity_defect(spark: SparkSession, folder: str, central: DataFrame | N
     return R.count_parity(read_table(spark, folder, "defect_legacy"), central)
 
 
+def _central_on_days_of(spark: SparkSession, folder: str, subject: str, end: str, source: DataFrame) -> DataFrame:
+    """The central table loaded up to ``end``, limited to the days that the keys of ``source`` name.
+
+    A subject whose source key isn't its business key, or whose key holds no time, is loaded whole.
+    """
+    spec = SUBJECTS[subject]
+    only = None
+    if spec.day_of and not spec.pre_keys:
+        first, last = source.agg(F.min(spec.day_of), F.max(spec.day_of)).first()
+        only = F.col(spec.day_of).between(F.lit(first), F.lit(last))
+    return load_central(spark, folder, subject, WINDOW_START, end, only=only)
+
+
 def completeness_qa(
     spark: SparkSession,
     folder: str,
@@ -154,9 +167,9 @@ def completeness_qa(
     central: DataFrame | None = None,
 ) -> DataFrame:
     """Newest QA site rows of a period that an earlier central QA load does not hold."""
-    central = central or load_central(spark, folder, "qa", WINDOW_START, central_end)
     key = ["fab_code", "process_stage", "tft_chip_id_rrn", "test_time"]
     source = trim_stage(FL.in_window(read_table(spark, folder, "qa_feed"), "update_dtm", start, end))
+    central = central or _central_on_days_of(spark, folder, "qa", central_end, source)
     newest = newest_per_key(source, key, "update_dtm")
     return R.missing_rows(newest, central, key).select(*key, "update_dtm")
 
@@ -195,8 +208,8 @@ def completeness_subject(
     """
     spec = SUBJECTS[subject]
     key = list(spec.key)
-    central = central or load_central(spark, folder, subject, WINDOW_START, central_end)
     source = trim_stage(FL.in_window(read_table(spark, folder, spec.feed), "update_dtm", start, end))
+    central = central or _central_on_days_of(spark, folder, subject, central_end, source)
     newest = newest_per_key(source, key, "update_dtm")
     return R.missing_rows(newest, central, key).select(*key, "update_dtm")
 

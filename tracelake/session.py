@@ -57,9 +57,13 @@ def new_location(spark: SparkSession, name: str) -> str:
     return f"{work_root(spark)}/tracelake/{name}-{uuid.uuid4().hex[:12]}"
 
 
+#: Setting that names the time zone of the plants; run times are stamped in it.
+ZONE_SETTING = "spark.tracelake.timeZone"
+
+
 def local_now(spark: SparkSession, zone: str | None = None) -> dt.datetime:
-    """Wall-clock time now in ``zone`` (default: the session time zone), without zone."""
-    tz = ZoneInfo(zone or spark.conf.get("spark.sql.session.timeZone"))
+    """Wall-clock time now, without zone, in ``zone``, else the one that ZONE_SETTING names, else the session's."""
+    tz = ZoneInfo(zone or spark.conf.get(ZONE_SETTING, None) or spark.conf.get("spark.sql.session.timeZone"))
     return dt.datetime.now(tz).replace(tzinfo=None, microsecond=0)
 
 
