@@ -43,12 +43,14 @@ def test_stream_equals_batch_load_and_survives_restart(spark, data_root, tmp_pat
     root = tmp_path / "stream"
     args = (subject, str(feed_dir), str(root / "table"), str(root / "batches"), str(root / "checkpoint"), NOW)
     stream_subject_load(spark, *args, max_files_per_trigger=1, start=loads.WINDOW_START, end=loads.WINDOW_END)
-    first_batches = sorted(p.name for p in (root / "batches").iterdir())
-    assert len(first_batches) == 2
+    committed = lambda: sorted(p.name for p in (root / "checkpoint" / "commits").iterdir() if not p.name.startswith("."))
+    kept = lambda: sorted(p.name for p in (root / "batches").iterdir())
+    # Of the merged copies only the newest is still needed, for a retry.
+    assert (committed(), kept()) == (["0", "1"], ["batch=000000000001"])
     # The rest of the feed arrives after a stop; the restart must only process it.
     parts[2].rename(feed_dir / parts[2].name)
     final = stream_subject_load(spark, *args, max_files_per_trigger=1, start=loads.WINDOW_START, end=loads.WINDOW_END)
-    assert sorted(p.name for p in (root / "batches").iterdir()) == first_batches + ["batch=000000000002"]
+    assert committed() == ["0", "1", "2"] and kept()[-1] == "batch=000000000002"
     assert _rows(final) == _rows(getattr(loads, f"load_{subject}_central")(spark, f"{data_root}/odd"))
 
 
