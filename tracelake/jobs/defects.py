@@ -14,10 +14,12 @@ from tracelake.functions.text import trim_stage
 from tracelake.jobs import loads
 from tracelake.jobs.history import FAB, KEY, STAGES, effective, stage_moves
 from tracelake.operators.carry import running_max
+from tracelake.plans import schemas
 from tracelake.plans.loads import SUBJECTS
 from tracelake.session import new_location
 from tracelake.sources import sinks
-from tracelake.sources.tables import read_table
+from tracelake.sources.curve import file_ranges, store_along_curve
+from tracelake.sources.tables import read_table, table_path
 
 GRADES = ("module_final_grade", "cell_final_grade", "array_final_grade")
 
@@ -143,3 +145,15 @@ def scrap_commonality(spark: SparkSession, folder: str) -> DataFrame:
         pairs = F.array(*(F.struct(F.lit(f).alias("factor"), v.cast("string").alias("value")) for f, v in zip(factors, values)))
         parts.append(table.select(KEY, F.inline(pairs)))
     return scrap_shares(reduce(DataFrame.unionByName, parts), loads.load_scrap_central(spark, folder))
+
+
+#: Columns that reports on defects filter by.
+FILTERED = ["test_time", "fab_code", "defect_code", KEY]
+
+
+def recluster_defects_by_curve(spark: SparkSession, folder: str) -> DataFrame:
+    """Store the defect rows so that a filter on time, fab, code or panel skips files; returns what each file covers."""
+    table = store_along_curve(
+        spark, table_path(folder, "defect_feed"), new_location(spark, "defects_by_curve"), schemas.schema("defect_feed"), FILTERED
+    )
+    return file_ranges(table, FILTERED)

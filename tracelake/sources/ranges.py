@@ -32,19 +32,23 @@ def split_points(rows: DataFrame, by: str, ranges: int) -> list:
     return sorted({sample[len(sample) * i // ranges] for i in range(1, ranges)}) if sample else []
 
 
+def place_among(value: Column, points: list[Column]) -> Column:
+    """How many of the sorted ``points`` are at most ``value``, found by halving."""
+    if not points:
+        return F.lit(0)
+    listed = F.array(*points)
+    steps = F.array(*(F.lit(1 << i) for i in reversed(range(len(points).bit_length()))))
+    return F.aggregate(steps, F.lit(0), lambda at, step: F.when(F.get(listed, at + step - 1) <= value, at + step).otherwise(at))
+
+
 def range_number(by: str, points: DataFrame, spread: list[str]) -> Column:
-    """The number of split points up to the value of ``by``, found by halving.
+    """The number of split points up to the value of ``by``.
 
     ``points`` is the table of split points.  NULL gets a number below zero by a hash of ``spread``.
     """
-    known = [r[0] for r in points.select("point").orderBy("point").collect()]
+    known = [F.lit(r[0]) for r in points.select("point").orderBy("point").collect()]
     other = -1 - F.pmod(F.xxhash64(*spread), F.lit(len(known) + 1))
-    if not known:
-        return F.when(F.col(by).isNull(), other).otherwise(0).cast("int")
-    listed = F.array(*(F.lit(p) for p in known))
-    steps = F.array(*(F.lit(1 << i) for i in reversed(range(len(known).bit_length()))))
-    found = F.aggregate(steps, F.lit(0), lambda at, step: F.when(F.get(listed, at + step - 1) <= F.col(by), at + step).otherwise(at))
-    return F.when(F.col(by).isNull(), other).otherwise(found).cast("int")
+    return F.when(F.col(by).isNull(), other).otherwise(place_among(F.col(by), known)).cast("int")
 
 
 def _points_path(path: str) -> str:
