@@ -4,9 +4,10 @@ import random
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 
 from tracelake.llm import minhash, suffix_dedup, vector_join
-from tracelake.llm.suffix_runs import merge_runs
+from tracelake.llm.suffix_runs import Suffix, merge_runs, write_run
 
 DOCUMENTS = "doc_id long, text string, component_id string, ranges int"
 
@@ -87,6 +88,24 @@ def test_repeated_passages(spark):
     _check_passages(spark, _passages())
 
 
+def test_the_merged_order_tells_equal_passages(monkeypatch):
+    text = "".join(random.Random(6).choices("abcdefgh", k=150)).encode()
+    other = text[:20].swapcase() + text[20:140] + b"!" * 10
+    runs = [{"later": b""} | write_run([Suffix(t[60:], t[:60], i, 0, 0)]) for i, t in enumerate((text, other, text))]
+    found = suffix_dedup._merged(100)(pa.Table.from_pylist(runs)).to_pylist()
+    assert [(r["doc_id"], r["begin"], r["end"]) for r in found] == [(1, 20, 140), (2, 0, 150)]
+    monkeypatch.setattr(suffix_dedup, "merge_runs", lambda runs: ((0, s) for _, s in merge_runs(runs)))
+    assert suffix_dedup._merged(100)(pa.Table.from_pylist(runs)).num_rows == 0
+
+
+def test_different_texts_may_share_a_doc_id(spark):
+    draw = random.Random(7)
+    long, short, new = ("".join(draw.choices("abcdefgh", k=k)) for k in (900, 150, 300))
+    rows = [(1, long, "x", 1), (2, short, "x", 1), (2, new, "x", 1), (2, long + "!", "x", 1), (3, new, "x", 1)]
+    found = suffix_dedup.remove_repeats(spark.createDataFrame(rows, DOCUMENTS)).collect()
+    assert sorted((r.doc_id, r.n_bytes, r.n_removed) for r in found) == [(1, 900, 0), (2, 150, 0), (2, 300, 0), (2, 901, 900), (3, 300, 300)]
+
+
 def test_no_merge_takes_all_passages_of_a_common_gram(spark, monkeypatch):
     draw = random.Random(4)
     footer = "".join(draw.choices("abcdefgh ", k=300))

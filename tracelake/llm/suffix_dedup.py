@@ -3,8 +3,8 @@
 Two equal passages of LENGTH bytes have the same least gram (by hash).  Runs of passages that
 share their least gram form a segment, and only segments whose gram occurs in another place
 can hold repeats.  Their suffixes, from the gram on, are sorted where the documents lie,
-exchanged as front-coded runs and merged, which brings equal grams together in one pass;
-the passages around them are then compared and all but the earliest of each are removed.
+exchanged as front-coded runs and merged.  What neighbours in the merged order have in common
+tells which passages are equal, and all but the earliest of each are removed.
 Passages around a gram that is too common for one task are compared where the documents lie;
 only the earliest of each that a task sees is then compared with those of other tasks.
 """
@@ -14,6 +14,7 @@ from __future__ import annotations
 from collections import defaultdict
 from collections.abc import Callable, Iterator, Sequence
 from functools import reduce
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -22,7 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tracelake.llm.storage import stored
-from tracelake.llm.suffix_runs import Suffix, merge_runs, write_run
+from tracelake.llm.suffix_runs import Suffix, merge_runs, shared, write_run
 from tracelake.llm.words import BASE, BASE_INVERSE, mixed
 
 GRAM = 32
@@ -34,6 +35,7 @@ RUN, CHUNK = 100_000, 2_000_000
 MERGE = 25_000
 #: Passages around one gram that a merge takes; those of a more common gram are compared across tasks.
 COMMON = 500_000
+RUN_COLUMNS = ("sizes", "places", "rests", "lefts", "later")
 _BYTE = mixed(np.arange(1, 257, dtype=np.uint64))
 
 
@@ -93,74 +95,130 @@ def _keys(length: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.Recor
 
 
 def _runs(length: int, targets: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    """Sorted runs of the suffixes of repeated segments, one for each merge."""
+    """Sorted runs of the suffixes of repeated segments, one for each merge.
+
+    Passages that a run itself repeats are told in ``later``; only the earliest of each has to be merged.
+    """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held: dict[int, list[Suffix]] = defaultdict(list)
-        size = 0
+        held: list[tuple[Suffix, int]] = []
 
         def flush() -> pa.RecordBatch:
-            rows = [{"target": t} | write_run(s) for t, s in held.items()]
+            held.sort()
+            group = [s for s, _ in held]
+            later, gone = repeats_in_order(group, [0, *(shared(a.text, b.text) for a, b in pairwise(group))], length)
+            sent: dict[int, list[Suffix]] = defaultdict(list)
+            for suffix, to in (h for h, g in zip(held, gone) if not g):
+                sent[to].append(suffix)
+            told = group[0].whole % targets
+            sent.setdefault(told, [])
+            rows = [{"target": t, "later": later.tobytes() if t == told else b""} | write_run(s) for t, s in sent.items()]
             held.clear()
-            return pa.RecordBatch.from_pylist(rows, pa.schema([("target", pa.int32()), *((c, pa.binary()) for c in ("sizes", "places", "rests", "lefts"))]))
+            return pa.RecordBatch.from_pylist(rows, pa.schema([("target", pa.int32()), *((c, pa.binary()) for c in RUN_COLUMNS)]))
 
         for batch in batches:
-            for doc_id, text, numbers, common in zip(batch["doc_id"].to_pylist(), batch["data"].to_pylist(), batch["repeated"], batch["common"]):
+            columns = (batch[c].to_pylist() for c in ("doc_id", "whole", "data"))
+            for doc_id, whole, text, numbers, common in zip(*columns, batch["repeated"], batch["common"]):
                 first, last, anchor, key, recurs = segments(text, length)
                 chosen = recurs.copy()
                 chosen[numbers.values.to_numpy()] = True
                 chosen[common.values.to_numpy()] = False
                 target = (key % np.uint64(targets)).astype(np.int64)
                 for i in np.flatnonzero(chosen):
-                    a, p, b = int(first[i]), int(anchor[i]), int(last[i]) + length
-                    held[int(target[i])].append(Suffix(text[p:b], text[a:p], doc_id, a))
-                size += int(chosen.sum())
-                if size >= RUN:
-                    yield flush()
-                    size = 0
+                    for a, p, z in _parts(text, int(first[i]), int(anchor[i]), int(last[i])):
+                        held.append((Suffix(text[p : z + length], text[a:p], doc_id, whole, a), int(target[i])))
+                        if len(held) >= RUN:
+                            yield flush()
         if held:
             yield flush()
 
     return run
 
 
-def _compared(group: list[Suffix], length: int) -> tuple[list[tuple[int, int, int]], tuple[np.ndarray, np.ndarray, np.ndarray]]:
-    """``(doc_id, begin, end)`` of the bytes in passages that an earlier one in ``group`` equals; hash, doc_id and start of the others."""
-    group.sort(key=lambda s: (s.doc_id, s.start))
-    data = np.frombuffer(b"".join(s.left + s.text for s in group), np.uint8)
-    sizes = np.array([len(s.left) + len(s.text) for s in group])
-    begins = np.cumsum(sizes) - sizes
-    counts = sizes - length + 1
-    owner = np.repeat(np.arange(len(group)), counts)
-    shift = np.arange(len(owner)) - np.repeat(np.cumsum(counts) - counts, counts)
-    hashes = string_hashes(data, length)[begins[owner] + shift]
-    strings, earliest, which = np.unique(hashes, return_index=True, return_inverse=True)
-    docs, starts = np.array([s.doc_id for s in group])[owner], np.array([s.start for s in group])[owner] + shift
-    source = earliest[which]
-    at = np.flatnonzero((docs != docs[source]) | (starts != starts[source]))
-    breaks = np.flatnonzero((np.diff(at) != 1) | (np.diff(owner[at]) != 0)) + 1
-    later = [(int(docs[p[0]]), int(starts[p[0]]), int(starts[p[-1]]) + length) for p in np.split(at, breaks) if len(p)]
-    return later, (strings.view(np.int64), docs[earliest], starts[earliest])
+def _parts(text: bytes, first: int, anchor: int, last: int) -> Iterator[tuple[int, int, int]]:
+    """Cut a segment so that the passages of a part share their first least gram: first start, anchor, last start."""
+    gram = text[anchor : anchor + GRAM]
+    while anchor < last:
+        yield first, anchor, anchor
+        first, anchor = anchor + 1, text.index(gram, anchor + 1)
+    yield first, anchor, last
+
+
+def _spans(docs: np.ndarray, wholes: np.ndarray, starts: np.ndarray, length: int) -> np.ndarray:
+    """Columns ``doc_id, whole, begin, end`` of the bytes in the passages that start at the places given."""
+    order = np.lexsort((starts, wholes, docs))
+    docs, wholes, starts = docs[order], wholes[order], starts[order]
+    first = np.ones(len(starts), bool)
+    first[1:] = (np.diff(starts) > 1) | (docs[1:] != docs[:-1]) | (wholes[1:] != wholes[:-1])
+    return np.stack([docs[first], wholes[first], starts[first], starts[np.roll(first, -1)] + length])
+
+
+def repeats_in_order(group: Sequence[Suffix], same: Sequence[int], length: int) -> tuple[np.ndarray, np.ndarray]:
+    """Columns ``doc_id, whole, begin, end`` of the bytes in passages that an earlier one in ``group`` equals.
+
+    Also tells which suffixes hold no other passages.  ``group`` is sorted and ``same`` holds what each suffix shares with the one before.  Two passages with
+    the anchor at the same place are equal if their suffixes share the bytes from it on, which ``same`` tells,
+    and the bytes before it agree, which the order of the reversed beginnings tells.
+    """
+    lefts = [s.left[::-1] for s in group]
+    by_left = sorted(range(len(group)), key=lefts.__getitem__)
+    same_left = np.array([0, *(shared(lefts[a], lefts[b]) for a, b in pairwise(by_left))])
+    docs, wholes, starts = (np.array(c, np.int64) for c in zip(*((s.doc_id, s.whole, s.start) for s in group)))
+    # Bytes before the anchor in the first passage of each suffix, and in the last.
+    most, least = np.array([len(x) for x in lefts]), length - np.array([len(s.text) for s in group])
+    anchors, shares = starts + most, np.array(same)
+    early = np.lexsort((anchors, wholes, docs))
+    left, kept, found = np.empty(len(group), np.int64), most - least + 1, [np.empty((3, 0), np.int64)]
+    for before in range(least.min(), most.max() + 1):
+        at = early[(least[early] <= before) & (before <= most[early])]
+        right = np.cumsum(shares < length - before)
+        left[by_left] = np.cumsum(same_left < before)
+        _, first, which = np.unique(right[at] * (len(group) + 1) + left[at], return_index=True, return_inverse=True)
+        source = at[first[which]]
+        at = at[(docs[at] != docs[source]) | (wholes[at] != wholes[source]) | (anchors[at] != anchors[source])]
+        kept[at] -= 1
+        found.append(np.stack([docs[at], wholes[at], anchors[at] - before]))
+    return _spans(*np.concatenate(found, axis=1), length), kept == 0
 
 
 def _merged(length: int) -> Callable[[pa.Table], pa.Table]:
     def run(rows: pa.Table) -> pa.Table:
-        found: list[tuple[int, int, int]] = []
+        found = [np.frombuffer(told, np.int64).reshape(4, -1) for told in rows["later"].to_pylist()]
         group: list[Suffix] = []
+        shares: list[int] = []
         size = 0
         for same, suffix in merge_runs(rows.to_pylist()):
             if same < GRAM and size >= CHUNK:
-                found += _compared(group, length)[0]
-                group, size = [], 0
+                found.append(repeats_in_order(group, shares, length)[0])
+                group, shares, size = [], [], 0
             group.append(suffix)
+            shares.append(same)
             size += len(suffix.left) + len(suffix.text) - length + 1
         if group:
-            found += _compared(group, length)[0]
-        return pa.table([pa.array(c, pa.int64()) for c in (zip(*found) if found else ((), (), ()))], ["doc_id", "begin", "end"])
+            found.append(repeats_in_order(group, shares, length)[0])
+        return pa.table(list(map(pa.array, np.concatenate(found, axis=1))), ["doc_id", "whole", "begin", "end"])
 
     return run
 
 
+def _compared(group: list[Suffix], length: int) -> tuple[np.ndarray, tuple[np.ndarray, ...]]:
+    """As ``repeats_in_order`` for whole passages in any order, by hash; also the hash and place of the others."""
+    group.sort(key=lambda s: (s.doc_id, s.whole, s.start))
+    data = np.frombuffer(b"".join(s.text for s in group), np.uint8)
+    sizes = np.array([len(s.text) for s in group])
+    begins = np.cumsum(sizes) - sizes
+    counts = sizes - length + 1
+    owner = np.repeat(np.arange(len(group)), counts)
+    shift = np.arange(len(owner)) - np.repeat(np.cumsum(counts) - counts, counts)
+    hashes = string_hashes(data, length)[begins[owner] + shift]
+    strings, earliest, which = np.unique(hashes, return_index=True, return_inverse=True)
+    docs, wholes, starts = (np.array(c, np.int64)[owner] for c in zip(*((s.doc_id, s.whole, s.start) for s in group)))
+    starts += shift
+    source = earliest[which]
+    at = np.flatnonzero((docs != docs[source]) | (wholes != wholes[source]) | (starts != starts[source]))
+    return _spans(docs[at], wholes[at], starts[at], length), (strings.view(np.int64), docs[earliest], wholes[earliest], starts[earliest])
+
+
 def _common(length: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     """Passages around common grams: ranges that repeat an earlier one in the same task, and with their hash those that do not."""
 
@@ -169,19 +227,18 @@ def _common(length: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.Rec
         size = 0
 
         def flush() -> pa.RecordBatch:
-            later, (strings, docs, starts) = _compared(group, length)
+            later, (strings, docs, wholes, starts) = _compared(group, length)
             group.clear()
-            ranges = np.array(later, np.int64).reshape(-1, 3)
-            columns = [np.concatenate(c) for c in zip(ranges.T, (docs, starts, starts + length))]
-            string = pa.concat_arrays([pa.nulls(len(ranges), pa.int64()), pa.array(strings)])
-            return pa.record_batch([*map(pa.array, columns), string], ["doc_id", "begin", "end", "string"])
+            columns = [np.concatenate(c) for c in zip(later, (docs, wholes, starts, starts + length))]
+            string = pa.concat_arrays([pa.nulls(later.shape[1], pa.int64()), pa.array(strings)])
+            return pa.record_batch([*map(pa.array, columns), string], ["doc_id", "whole", "begin", "end", "string"])
 
         for batch in batches:
-            for doc_id, text, numbers in zip(batch["doc_id"].to_pylist(), batch["data"].to_pylist(), batch["common"].to_pylist()):
+            for doc_id, whole, text, numbers in zip(*(batch[c].to_pylist() for c in ("doc_id", "whole", "data", "common"))):
                 first, last, *_ = segments(text, length)
                 for i in numbers:
                     a, b = int(first[i]), int(last[i]) + length
-                    group.append(Suffix(text[a:b], b"", doc_id, a))
+                    group.append(Suffix(text[a:b], b"", doc_id, whole, a))
                     size += b - a - length + 1
                     if size >= CHUNK:
                         yield flush()
@@ -193,15 +250,15 @@ def _common(length: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.Rec
 
 
 def _common_ranges(docs: DataFrame, length: int) -> DataFrame:
-    """``doc_id, begin, end`` of the bytes in passages around common grams that also start earlier."""
-    seen = stored(docs.where(F.size("common") > 0).mapInArrow(_common(length), "doc_id long, begin long, end long, string long"), "common")
+    """``doc_id, whole, begin, end`` of the bytes in passages around common grams that also start earlier."""
+    seen = stored(docs.where(F.size("common") > 0).mapInArrow(_common(length), "doc_id long, whole long, begin long, end long, string long"), "common")
     undecided = seen.where("string IS NOT NULL")
-    place = F.struct("doc_id", "begin")
+    place = F.struct("doc_id", "whole", "begin")
     earliest = undecided.groupBy("string").agg(F.min(place).alias("earliest"), F.count("*").alias("n")).where("n > 1").drop("n")
     later = undecided.join(stored(earliest, "earliest"), "string").where(place != F.col("earliest"))
     # Passages that start one after the other become one range.
-    run = F.col("begin") - F.dense_rank().over(Window.partitionBy("doc_id").orderBy("begin"))
-    joined = later.select("doc_id", "begin", "end", run.alias("run")).groupBy("doc_id", "run").agg(F.min("begin").alias("begin"), F.max("end").alias("end"))
+    run = F.col("begin") - F.dense_rank().over(Window.partitionBy("doc_id", "whole").orderBy("begin"))
+    joined = later.select("doc_id", "whole", "begin", "end", run.alias("run")).groupBy("doc_id", "whole", "run").agg(F.min("begin").alias("begin"), F.max("end").alias("end"))
     return seen.where("string IS NULL").drop("string").unionByName(joined.drop("run"))
 
 
@@ -239,35 +296,36 @@ def remove_repeats(docs: DataFrame, length: int = 100, carry: Sequence[str] = ()
     empty.  Returns ``doc_id, n_bytes, n_removed, n_spans`` (maximal removed runs), ``kept`` (the
     remaining bytes), ``kept_text`` (the same without characters that lost a byte) and ``carried``
     (a struct of the columns named in ``carry``) of every row.  Repeated rows get equal answers, and rows without a
-    doc_id are returned whole.
+    doc_id are returned whole.  Different texts that share a doc_id are ordered by a hash of their text.
     """
     data = F.coalesce(F.col("text").cast("string"), F.lit("")).cast("binary")
     carried = F.struct(F.lit(True).alias("row"), *carry).alias("carried")
     rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), data.alias("data"), carried)
-    named = rows.drop("carried").where("doc_id IS NOT NULL").withColumn("whole", F.xxhash64("data", F.octet_length("data")))
+    rows = rows.withColumn("whole", F.xxhash64("data", F.octet_length("data")))
+    named, one = rows.drop("carried").where("doc_id IS NOT NULL"), ["doc_id", "whole"]
 
     keyed = named.mapInArrow(_keys(length), "doc_id long, whole long, segments array<struct<key: long, passages: long>>")
     # A gram in several equal texts alone needs no look: all but the first of them go whole.
     repeated = keyed.select("whole", F.inline("segments")).groupBy("key").agg(F.min("whole").alias("a"), F.max("whole").alias("b"), F.sum("passages").alias("passages"))
     repeated = stored(repeated.where("a < b").select("key", (F.col("passages") > COMMON).alias("is_common")), "repeated")
-    wholes = named.select("doc_id", F.sha2("data", 256).alias("sha"))
+    wholes = named.select(*one, F.sha2("data", 256).alias("sha"))
     earliest = stored(wholes.groupBy("sha").agg(F.min("doc_id").alias("first_id"), F.max("doc_id").alias("last_id")).where("first_id < last_id"), "copies")
-    copies = stored(wholes.join(earliest, "sha").where("doc_id > first_id").select("doc_id").distinct(), "later")
+    copies = stored(wholes.join(earliest, "sha").where("doc_id > first_id").select(*one).distinct(), "later")
 
-    numbered = keyed.select("doc_id", F.posexplode("segments.key").alias("number", "key")).join(repeated, "key")
-    numbers = stored(numbered.groupBy("doc_id").agg(
+    numbered = keyed.select(*one, F.posexplode("segments.key").alias("number", "key")).join(repeated, "key")
+    numbers = stored(numbered.groupBy(*one).agg(
         F.collect_set(F.expr("IF(is_common, NULL, number)")).alias("repeated"), F.collect_set(F.expr("IF(is_common, number, NULL)")).alias("common")
     ), "numbers")
     total, common = numbers.agg(F.sum(F.size("repeated")), F.sum(F.size("common"))).first()
-    firsts = named.select("doc_id", "data").join(numbers, "doc_id", "left").join(copies, "doc_id", "left_anti")
+    firsts = named.join(numbers, one, "left").join(copies, one, "left_anti")
     firsts = firsts.withColumns({c: F.coalesce(c, F.array().cast("array<int>")) for c in ("repeated", "common")})
-    runs = firsts.mapInArrow(_runs(length, max(1, (total or 0) // MERGE)), "target int, sizes binary, places binary, rests binary, lefts binary")
-    found = runs.groupBy("target").applyInArrow(_merged(length), "doc_id long, begin long, end long")
+    runs = firsts.mapInArrow(_runs(length, max(1, (total or 0) // MERGE)), ", ".join(["target int", *(f"{c} binary" for c in RUN_COLUMNS)]))
+    found = runs.groupBy("target").applyInArrow(_merged(length), "doc_id long, whole long, begin long, end long")
     if common:
         found = found.unionByName(_common_ranges(firsts, length))
-    ranges = found.groupBy("doc_id").agg(F.collect_list(F.struct("begin", "end")).alias("ranges"))
+    ranges = found.groupBy(*one).agg(F.collect_list(F.struct("begin", "end")).alias("ranges"))
     notes = stored(ranges.withColumn("copy", F.lit(False)).unionByName(copies.withColumn("copy", F.lit(True)), allowMissingColumns=True), "ranges")
-    marked = rows.join(notes, "doc_id", "left")
+    marked = rows.join(notes, one, "left")
     columns = [("doc_id", "long"), ("n_bytes", "long"), ("n_removed", "long"), ("n_spans", "long"), ("kept", "binary"), ("kept_text", "string")]
     schema = reduce(lambda s, c: s.add(*c), columns, StructType()).add(marked.schema["carried"])
     return marked.mapInArrow(_cut(length), schema)

@@ -15,11 +15,15 @@ import numpy as np
 
 
 class Suffix(NamedTuple):
-    """``text`` runs from the anchor on, ``left`` holds the bytes before it; ``start`` is where ``left`` begins."""
+    """``text`` runs from the anchor on, ``left`` holds the bytes before it; ``start`` is where ``left`` begins.
+
+    ``whole`` is a hash of the document's text, which tells apart documents that share a doc_id.
+    """
 
     text: bytes
     left: bytes
     doc_id: int
+    whole: int
     start: int
 
 
@@ -37,7 +41,7 @@ def write_run(suffixes: list[Suffix]) -> dict[str, bytes]:
     sizes = [(k, len(s.text) - k, len(s.left)) for k, s in zip(same, suffixes)]
     return {
         "sizes": np.array(sizes, "<u4").tobytes(),
-        "places": np.array([(s.doc_id, s.start) for s in suffixes], "<i8").tobytes(),
+        "places": np.array([(s.doc_id, s.whole, s.start) for s in suffixes], "<i8").tobytes(),
         "rests": b"".join(s.text[k:] for k, s in zip(same, suffixes)),
         "lefts": b"".join(s.left for s in suffixes),
     }
@@ -45,11 +49,11 @@ def write_run(suffixes: list[Suffix]) -> dict[str, bytes]:
 
 def read_run(run: dict[str, bytes]) -> Iterator[tuple[int, Suffix]]:
     """Each suffix with the length that it shares with the one before."""
-    places = np.frombuffer(run["places"], "<i8").reshape(-1, 2).tolist()
+    places = np.frombuffer(run["places"], "<i8").reshape(-1, 3).tolist()
     text, rest_at, left_at = b"", 0, 0
-    for (same, rest, left), (doc_id, start) in zip(np.frombuffer(run["sizes"], "<u4").reshape(-1, 3).tolist(), places):
+    for (same, rest, left), place in zip(np.frombuffer(run["sizes"], "<u4").reshape(-1, 3).tolist(), places):
         text = text[:same] + run["rests"][rest_at : rest_at + rest]
-        yield same, Suffix(text, run["lefts"][left_at : left_at + left], doc_id, start)
+        yield same, Suffix(text, run["lefts"][left_at : left_at + left], *place)
         rest_at += rest
         left_at += left
 
