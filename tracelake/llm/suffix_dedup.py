@@ -89,7 +89,7 @@ def _keys(length: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.Recor
             keys = np.concatenate([np.empty(0, np.int64), *(f[3].view(np.int64) for f in found)])
             passages = np.concatenate([np.empty(0, np.int64), *(f[1] - f[0] + 1 for f in found)])
             column = pa.ListArray.from_arrays(ends, pa.StructArray.from_arrays([pa.array(keys), pa.array(passages)], ["key", "passages"]))
-            yield pa.record_batch({"doc_id": batch["doc_id"], "whole": batch["whole"], "segments": column})
+            yield pa.record_batch({"doc_id": batch["doc_id"], "twin": batch["twin"], "whole": batch["whole"], "segments": column})
 
     return run
 
@@ -110,15 +110,15 @@ def _runs(length: int, targets: int) -> Callable[[Iterator[pa.RecordBatch]], Ite
             sent: dict[int, list[Suffix]] = defaultdict(list)
             for suffix, to in (h for h, g in zip(held, gone) if not g):
                 sent[to].append(suffix)
-            told = group[0].whole % targets
+            told = group[0].doc_id % targets
             sent.setdefault(told, [])
             rows = [{"target": t, "later": later.tobytes() if t == told else b""} | write_run(s) for t, s in sent.items()]
             held.clear()
             return pa.RecordBatch.from_pylist(rows, pa.schema([("target", pa.int32()), *((c, pa.binary()) for c in RUN_COLUMNS)]))
 
         for batch in batches:
-            columns = (batch[c].to_pylist() for c in ("doc_id", "whole", "data"))
-            for doc_id, whole, text, numbers, common in zip(*columns, batch["repeated"], batch["common"]):
+            columns = (batch[c].to_pylist() for c in ("doc_id", "twin", "data"))
+            for doc_id, twin, text, numbers, common in zip(*columns, batch["repeated"], batch["common"]):
                 first, last, anchor, key, recurs = segments(text, length)
                 chosen = recurs.copy()
                 chosen[numbers.values.to_numpy()] = True
@@ -126,7 +126,7 @@ def _runs(length: int, targets: int) -> Callable[[Iterator[pa.RecordBatch]], Ite
                 target = (key % np.uint64(targets)).astype(np.int64)
                 for i in np.flatnonzero(chosen):
                     for a, p, z in _parts(text, int(first[i]), int(anchor[i]), int(last[i])):
-                        held.append((Suffix(text[p : z + length], text[a:p], doc_id, whole, a), int(target[i])))
+                        held.append((Suffix(text[p : z + length], text[a:p], doc_id, twin, a), int(target[i])))
                         if len(held) >= RUN:
                             yield flush()
         if held:
@@ -144,17 +144,17 @@ def _parts(text: bytes, first: int, anchor: int, last: int) -> Iterator[tuple[in
     yield first, anchor, last
 
 
-def _spans(docs: np.ndarray, wholes: np.ndarray, starts: np.ndarray, length: int) -> np.ndarray:
-    """Columns ``doc_id, whole, begin, end`` of the bytes in the passages that start at the places given."""
-    order = np.lexsort((starts, wholes, docs))
-    docs, wholes, starts = docs[order], wholes[order], starts[order]
+def _spans(docs: np.ndarray, twins: np.ndarray, starts: np.ndarray, length: int) -> np.ndarray:
+    """Columns ``doc_id, twin, begin, end`` of the bytes in the passages that start at the places given."""
+    order = np.lexsort((starts, twins, docs))
+    docs, twins, starts = docs[order], twins[order], starts[order]
     first = np.ones(len(starts), bool)
-    first[1:] = (np.diff(starts) > 1) | (docs[1:] != docs[:-1]) | (wholes[1:] != wholes[:-1])
-    return np.stack([docs[first], wholes[first], starts[first], starts[np.roll(first, -1)] + length])
+    first[1:] = (np.diff(starts) > 1) | (docs[1:] != docs[:-1]) | (twins[1:] != twins[:-1])
+    return np.stack([docs[first], twins[first], starts[first], starts[np.roll(first, -1)] + length])
 
 
 def repeats_in_order(group: Sequence[Suffix], same: Sequence[int], length: int) -> tuple[np.ndarray, np.ndarray]:
-    """Columns ``doc_id, whole, begin, end`` of the bytes in passages that an earlier one in ``group`` equals.
+    """Columns ``doc_id, twin, begin, end`` of the bytes in passages that an earlier one in ``group`` equals.
 
     Also tells which suffixes hold no other passages.  ``group`` is sorted and ``same`` holds what each suffix shares with the one before.  Two passages with
     the anchor at the same place are equal if their suffixes share the bytes from it on, which ``same`` tells,
@@ -163,11 +163,11 @@ def repeats_in_order(group: Sequence[Suffix], same: Sequence[int], length: int)
     lefts = [s.left[::-1] for s in group]
     by_left = sorted(range(len(group)), key=lefts.__getitem__)
     same_left = np.array([0, *(shared(lefts[a], lefts[b]) for a, b in pairwise(by_left))])
-    docs, wholes, starts = (np.array(c, np.int64) for c in zip(*((s.doc_id, s.whole, s.start) for s in group)))
+    docs, twins, starts = (np.array(c, np.int64) for c in zip(*((s.doc_id, s.twin, s.start) for s in group)))
     # Bytes before the anchor in the first passage of each suffix, and in the last.
     most, least = np.array([len(x) for x in lefts]), length - np.array([len(s.text) for s in group])
     anchors, shares = starts + most, np.array(same)
-    early = np.lexsort((anchors, wholes, docs))
+    early = np.lexsort((anchors, twins, docs))
     left, kept, found = np.empty(len(group), np.int64), most - least + 1, [np.empty((3, 0), np.int64)]
     for before in range(least.min(), most.max() + 1):
         at = early[(least[early] <= before) & (before <= most[early])]
@@ -175,9 +175,9 @@ def repeats_in_order(group: Sequence[Suffix], same: Sequence[int], length: int)
         left[by_left] = np.cumsum(same_left < before)
         _, first, which = np.unique(right[at] * (len(group) + 1) + left[at], return_index=True, return_inverse=True)
         source = at[first[which]]
-        at = at[(docs[at] != docs[source]) | (wholes[at] != wholes[source]) | (anchors[at] != anchors[source])]
+        at = at[(docs[at] != docs[source]) | (twins[at] != twins[source]) | (anchors[at] != anchors[source])]
         kept[at] -= 1
-        found.append(np.stack([docs[at], wholes[at], anchors[at] - before]))
+        found.append(np.stack([docs[at], twins[at], anchors[at] - before]))
     return _spans(*np.concatenate(found, axis=1), length), kept == 0
 
 
@@ -196,14 +196,14 @@ def _merged(length: int) -> Callable[[pa.Table], pa.Table]:
             size += len(suffix.left) + len(suffix.text) - length + 1
         if group:
             found.append(repeats_in_order(group, shares, length)[0])
-        return pa.table(list(map(pa.array, np.concatenate(found, axis=1))), ["doc_id", "whole", "begin", "end"])
+        return pa.table(list(map(pa.array, np.concatenate(found, axis=1))), ["doc_id", "twin", "begin", "end"])
 
     return run
 
 
 def _compared(group: list[Suffix], length: int) -> tuple[np.ndarray, tuple[np.ndarray, ...]]:
     """As ``repeats_in_order`` for whole passages in any order, by hash; also the hash and place of the others."""
-    group.sort(key=lambda s: (s.doc_id, s.whole, s.start))
+    group.sort(key=lambda s: (s.doc_id, s.twin, s.start))
     data = np.frombuffer(b"".join(s.text for s in group), np.uint8)
     sizes = np.array([len(s.text) for s in group])
     begins = np.cumsum(sizes) - sizes
@@ -212,11 +212,11 @@ def _compared(group: list[Suffix], length: int) -> tuple[np.ndarray, tuple[np.nd
     shift = np.arange(len(owner)) - np.repeat(np.cumsum(counts) - counts, counts)
     hashes = string_hashes(data, length)[begins[owner] + shift]
     strings, earliest, which = np.unique(hashes, return_index=True, return_inverse=True)
-    docs, wholes, starts = (np.array(c, np.int64)[owner] for c in zip(*((s.doc_id, s.whole, s.start) for s in group)))
+    docs, twins, starts = (np.array(c, np.int64)[owner] for c in zip(*((s.doc_id, s.twin, s.start) for s in group)))
     starts += shift
     source = earliest[which]
-    at = np.flatnonzero((docs != docs[source]) | (wholes != wholes[source]) | (starts != starts[source]))
-    return _spans(docs[at], wholes[at], starts[at], length), (strings.view(np.int64), docs[earliest], wholes[earliest], starts[earliest])
+    at = np.flatnonzero((docs != docs[source]) | (twins != twins[source]) | (starts != starts[source]))
+    return _spans(docs[at], twins[at], starts[at], length), (strings.view(np.int64), docs[earliest], twins[earliest], starts[earliest])
 
 
 def _common(length: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
@@ -227,18 +227,18 @@ def _common(length: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.Rec
         size = 0
 
         def flush() -> pa.RecordBatch:
-            later, (strings, docs, wholes, starts) = _compared(group, length)
+            later, (strings, docs, twins, starts) = _compared(group, length)
             group.clear()
-            columns = [np.concatenate(c) for c in zip(later, (docs, wholes, starts, starts + length))]
+            columns = [np.concatenate(c) for c in zip(later, (docs, twins, starts, starts + length))]
             string = pa.concat_arrays([pa.nulls(later.shape[1], pa.int64()), pa.array(strings)])
-            return pa.record_batch([*map(pa.array, columns), string], ["doc_id", "whole", "begin", "end", "string"])
+            return pa.record_batch([*map(pa.array, columns), string], ["doc_id", "twin", "begin", "end", "string"])
 
         for batch in batches:
-            for doc_id, whole, text, numbers in zip(*(batch[c].to_pylist() for c in ("doc_id", "whole", "data", "common"))):
+            for doc_id, twin, text, numbers in zip(*(batch[c].to_pylist() for c in ("doc_id", "twin", "data", "common"))):
                 first, last, *_ = segments(text, length)
                 for i in numbers:
                     a, b = int(first[i]), int(last[i]) + length
-                    group.append(Suffix(text[a:b], b"", doc_id, whole, a))
+                    group.append(Suffix(text[a:b], b"", doc_id, twin, a))
                     size += b - a - length + 1
                     if size >= CHUNK:
                         yield flush()
@@ -250,15 +250,15 @@ def _common(length: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.Rec
 
 
 def _common_ranges(docs: DataFrame, length: int) -> DataFrame:
-    """``doc_id, whole, begin, end`` of the bytes in passages around common grams that also start earlier."""
-    seen = stored(docs.where(F.size("common") > 0).mapInArrow(_common(length), "doc_id long, whole long, begin long, end long, string long"), "common")
+    """``doc_id, twin, begin, end`` of the bytes in passages around common grams that also start earlier."""
+    seen = stored(docs.where(F.size("common") > 0).mapInArrow(_common(length), "doc_id long, twin long, begin long, end long, string long"), "common")
     undecided = seen.where("string IS NOT NULL")
-    place = F.struct("doc_id", "whole", "begin")
+    place = F.struct("doc_id", "twin", "begin")
     earliest = undecided.groupBy("string").agg(F.min(place).alias("earliest"), F.count("*").alias("n")).where("n > 1").drop("n")
     later = undecided.join(stored(earliest, "earliest"), "string").where(place != F.col("earliest"))
     # Passages that start one after the other become one range.
-    run = F.col("begin") - F.dense_rank().over(Window.partitionBy("doc_id", "whole").orderBy("begin"))
-    joined = later.select("doc_id", "whole", "begin", "end", run.alias("run")).groupBy("doc_id", "whole", "run").agg(F.min("begin").alias("begin"), F.max("end").alias("end"))
+    run = F.col("begin") - F.dense_rank().over(Window.partitionBy("doc_id", "twin").orderBy("begin"))
+    joined = later.select("doc_id", "twin", "begin", "end", run.alias("run")).groupBy("doc_id", "twin", "run").agg(F.min("begin").alias("begin"), F.max("end").alias("end"))
     return seen.where("string IS NULL").drop("string").unionByName(joined.drop("run"))
 
 
@@ -302,9 +302,13 @@ def remove_repeats(docs: DataFrame, length: int = 100, carry: Sequence[str] = ()
     carried = F.struct(F.lit(True).alias("row"), *carry).alias("carried")
     rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), data.alias("data"), carried)
     rows = rows.withColumn("whole", F.xxhash64("data", F.octet_length("data")))
-    named, one = rows.drop("carried").where("doc_id IS NOT NULL"), ["doc_id", "whole"]
+    # Only texts that share their doc_id with another one need their hash to be told apart.
+    ids = rows.where("doc_id IS NOT NULL").groupBy("doc_id").agg(F.min("whole").alias("a"), F.max("whole").alias("b"))
+    ids = stored(ids.where("a < b").select("doc_id", F.lit(True).alias("is_shared")), "shared_ids")
+    rows = rows.join(ids, "doc_id", "left").withColumn("twin", F.when(F.col("is_shared"), F.col("whole")).otherwise(0)).drop("is_shared")
+    named, one = rows.drop("carried").where("doc_id IS NOT NULL"), ["doc_id", "twin"]
 
-    keyed = named.mapInArrow(_keys(length), "doc_id long, whole long, segments array<struct<key: long, passages: long>>")
+    keyed = named.mapInArrow(_keys(length), "doc_id long, twin long, whole long, segments array<struct<key: long, passages: long>>")
     # A gram in several equal texts alone needs no look: all but the first of them go whole.
     repeated = keyed.select("whole", F.inline("segments")).groupBy("key").agg(F.min("whole").alias("a"), F.max("whole").alias("b"), F.sum("passages").alias("passages"))
     repeated = stored(repeated.where("a < b").select("key", (F.col("passages") > COMMON).alias("is_common")), "repeated")
@@ -317,10 +321,13 @@ def remove_repeats(docs: DataFrame, length: int = 100, carry: Sequence[str] = ()
         F.collect_set(F.expr("IF(is_common, NULL, number)")).alias("repeated"), F.collect_set(F.expr("IF(is_common, number, NULL)")).alias("common")
     ), "numbers")
     total, common = numbers.agg(F.sum(F.size("repeated")), F.sum(F.size("common"))).first()
-    firsts = named.join(numbers, one, "left").join(copies, one, "left_anti")
+    firsts = named.drop("whole").join(numbers, one, "left").join(copies, one, "left_anti")
     firsts = firsts.withColumns({c: F.coalesce(c, F.array().cast("array<int>")) for c in ("repeated", "common")})
+    if common:
+        # Read twice: stored, so that the texts are shuffled once.
+        firsts = stored(firsts, "firsts")
     runs = firsts.mapInArrow(_runs(length, max(1, (total or 0) // MERGE)), ", ".join(["target int", *(f"{c} binary" for c in RUN_COLUMNS)]))
-    found = runs.groupBy("target").applyInArrow(_merged(length), "doc_id long, whole long, begin long, end long")
+    found = runs.groupBy("target").applyInArrow(_merged(length), "doc_id long, twin long, begin long, end long")
     if common:
         found = found.unionByName(_common_ranges(firsts, length))
     ranges = found.groupBy(*one).agg(F.collect_list(F.struct("begin", "end")).alias("ranges"))

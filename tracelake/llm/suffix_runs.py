@@ -17,13 +17,13 @@ import numpy as np
 class Suffix(NamedTuple):
     """``text`` runs from the anchor on, ``left`` holds the bytes before it; ``start`` is where ``left`` begins.
 
-    ``whole`` is a hash of the document's text, which tells apart documents that share a doc_id.
+    ``twin`` tells apart documents that share a doc_id.
     """
 
     text: bytes
     left: bytes
     doc_id: int
-    whole: int
+    twin: int
     start: int
 
 
@@ -41,7 +41,7 @@ def write_run(suffixes: list[Suffix]) -> dict[str, bytes]:
     sizes = [(k, len(s.text) - k, len(s.left)) for k, s in zip(same, suffixes)]
     return {
         "sizes": np.array(sizes, "<u4").tobytes(),
-        "places": np.array([(s.doc_id, s.whole, s.start) for s in suffixes], "<i8").tobytes(),
+        "places": np.array([(s.doc_id, s.twin, s.start) for s in suffixes], "<i8").tobytes(),
         "rests": b"".join(s.text[k:] for k, s in zip(same, suffixes)),
         "lefts": b"".join(s.left for s in suffixes),
     }
