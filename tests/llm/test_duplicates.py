@@ -62,6 +62,22 @@ def test_linked_vectors(spark):
     assert all(found[i].n_links == 0 and found[i].kept for i in [*range(len(vectors), len(vectors) + len(odd)), 900])
 
 
+def test_vectors_of_a_label_are_compared_without_many_copies(spark, monkeypatch):
+    draw = np.random.default_rng(5)
+    vectors = draw.normal(size=(3000, 32)).astype(np.float32)
+    vectors[2000:] = vectors[:1000] + draw.normal(0, 0.02, (1000, 32))
+    rows = spark.createDataFrame([(i, v.tolist(), i % 2) for i, v in enumerate(vectors)], "vec_id long, embedding array<float>, label int")
+    sent = []
+    dealt = vector_join._dealt
+    monkeypatch.setattr(vector_join, "_dealt", lambda *a: sent.append(dealt(*a)) or sent[-1])
+    whole = sorted(vector_join.link_vectors(rows, 0.98).collect())
+    assert sent[0].count() == len(vectors)
+    monkeypatch.setattr(vector_join, "BLOCK", 400)
+    monkeypatch.setattr(vector_join, "SHARED", 100)
+    assert sorted(vector_join.link_vectors(rows, 0.98).collect()) == whole
+    assert sent[1].count() > len(vectors) and sum(r.n_links for r in whole) >= 2000
+
+
 def _check_passages(spark, texts):
     seen, expected = set(), {}
     for i, text in enumerate(texts):
