@@ -59,19 +59,35 @@ def defects_with_panel_state(spark: SparkSession, folder: str) -> DataFrame:
 def defects_during(changes: DataFrame, defects: DataFrame) -> DataFrame:
     """Defects and panels at the fab and stage of each process change while it was in force.
 
-    ``changes`` holds ``fab_code, process_stage, pcc_code, first_time, last_time``.  Days that a change
-    covers whole are matched on counts per panel, only its first and last day on single defects.
+    ``changes`` holds ``fab_code, process_stage, pcc_code, first_time, last_time``.  A panel counts with the
+    defect whose predecessor at that fab and stage came before the change, so panels are summed like defects.
+    Days that a change covers whole are matched on counts, only its first and last day on single defects.
     """
     place, change = ["fab_code", "process_stage"], ["fab_code", "process_stage", "pcc_code"]
-    defects = defects.select(F.col("fab_code").cast(FAB).alias("fab_code"), "process_stage", KEY, "test_time", F.to_date("test_time").alias("day"))
+    rows = defects.select(F.col("fab_code").cast(FAB).alias("fab_code"), "process_stage", KEY, "test_time").where("test_time IS NOT NULL")
+    rows = running_max(rows, [*place, KEY], "test_time", ["test_time"], "test_time", "previous", before=True)
+    rows = rows.select(
+        *place, "test_time", "previous", F.to_date("test_time").alias("day"), F.to_date("previous").alias("previous_day"), F.col(KEY).isNotNull().alias("panel")
+    )
+    rows, _ = sinks.staged(defects.sparkSession, rows, "defects_in_order")
     first, last = F.to_date("first_time"), F.to_date("last_time")
+    one, none = F.lit(1).cast("long"), F.lit(0).cast("long")
+    is_new = F.col("panel") & (F.col("previous").isNull() | (F.col("previous") < F.col("first_time")))
     edges = changes.select("*", F.explode(F.array_distinct(F.array(first, last))).alias("day"))
-    at_edges = edges.join(defects, [*place, "day"]).where(F.col("test_time").between(F.col("first_time"), F.col("last_time")))
-    inner = changes.where(F.datediff(last, first) > 1).select(*change, F.explode(F.sequence(F.date_add(first, 1), F.date_sub(last, 1))).alias("day"))
-    per_day = defects.groupBy(*place, "day", KEY).agg(F.count(F.lit(1)).alias("n"))
-    hits = at_edges.select(*change, KEY, F.lit(1).cast("long").alias("n")).unionByName(inner.join(per_day, [*place, "day"]).select(*change, KEY, "n"))
-    panels = hits.groupBy(*change, KEY).agg(F.sum("n").alias("n"))
-    found = panels.groupBy(*change).agg(F.sum("n").alias("n_defects"), F.count(KEY).alias("n_panels"))
+    at_edges = edges.join(rows, [*place, "day"]).where(F.col("test_time").between(F.col("first_time"), F.col("last_time")))
+    at_edges = at_edges.select(*change, one.alias("n"), F.when(is_new, one).otherwise(none).alias("panels"))
+
+    longer = changes.where(F.datediff(last, first) > 1)
+    inner = longer.select(*change, first.alias("first_day"), F.explode(F.sequence(F.date_add(first, 1), F.date_sub(last, 1))).alias("day"))
+    per_day = rows.groupBy(*place, "day", "previous_day", "panel").agg(F.count(F.lit(1)).alias("n"))
+    came_before = F.col("panel") & (F.col("previous_day").isNull() | (F.col("previous_day") < F.col("first_day")))
+    within = inner.join(per_day, [*place, "day"]).select(*change, "n", F.when(came_before, F.col("n")).otherwise(none).alias("panels"))
+    # Panels seen last on the first day, but before the change began.
+    returned = longer.withColumn("previous_day", first).join(rows.where("panel AND previous_day < day"), [*place, "previous_day"])
+    returned = returned.where((F.col("previous") < F.col("first_time")) & (F.col("day") < last)).select(*change, none.alias("n"), one.alias("panels"))
+
+    hits = at_edges.unionByName(within).unionByName(returned)
+    found = hits.groupBy(*change).agg(F.sum("n").alias("n_defects"), F.sum("panels").alias("n_panels"))
     counts = (F.coalesce(c, F.lit(0)).cast("long").alias(c) for c in ("n_defects", "n_panels"))
     return changes.join(found, change, "left").select(*change, "first_time", "last_time", *counts)
 
