@@ -3,6 +3,7 @@
 import datetime as dt
 import random
 
+from tracelake.jobs import identifiers
 from tracelake.jobs.defects import defects_during
 
 
@@ -22,3 +23,13 @@ def test_panels_during_a_change_are_summed_not_collected(spark, capsys):
         assert results[code] == (len(hits), len({*hits} - {None}))
     found.explain()
     assert "tft_chip_id_rrn" not in capsys.readouterr().out
+
+
+def test_mistyped_ids_meet_in_one_join(spark, capsys):
+    ids = lambda *values: spark.createDataFrame([(v,) for v in values], "chip_id string")
+    found = identifiers.one_error_apart(ids("ABC", "AB", "ABCDE", "BAC", "X"), ids("ABD", "ABCD", "Y", "ACB"))
+    pairs = {("ABC", "ABD"), ("ABC", "ABCD"), ("AB", "ABD"), ("AB", "ACB"), ("ABCDE", "ABCD"), ("X", "Y")}
+    assert sorted(map(tuple, found.collect())) == sorted(pairs)
+    capsys.readouterr()
+    found.explain()
+    assert capsys.readouterr().out.split("Initial Plan")[-1].count("Join ") == 1
