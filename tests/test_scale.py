@@ -5,6 +5,10 @@ import random
 
 from tracelake.jobs import identifiers
 from tracelake.jobs.defects import defects_during
+from tracelake.plans import loads as L
+from tracelake.session import ts_lit
+from tracelake.sources import sinks
+from tracelake.sources.tables import read_table
 
 
 def test_panels_during_a_change_are_summed_not_collected(spark, capsys):
@@ -33,3 +37,12 @@ def test_mistyped_ids_meet_in_one_join(spark, capsys):
     capsys.readouterr()
     found.explain()
     assert capsys.readouterr().out.split("Initial Plan")[-1].count("Join ") == 1
+
+
+def test_loads_write_their_rows_once_before_the_table(spark, data_root, tmp_path, monkeypatch):
+    names, staged = [], sinks.staged
+    monkeypatch.setattr(sinks, "staged", lambda spark, df, name, *more: names.append(name) or staged(spark, df, name, *more))
+    spec, run = L.SUBJECTS["scrap"], ts_lit("2026-05-01 00:00:00")
+    feed = read_table(spark, f"{data_root}/sf0.001", spec.feed)
+    loaded = L.load_subject(spark, feed, str(tmp_path / "loaded"), spec, None, None, run)
+    assert names == [] and loaded.count() > 0

@@ -125,6 +125,19 @@ def fitting_period(rows: DataFrame, n_bytes: int, partition_by: list[str], time_
     return "none"
 
 
+def first_period(feed: DataFrame, spec: SubjectSpec, start: Column | None = None, end: Column | None = None) -> str | None:
+    """The period for a first load of a window, by the size of the files that ``feed`` reads; NULL if it reads none."""
+    files = feed.inputFiles()
+    if not spec.day_of or not files:
+        return None if spec.day_of else "none"
+    n_bytes = sum(sinks.folder_bytes(feed.sparkSession, f) for f in files)
+    if n_bytes < PARTITION_BYTES:
+        return "none"
+    rows = in_window(feed, spec.version_col, start, end)
+    share = rows.count() / max(1, feed.count())
+    return fitting_period(trim_stage(rows), int(n_bytes * share), list(spec.partition_by), spec.day_of)
+
+
 def in_window(df: DataFrame, col: str, start: Column | None, end: Column | None) -> DataFrame:
     """Rows with ``col`` in ``[start, end)``; NULL never qualifies."""
     cond = F.col(col).isNotNull()
@@ -172,6 +185,7 @@ def upsert_table(
     merged_path: str | None = None,
     day_of: str | None = None,
     period: str | None = None,
+    stored_at: str | None = None,
 ) -> DataFrame:
     """Upsert ``batch`` into the partitioned table at ``path`` and return the table read back.
 
@@ -181,8 +195,9 @@ def upsert_table(
     day or month, so a batch rewrites only the periods that it holds rows of.  The first
     batch's size decides, unless ``period`` says day, month or none; later batches follow the table.
 
-    The batch is computed once: it is staged, and both the list of its partitions
-    and the merge read the staged copy.  The
+    The batch is computed once: it is staged, unless ``stored_at`` tells where it is already, and
+    both the list of its partitions and the merge read the staged copy.  A new table with a known
+    layout is written at once.  The
     merged rows are written to ``merged_path`` (a fresh folder when not
     given) and swapped into the target with a dynamic partition overwrite.  If
     ``merged_path`` is complete already, an earlier attempt was interrupted
@@ -200,7 +215,11 @@ def upsert_table(
         stored, parts = layout(next((p for p, name in PERIODS.items() if name in columns), None))
         _swap_in(read_path(spark, merged_path, stored), path, parts)
         return read_path(spark, path, schema, partition_by)
-    staged_batch, batch_loc = sinks.staged(spark, batch.select(*schema.fieldNames()), "batch")
+    batch, batch_loc, is_new = batch.select(*schema.fieldNames()), stored_at, not sinks.exists(spark, path)
+    if stored_at or (is_new and not merged_path and (period or not day_of)):
+        staged_batch = batch
+    else:
+        staged_batch, batch_loc = sinks.staged(spark, batch, "batch")
     if day_of:
         period = stored_period(spark, path, partition_by) or period
         period = period or fitting_period(staged_batch, sinks.folder_bytes(spark, batch_loc), partition_by, day_of)
@@ -208,7 +227,7 @@ def upsert_table(
     if period in PERIODS:
         staged_batch = staged_batch.withColumn(PERIODS[period], F.trunc(F.to_date(day_of), period) if period != "day" else F.to_date(day_of))
     merged = staged_batch
-    if sinks.exists(spark, path):
+    if not is_new:
         old = sinks.touched(read_path(spark, path, stored, parts), staged_batch, parts)
         merged = M.upsert(old, staged_batch, key, update=update, null_safe=True).drop(M.ORIGIN)
     if merged is not staged_batch or merged_path:
@@ -216,7 +235,8 @@ def upsert_table(
         sinks.overwrite(merged, out)
         merged = read_path(spark, out, stored)
     _swap_in(merged, path, parts)
-    delete_own(spark, batch_loc)
+    if batch_loc and not stored_at:
+        delete_own(spark, batch_loc)
     if merged_path is None and merged is not staged_batch:
         delete_own(spark, out)
     return read_path(spark, path, schema, partition_by)
@@ -303,7 +323,12 @@ def load_subject(
     """Load one subject's window for all sites by upsert; returns the central table."""
     batch = prepare(feed, spec, start, end, loaded_at)
     schema = central_schema(spec, feed.schema)
-    return upsert_table(spark, target_path, schema, batch, list(spec.key), list(spec.partition_by), day_of=spec.day_of)
+    period = None
+    if not sinks.exists(spark, target_path):
+        period = first_period(feed, spec, ts_lit(start) if start is not None else None, ts_lit(end) if end is not None else None)
+    return upsert_table(
+        spark, target_path, schema, batch, list(spec.key), list(spec.partition_by), day_of=spec.day_of, period=period
+    )
 
 
 def load_staged(
@@ -330,7 +355,10 @@ def load_staged(
     staged = read_path(spark, staging_path, feed.schema, staging_parts)
     batch = prepare(staged, spec, None, None, loaded_at)
     schema = central_schema(spec, feed.schema)
-    return upsert_table(spark, target_path, schema, batch, list(spec.key), list(spec.partition_by), day_of=spec.day_of)
+    period = None if sinks.exists(spark, target_path) else first_period(staged, spec)
+    return upsert_table(
+        spark, target_path, schema, batch, list(spec.key), list(spec.partition_by), day_of=spec.day_of, period=period
+    )
 
 
 def newest_loaded(spark: SparkSession, path: str, schema: StructType, version_col: str = "update_dtm"):
