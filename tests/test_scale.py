@@ -46,3 +46,6 @@ def test_loads_write_their_rows_once_before_the_table(spark, data_root, tmp_path
     feed = read_table(spark, f"{data_root}/sf0.001", spec.feed)
     loaded = L.load_subject(spark, feed, str(tmp_path / "loaded"), spec, None, None, run)
     assert names == [] and loaded.count() > 0
+    changes = [L.load_changes(spark, feed, str(tmp_path / "changed"), spec, a, b, run) for a, b in ((None, "2026-03-20 00:00:00"), ("2026-03-20 00:00:00", None))]
+    assert names == ["batch", "batch", "before"]
+    assert sum(r.change for c in changes for r in c.select("change").collect()) == loaded.count()

@@ -301,13 +301,15 @@ def load_changes(
         else:
             stored = sinks.touched(stored, batch, parts)
         before, _ = sinks.staged(spark, central(stored, affected), "before")
-    table = upsert_table(spark, path, batch.schema, batch, list(source_key), parts, day_of=spec.day_of)
+    table = upsert_table(spark, path, batch.schema, batch, list(source_key), parts, day_of=spec.day_of, stored_at=batch_loc)
     after = central(table, affected) if spec.pre_keys else batch.drop("loaded_at")
     changes = after.withColumn("change", F.lit(1))
     if before is not None:
         changes = changes.unionByName(before.withColumn("change", F.lit(-1)))
-    changes, _ = sinks.staged(spark, changes, "changes")
-    delete_own(spark, batch_loc)
+    if spec.pre_keys:
+        # The table will change; otherwise the stored batch and the rows that it replaced are read.
+        changes, _ = sinks.staged(spark, changes, "changes")
+        delete_own(spark, batch_loc)
     return changes
 
 
