@@ -3,6 +3,8 @@
 import datetime as dt
 import random
 
+import pyarrow.parquet as pq
+
 from tracelake.jobs import identifiers
 from tracelake.jobs.defects import defects_during
 from tracelake.plans import loads as L
@@ -39,6 +41,19 @@ def test_mistyped_ids_meet_in_one_join(spark, capsys):
     assert capsys.readouterr().out.split("Initial Plan")[-1].count("Join ") == 1
 
 
+def test_reclustered_files_are_sorted_and_apart(spark, tmp_path):
+    rows = spark.range(40_000).selectExpr("id % 2 AS part", "pmod(hash(id), 100000) AS at", "id")
+    path = str(tmp_path / "table")
+    sinks.overwrite(rows.repartition(12), path, ["part"])
+    back = sinks.recluster(spark, path, rows.schema, ["part"], ["at"], target_file_bytes=40_000)
+    assert back.count() == 40_000 and sorted(r.id for r in back.collect()) == list(range(40_000))
+    for part in (0, 1):
+        files = [pq.ParquetFile(f).read()["at"].to_pylist() for f in (tmp_path / "table" / f"part={part}").glob("*.parquet")]
+        assert 1 < len(files) < 12 and all(f == sorted(f) for f in files)
+        files.sort()
+        assert all(a[-1] <= b[0] for a, b in zip(files, files[1:]))
+
+
 def test_loads_write_their_rows_once_before_the_table(spark, data_root, tmp_path, monkeypatch):
     names, staged = [], sinks.staged
     monkeypatch.setattr(sinks, "staged", lambda spark, df, name, *more: names.append(name) or staged(spark, df, name, *more))

@@ -167,7 +167,7 @@ def recluster(
     schema: StructType,
     partition_by: list[str],
     order_by: list[str],
-    target_file_bytes: int = 512 * 1024 * 1024,
+    target_file_bytes: int = 128 * 1024 * 1024,
     transform=None,
 ) -> DataFrame:
     """Rewrite a table into fewer, larger files ordered by its filter columns.
@@ -176,16 +176,19 @@ def recluster(
     task writes one file per table partition it covers and the files of one
     partition hold disjoint, sorted ranges.  The number of ranges follows the
     table's size, so large partitions still get several files of bounded size.
+    A task sorts the rows of a file at once, so that size also bounds its memory.
     """
     table = read_path(spark, path, schema, partition_by)
     if transform is not None:
         table = transform(table)
     size = folder_bytes(spark, path)
     ranges = max(1, math.ceil(size / target_file_bytes))
-    ordered = table.repartitionByRange(ranges, *partition_by, *order_by).sortWithinPartitions(
-        *partition_by, *order_by
-    )
-    rewrite(spark, ordered, path, partition_by)
+    # Sorted on the way into the table, as reading a sorted copy back would mix its files.
+    copy, loc = staged(spark, table, "recluster")
+    order = [*partition_by, *order_by]
+    ordered = keep_blanks(copy, partition_by).repartitionByRange(ranges, *order).sortWithinPartitions(*order)
+    ordered.write.mode("overwrite").partitionBy(*partition_by).parquet(path)
+    delete_own(spark, loc)
     return read_path(spark, path, schema, partition_by)
 
 
